@@ -44,6 +44,38 @@ def distinct_users(df: DataFrame, keys: list[str], user: str, out: str = "users"
     return per_user.groupBy(*keys).agg(F.count(user).alias(out))
 
 
+def user_partials(
+    df: DataFrame, keys: list[str], user: str = "install_id_unique1", revenue: str = "revenues_usd"
+) -> DataFrame:
+    """Per (keys, user): whether the user paid (some revenue > 0) and their revenue.
+
+    Partials of disjoint row sets merge with :func:`merge_user_partials`.
+    """
+    return df.groupBy(*keys, user).agg(
+        F.max(F.col(revenue) > 0).alias("paid"),
+        F.sum(revenue).alias("revenue"),
+    )
+
+
+def merge_user_partials(partials: DataFrame, keys: list[str], user: str = "install_id_unique1") -> DataFrame:
+    return partials.groupBy(*keys, user).agg(F.max("paid").alias("paid"), F.sum("revenue").alias("revenue"))
+
+
+def count_user_partials(
+    partials: DataFrame,
+    keys: list[str],
+    user: str = "install_id_unique1",
+    users_out: str = "users",
+    payers_out: str = "paying_users",
+    revenue_out: str = "revenues",
+) -> DataFrame:
+    return partials.groupBy(*keys).agg(
+        F.count(user).alias(users_out),
+        F.count(F.when(F.col("paid") & F.col(user).isNotNull(), F.lit(1))).alias(payers_out),
+        F.sum("revenue").alias(revenue_out),
+    )
+
+
 def active_users(
     df: DataFrame,
     keys: list[str],
@@ -59,15 +91,7 @@ def active_users(
     revenue but in neither user count. Revenue is a decimal sum, NULL when every
     value is NULL.
     """
-    per_user = df.groupBy(*keys, user).agg(
-        F.max(F.col(revenue) > 0).alias("__paid"),
-        F.sum(revenue).alias("__rev"),
-    )
-    return per_user.groupBy(*keys).agg(
-        F.count(user).alias(users_out),
-        F.count(F.when(F.col("__paid") & F.col(user).isNotNull(), F.lit(1))).alias(payers_out),
-        F.sum("__rev").alias(revenue_out),
-    )
+    return count_user_partials(user_partials(df, keys, user, revenue), keys, user, users_out, payers_out, revenue_out)
 
 
 def rollup_by_label(df: DataFrame, labels: list[str], measures: list[str]) -> DataFrame:

@@ -25,7 +25,15 @@ from cohortlens.functions.expressions import (
     safe_ratio,
     to_double,
 )
-from cohortlens.functions.filters import conversions, in_cohort, in_window, reengaged
+from cohortlens.functions.filters import (
+    conversions,
+    for_tenant,
+    in_cohort,
+    in_window,
+    of_types,
+    reengaged,
+    valid_traffic,
+)
 from cohortlens.operators.aggregates import count_where
 from cohortlens.operators.joins import lookup, publisher_attrs, site_names
 from cohortlens.operators.windows import cohort_running_sum, cohort_total
@@ -120,8 +128,10 @@ def lifetime_value_geo(tables, params: ReportParams) -> DataFrame:
     )
 
 
-def _retention_rows(tables, params: ReportParams) -> DataFrame:
-    rows = conversions(tables, params, types=("install", "open"), window_col=None)
+def retention_rows(log: DataFrame, params: ReportParams) -> DataFrame:
+    """Install and open rows of the window's install cohorts within 30 days."""
+    rows = for_tenant(log, params.advertiser_id)
+    rows = of_types(valid_traffic(rows), ("install", "open"))
     rows = in_cohort(rows, params, 30)
     return rows.select(
         "advertiser_id",
@@ -134,13 +144,19 @@ def _retention_rows(tables, params: ReportParams) -> DataFrame:
     )
 
 
-def retention_24h(tables, params: ReportParams) -> DataFrame:
-    """R07: distinct users active in each 24-hour period after install, per app,
-    package (hidden), install publisher and install date. Counts, not rates;
-    periods without activity have no row."""
-    keys = [*_tenant_keys(params), "site_id", "package_name", "install_publisher_id", "date", "period"]
-    per_user = _retention_rows(tables, params).select(*keys, "install_id_unique1").distinct()
-    agg = per_user.groupBy(*keys).agg(F.count("install_id_unique1").alias("retained_users"))
+def retention_keys(params: ReportParams) -> list[str]:
+    return [*_tenant_keys(params), "site_id", "package_name", "install_publisher_id", "date", "period"]
+
+
+def retention_pairs(rows: DataFrame, params: ReportParams) -> DataFrame:
+    """Distinct (retention group, user) pairs of retention rows; pairs of
+    disjoint row sets merge by a distinct union."""
+    return rows.select(*retention_keys(params), "install_id_unique1").distinct()
+
+
+def retention_from_pairs(pairs: DataFrame, tables, params: ReportParams) -> DataFrame:
+    keys = retention_keys(params)
+    agg = pairs.groupBy(*keys).agg(F.count("install_id_unique1").alias("retained_users"))
     agg = site_names(agg, tables, params.advertiser_id)
     agg = publisher_attrs(agg, tables, "install_publisher_id", {"name": "publisher_name"})
     return agg.select(
@@ -155,9 +171,17 @@ def retention_24h(tables, params: ReportParams) -> DataFrame:
     )
 
 
+def retention_24h(tables, params: ReportParams) -> DataFrame:
+    """R07: distinct users active in each 24-hour period after install, per app,
+    package (hidden), install publisher and install date. Counts, not rates;
+    periods without activity have no row."""
+    pairs = retention_pairs(retention_rows(tables.table("log_conversions"), params), params)
+    return retention_from_pairs(pairs, tables, params)
+
+
 def retention_rate_24h(tables, params: ReportParams) -> DataFrame:
     """Share of each install cohort's users active in each 24-hour period."""
-    rows = _retention_rows(tables, params).filter(F.col("install_id_unique1").isNotNull())
+    rows = retention_rows(tables.table("log_conversions"), params).filter(F.col("install_id_unique1").isNotNull())
     cohort = ["site_id", "install_publisher_id", "date"]
     per_user = rows.select(*cohort, "period", "install_id_unique1").distinct()
     retained = per_user.groupBy(*cohort, "period").agg(F.count(F.lit(1)).alias("retained_users"))
@@ -234,32 +258,43 @@ def cohort_revenue_cumulative(tables, params: ReportParams) -> DataFrame:
     )
 
 
-def install_ltv_curve(tables, params: ReportParams) -> DataFrame:
-    """R11: per install cohort (app, install publisher, install date), the
-    activity of its users by age: that age's installs, revenue and events, their
-    running sums by age (NULL age first) and the cohort totals.
-
-    Every install row pairs with every activity row of the same user, so a user
-    with two install rows counts twice.
-    """
-    tk = _tenant_keys(params)
-    base = conversions(tables, params, types=None, window_col=None)
-    anchors = (
+def ltv_anchors(log: DataFrame, params: ReportParams) -> DataFrame:
+    """Install rows of the window counted per (user, cohort); counts of disjoint
+    row sets merge by summing ``n``."""
+    base = valid_traffic(for_tenant(log, params.advertiser_id))
+    return (
         in_window(base.filter(F.col("log_type") == "install"), "log_created", params.start, params.end)
         .filter(F.col("install_id_unique1").isNotNull())
-        .groupBy(*tk, "install_id_unique1", "site_id", "install_publisher_id", day_of("log_created").alias("date"))
+        .groupBy(
+            *_tenant_keys(params),
+            "install_id_unique1",
+            "site_id",
+            "install_publisher_id",
+            day_of("log_created").alias("date"),
+        )
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    activity = (
+
+
+def ltv_activity(log: DataFrame, params: ReportParams) -> DataFrame:
+    """Activity within 30 days of the window end summed per (user, age); sums of
+    disjoint row sets merge by summing again."""
+    base = valid_traffic(for_tenant(log, params.advertiser_id))
+    return (
         in_window(base, "log_created", params.start, params.end, 30)
         .filter(F.col("install_id_unique1").isNotNull())
-        .groupBy(*tk, "install_id_unique1", F.col("install_interval_day").alias("age"))
+        .groupBy(*_tenant_keys(params), "install_id_unique1", F.col("install_interval_day").alias("age"))
         .agg(
             F.sum("installs").alias("a_installs"),
             F.sum("revenues_usd").alias("a_revenues"),
             F.sum("events").alias("a_events"),
         )
     )
+
+
+def ltv_curve_from(anchors: DataFrame, activity: DataFrame, tables, params: ReportParams) -> DataFrame:
+    """Pair anchors with activity of the same user and build the cohort curve."""
+    tk = _tenant_keys(params)
     pairs = anchors.join(activity, [*tk, "install_id_unique1"], "inner")
     cohort = [*tk, "site_id", "install_publisher_id", "date"]
     agg = pairs.groupBy(*cohort, "age").agg(
@@ -304,6 +339,18 @@ def install_ltv_curve(tables, params: ReportParams) -> DataFrame:
     )
 
 
+def install_ltv_curve(tables, params: ReportParams) -> DataFrame:
+    """R11: per install cohort (app, install publisher, install date), the
+    activity of its users by age: that age's installs, revenue and events, their
+    running sums by age (NULL age first) and the cohort totals.
+
+    Every install row pairs with every activity row of the same user, so a user
+    with two install rows counts twice.
+    """
+    log = tables.table("log_conversions")
+    return ltv_curve_from(ltv_anchors(log, params), ltv_activity(log, params), tables, params)
+
+
 def ltv_per_install_curve(tables, params: ReportParams) -> DataFrame:
     """Cumulative revenue per cohort install by age, from the install LTV curve."""
     curve = install_ltv_curve(tables, params)
