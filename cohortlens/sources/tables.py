@@ -24,6 +24,9 @@ LOOKUP_TABLES = (
 # Lookups with more rows than this are joined with a shuffle instead of a broadcast.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# Size checks of lookup paths already made in this process: (path, limit) -> small.
+_CHECKED_LOOKUPS: dict[tuple[str, int], bool] = {}
+
 
 class TableSet:
     """The input tables of one data root.
@@ -47,6 +50,7 @@ class TableSet:
         self.overrides = dict(overrides or {})
         self.broadcast_rows = broadcast_rows
         self._small: dict[str, bool] = {}
+        self._frames: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return self.location.format(root=self.root, name=name)
@@ -55,7 +59,9 @@ class TableSet:
         """S01: scan a fact or lookup table."""
         if name in self.overrides:
             return self.overrides[name]
-        return self.spark.read.parquet(self.path(name))
+        if name not in self._frames:
+            self._frames[name] = self.spark.read.parquet(self.path(name))
+        return self._frames[name]
 
     def scan(self, name: str, columns: list[str]) -> DataFrame:
         return self.table(name).select(*columns)
@@ -64,11 +70,21 @@ class TableSet:
         """A copy of this set with ``name`` replaced by ``df``."""
         out = TableSet(self.spark, self.root, self.location, {**self.overrides, name: df}, self.broadcast_rows)
         out._small = {k: v for k, v in self._small.items() if k != name}
+        out._frames = {k: v for k, v in self._frames.items() if k != name}
         return out
 
     def lookup_is_small(self, name: str) -> bool:
-        """True when the lookup has at most ``broadcast_rows`` rows (a bounded count)."""
+        """True when the lookup has at most ``broadcast_rows`` rows (a bounded count).
+
+        A stored lookup is checked once per process; an override once per set.
+        """
         if name not in self._small:
-            n = self.table(name).limit(self.broadcast_rows + 1).count()
-            self._small[name] = n <= self.broadcast_rows
+            key = (self.path(name), self.broadcast_rows)
+            if name not in self.overrides and key in _CHECKED_LOOKUPS:
+                self._small[name] = _CHECKED_LOOKUPS[key]
+            else:
+                n = self.table(name).limit(self.broadcast_rows + 1).count()
+                self._small[name] = n <= self.broadcast_rows
+                if name not in self.overrides:
+                    _CHECKED_LOOKUPS[key] = self._small[name]
         return self._small[name]
