@@ -10,13 +10,17 @@ value that did not parse, so the check holds whatever the session's ANSI mode.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DecimalType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -93,6 +97,7 @@ def cast_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
 
 SIMPLE_TYPES = {
     "bigint": LongType(),
+    "int": IntegerType(),
     "double": DoubleType(),
     "string": StringType(),
     "date": DateType(),
@@ -101,10 +106,17 @@ SIMPLE_TYPES = {
 }
 
 
+def _type_of(name: str) -> DataType:
+    found = re.fullmatch(r"decimal\((\d+),\s*(\d+)\)", name)
+    if found:
+        return DecimalType(int(found.group(1)), int(found.group(2)))
+    return SIMPLE_TYPES[name]
+
+
 def schema_of(columns: str) -> StructType:
-    """``"a bigint, b string"`` as a nullable ``StructType``."""
+    """``"a bigint, b decimal(18,6)"`` as a nullable ``StructType``."""
     fields = []
-    for part in columns.split(","):
+    for part in re.split(r",(?![^()]*\))", columns):
         name, type_name = part.strip().rsplit(" ", 1)
-        fields.append(StructField(name.strip(), SIMPLE_TYPES[type_name.strip()], True))
+        fields.append(StructField(name.strip(), _type_of(type_name.strip()), True))
     return StructType(fields)
