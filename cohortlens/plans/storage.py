@@ -8,18 +8,32 @@ from pyspark.sql import functions as F
 from cohortlens.functions.expressions import day_of
 
 
-def store_logs_by_date(df: DataFrame, path: str) -> None:
+def files_per_day(spark: SparkSession) -> int:
+    """How many tasks share one day's rows: 1 on small setups, growing with the
+    configured shuffle parallelism so a day of a large log is never one task."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 16)
+
+
+def cluster_by_day(df: DataFrame, date_col: str, id_col: str, buckets: int) -> DataFrame:
+    """Shuffle rows so each task holds few days, and each day spreads over up to
+    ``buckets`` tasks (by a hash of the row id)."""
+    return df.repartition(F.col(date_col), F.pmod(F.xxhash64(id_col), F.lit(buckets)))
+
+
+def store_logs_by_date(df: DataFrame, path: str, buckets: int | None = None) -> None:
     """Write the log partitioned by ``log_date`` (the date of ``log_created``).
 
     Every delivered row is kept. Dynamic partition overwrite replaces only the
     dates present in ``df`` and leaves other dates as they were, so a late load
-    rewrites just the days it touches. Rows are clustered by date before the
-    write so each task writes few partitions. Report scans of the stored table
-    prune partitions through the ``log_date`` bounds the filters add.
+    rewrites just the days it touches. Rows are clustered by day (and spread
+    over ``buckets`` tasks per day) so each task writes few files. Report scans
+    of the stored table prune partitions through the ``log_date`` bounds the
+    filters add.
     """
     out = df.withColumn("log_date", day_of("log_created"))
+    n = buckets or files_per_day(df.sparkSession)
     (
-        out.repartition("log_date")
+        cluster_by_day(out, "log_date", "log_id", n)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("log_date")
