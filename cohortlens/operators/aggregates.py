@@ -19,27 +19,27 @@ def _cols(keys) -> list[Column]:
 
 
 def sum_by(df: DataFrame, keys: list[str], measures: dict[str, str]) -> DataFrame:
-    """A01: sum ``measures`` (output name -> input column) by ``keys``; NULL keys form groups."""
+    """Sum ``measures`` (output name -> input column) by ``keys``; NULL keys form groups."""
     return df.groupBy(*_cols(keys)).agg(*[F.sum(src).alias(out) for out, src in measures.items()])
 
 
 def count_by(df: DataFrame, keys: list[str], out: str = "n") -> DataFrame:
-    """A02: count rows by keys."""
+    """Count rows by keys."""
     return df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias(out))
 
 
 def count_where(cond: Column) -> Column:
-    """A05: number of rows where ``cond`` is true (NULL counts as false)."""
+    """Number of rows where ``cond`` is true (NULL counts as false)."""
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
 def distinct_where(id_col: str, cond: Column) -> Column:
-    """A04: distinct non-NULL ids among rows matching ``cond``."""
+    """Distinct non-NULL ids among rows matching ``cond``."""
     return F.count_distinct(F.when(cond, F.col(id_col)))
 
 
 def distinct_users(df: DataFrame, keys: list[str], user: str, out: str = "users") -> DataFrame:
-    """A03: distinct non-NULL users per key, in two grouping steps."""
+    """Distinct non-NULL users per key, in two grouping steps."""
     per_user = df.select(*keys, user).distinct()
     return per_user.groupBy(*keys).agg(F.count(user).alias(out))
 
@@ -85,7 +85,7 @@ def active_users(
     payers_out: str = "paying_users",
     revenue_out: str = "revenues",
 ) -> DataFrame:
-    """A06: distinct users, distinct paying users and revenue by ``keys``.
+    """Distinct users, distinct paying users and revenue by ``keys``.
 
     A paying user has some row with revenue > 0. Rows without a user count in
     revenue but in neither user count. Revenue is a decimal sum, NULL when every
@@ -95,5 +95,5 @@ def active_users(
 
 
 def rollup_by_label(df: DataFrame, labels: list[str], measures: list[str]) -> DataFrame:
-    """A07: sum partial aggregates again after ids became names (equal names merge)."""
+    """Sum partial aggregates again after ids became names (equal names merge)."""
     return df.groupBy(*labels).agg(*[F.sum(m).alias(m) for m in measures])

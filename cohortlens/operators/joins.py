@@ -33,7 +33,7 @@ def lookup(
     cond: Column | None = None,
     dim: DataFrame | None = None,
 ) -> DataFrame:
-    """J01/J02: add lookup attributes to ``df`` by a left equi-join.
+    """Add lookup attributes to ``df`` by a left equi-join.
 
     ``on`` maps fact columns to lookup columns (several pairs give a composite
     key); ``columns`` maps lookup columns to output names. ``advertiser_id`` and
@@ -85,10 +85,43 @@ def tenant_names(df: DataFrame, tables, name: str, id_col: str, out: str, advert
     return lookup(df, tables, name, {id_col: "id"}, {"name": out}, advertiser_id=advertiser_id)
 
 
-def join_counted(left: DataFrame, right: DataFrame, on: list[tuple[str, str]], how: str = "inner") -> DataFrame:
-    """Equi-join two pre-aggregated sides; drops the right keys."""
-    cond = None
-    for lc, rc in on:
-        c = left[lc] == right[rc]
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, how).drop(*[rc for _, rc in on if rc not in [lc for lc, _ in on]])
+def lookup_filtered(df: DataFrame, tables, name: str, on: dict[str, str], columns: dict[str, str], cond: Column) -> DataFrame:
+    """Look up in a filtered lookup; a row the filter removes is a miss (NULL), never a dropped fact."""
+    return lookup(df, tables, name, on, columns, cond=cond)
+
+
+def lookup_roles(df: DataFrame, tables, name: str, roles: dict[str, dict[str, str]]) -> DataFrame:
+    """Join one lookup under several roles, e.g. touch and credited publisher.
+
+    ``roles`` maps each fact key column to ``{lookup column: output name}``.
+    """
+    for key, columns in roles.items():
+        df = lookup(df, tables, name, {key: "id"}, columns)
+    return df
+
+
+def lookup_geo(df: DataFrame, tables, columns: dict[str, str]) -> DataFrame:
+    """Coordinates of the postal-code rows equal on postal, country and region
+    code; a postal code repeated in the lookup gives one row per match."""
+    return lookup(
+        df,
+        tables,
+        "postal_codes",
+        {"postal_code": "postal_code", "country_code": "country_code", "region_code": "region_code"},
+        columns,
+    )
+
+
+def join_counted_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: str, extra_keys: list[str] | None = None) -> DataFrame:
+    """Inner join of two pre-aggregated sides on an id (and shared keys).
+
+    Each side carries a row count or sums per id, so the join moves one row per
+    id and group instead of every raw row.
+    """
+    cond = left[left_key] == right[right_key]
+    for k in extra_keys or []:
+        cond = cond & (left[k] == right[k])
+    out = left.join(right, cond, "inner")
+    for k in extra_keys or []:
+        out = out.drop(right[k])
+    return out

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def stack_measures(left: DataFrame, right: DataFrame, keys: list[str], zero_type: str = "bigint") -> DataFrame:
-    """U01: ``UNION ALL`` by name of two aggregated facts; a measure one side lacks is 0.
+    """``UNION ALL`` by name of two aggregated facts; a measure one side lacks is 0.
 
     Zeros are typed like the other side's column so the union needs no widening.
     """

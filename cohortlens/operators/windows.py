@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 
 
 def cohort_total(measure: str, keys: list[str]) -> Column:
-    """W01: the partition total repeated on every row."""
+    """The partition total repeated on every row."""
     return F.sum(measure).over(Window.partitionBy(*keys))
 
 
 def cohort_running_sum(measure: str, keys: list[str], order: list[Column]) -> Column:
-    """W02: running sum over a ``ROWS UNBOUNDED PRECEDING .. CURRENT ROW`` frame."""
+    """Running sum over a ``ROWS UNBOUNDED PRECEDING .. CURRENT ROW`` frame."""
     w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(measure).over(w)
 
 
 def sort_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """O01: ascending sort on request only; reports leave row order unspecified."""
+    """Ascending sort on request only; reports leave row order unspecified."""
     return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])

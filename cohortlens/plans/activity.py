@@ -35,7 +35,7 @@ def _active_by(tables, params: ReportParams, period_col, period_name: str) -> Da
 
 
 def daily_active_users(tables, params: ReportParams) -> DataFrame:
-    """R09: daily distinct users, paying users and revenue per app, install
+    """Daily distinct users, paying users and revenue per app, install
     publisher and (hidden) network of one tenant. Rows may look alike when two
     groups differ only in app or network."""
     agg = _active_by(tables, params, day_of("log_created"), "date")
@@ -70,18 +70,18 @@ def _ids_report(tables, params: ReportParams, period_col) -> DataFrame:
 
 
 def monthly_active_users(tables, params: ReportParams) -> DataFrame:
-    """R12: monthly users, payers and revenue with all ids shown; a window that
+    """Monthly users, payers and revenue with all ids shown; a window that
     cuts a month gives that month's partial counts."""
     return _ids_report(tables, params, month_start("log_created"))
 
 
 def active_users_daily_detail(tables, params: ReportParams) -> DataFrame:
-    """R13: the monthly measures per calendar day (grouped by date, not timestamp)."""
+    """The monthly measures per calendar day (grouped by date, not timestamp)."""
     return _ids_report(tables, params, day_of("log_created"))
 
 
 def weekly_active_users(tables, params: ReportParams) -> DataFrame:
-    """R15: weekly events and distinct users by install publisher, device and the
+    """Weekly events and distinct users by install publisher, device and the
     raw revenue amount (a grouping key, not a sum); app and named event are hidden
     keys, so these user counts do not add up to weekly users."""
     rows = conversions(tables, params, types=("open", "event")).select(

@@ -35,7 +35,7 @@ from cohortlens.functions.filters import (
     valid_traffic,
 )
 from cohortlens.operators.aggregates import count_where
-from cohortlens.operators.joins import lookup, publisher_attrs, site_names
+from cohortlens.operators.joins import lookup, lookup_geo, publisher_attrs, site_names
 from cohortlens.operators.windows import cohort_running_sum, cohort_total
 from cohortlens.plans.params import ReportParams
 
@@ -51,7 +51,7 @@ def _advertiser(params: ReportParams):
 
 
 def lifetime_value(tables, params: ReportParams) -> DataFrame:
-    """R05: installs, events, revenue and cost by app, package, effective
+    """Installs, events, revenue and cost by app, package, effective
     publisher, install date and stored age, over a 31-day horizon."""
     rows = conversions(tables, params, debug=False, test=False, window_col=None)
     rows = in_cohort(rows, params, 31)
@@ -94,7 +94,7 @@ def lifetime_value(tables, params: ReportParams) -> DataFrame:
 
 
 def lifetime_value_geo(tables, params: ReportParams) -> DataFrame:
-    """R06: all-time value of the window's install cohort per country, region
+    """All-time value of the window's install cohort per country, region
     (hidden) and postal code, with the country name and the coordinates of every
     postal-code row matching all three codes."""
     rows = conversions(tables, params, debug=False, test=False, window_col=None)
@@ -107,13 +107,7 @@ def lifetime_value_geo(tables, params: ReportParams) -> DataFrame:
         F.sum("opens").alias("opens"),
     )
     agg = lookup(agg, tables, "countries", {"country_code": "code"}, {"name": "country"})
-    agg = lookup(
-        agg,
-        tables,
-        "postal_codes",
-        {"postal_code": "postal_code", "country_code": "country_code", "region_code": "region_code"},
-        {"latitude": "latitude", "longitude": "longitude"},
-    )
+    agg = lookup_geo(agg, tables, {"latitude": "latitude", "longitude": "longitude"})
     return agg.select(
         _advertiser(params),
         "country",
@@ -172,7 +166,7 @@ def retention_from_pairs(pairs: DataFrame, tables, params: ReportParams) -> Data
 
 
 def retention_24h(tables, params: ReportParams) -> DataFrame:
-    """R07: distinct users active in each 24-hour period after install, per app,
+    """Distinct users active in each 24-hour period after install, per app,
     package (hidden), install publisher and install date. Counts, not rates;
     periods without activity have no row."""
     pairs = retention_pairs(retention_rows(tables.table("log_conversions"), params), params)
@@ -220,7 +214,7 @@ def _cohort_revenue_rows(tables, params: ReportParams) -> DataFrame:
 
 
 def cohort_revenue(tables, params: ReportParams) -> DataFrame:
-    """R08: revenue and events by app (hidden), install publisher, install date
+    """Revenue and events by app (hidden), install publisher, install date
     and calendar-day period (days 0 and 1 merge); activity up to midnight of the
     horizon's last day, inclusive."""
     keys = [*_tenant_keys(params), "site_id", "install_publisher_id", "date", "period"]
@@ -340,7 +334,7 @@ def ltv_curve_from(anchors: DataFrame, activity: DataFrame, tables, params: Repo
 
 
 def install_ltv_curve(tables, params: ReportParams) -> DataFrame:
-    """R11: per install cohort (app, install publisher, install date), the
+    """Per install cohort (app, install publisher, install date), the
     activity of its users by age: that age's installs, revenue and events, their
     running sums by age (NULL age first) and the cohort totals.
 
@@ -366,7 +360,7 @@ def ltv_per_install_curve(tables, params: ReportParams) -> DataFrame:
 
 
 def reengagement_value_curve(tables, params: ReportParams) -> DataFrame:
-    """R14: revenue curve of each re-engagement cohort by age in days.
+    """Revenue curve of each re-engagement cohort by age in days.
 
     Anchors are re-engagement rows; activity is every row flagged or linked to an
     anchor, summed per (anchor id, age). An anchor without activity gives one row

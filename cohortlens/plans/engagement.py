@@ -13,7 +13,7 @@ from cohortlens.plans.params import ReportParams
 
 
 def reengagement_clicks(tables, params: ReportParams) -> DataFrame:
-    """R03: distinct re-engagement clicks and click-driven re-engagements per
+    """Distinct re-engagement clicks and click-driven re-engagements per
     re-engagement day, partner, campaign and app name.
 
     Rows are first reduced per (day, partner id, campaign id, app id, clicked
@@ -47,7 +47,7 @@ def reengagement_clicks(tables, params: ReportParams) -> DataFrame:
 
 
 def engagement_by_event(tables, params: ReportParams) -> DataFrame:
-    """R04: daily opens, event rows and installs per app, event type, named event
+    """Daily opens, event rows and installs per app, event type, named event
     and effective publisher. ``event_count`` counts rows of type 'event'."""
     rows = conversions(tables, params, types=None)
     agg = rows.groupBy(

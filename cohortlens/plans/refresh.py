@@ -77,7 +77,7 @@ def refresh_report(
     force: bool = False,
     ranges: DataFrame | None = None,
 ) -> DataFrame:
-    """S08: the stored dataset of ``name`` after refreshing it for ``params``.
+    """The stored dataset of ``name`` after refreshing it for ``params``.
 
     ``ranges`` optionally supplies the stored windows (``report_ranges`` layout);
     by default they come from the store's registry.
@@ -112,7 +112,7 @@ def refresh_module(
     shared_scans: bool = True,
     dataset_names: dict[str, str] | None = None,
 ) -> DataFrame:
-    """S09: refresh ``reports`` in order; one row per report with the row count of
+    """Refresh ``reports`` in order; one row per report with the row count of
     its stored dataset after the run.
 
     A failing report keeps its previous dataset and window (its count is that of

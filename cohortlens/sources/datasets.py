@@ -66,13 +66,13 @@ def registry_path(root: str) -> str:
 
 
 def write_extract(df: DataFrame, path: str, schema: StructType | None = None) -> None:
-    """S05: store a result as a typed Parquet table under its declared schema."""
+    """Store a result as a typed Parquet table under its declared schema."""
     out = cast_to_schema(df, schema) if schema is not None else df
     out.write.mode("errorifexists").parquet(path)
 
 
 def append_extract(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """S06: add rows to a stored table under the stored schema.
+    """Add rows to a stored table under the stored schema.
 
     ``DataFrame.to`` matches columns by name and casts safely; a frame that does
     not fit fails before anything is written.
@@ -153,7 +153,7 @@ class DatasetStore:
         end: dt.date | None = None,
         batch: str | None = None,
     ) -> int:
-        """S07: write ``df`` as a new version of ``name`` and make it current.
+        """Write ``df`` as a new version of ``name`` and make it current.
 
         The window and outcome 'ok' are recorded only after the write committed.
         Returns the rows written, counted from the stored files.
@@ -166,7 +166,7 @@ class DatasetStore:
         return rows
 
     def append(self, name: str, df: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> int:
-        """S06 on the current version of ``name``; records the appended window."""
+        """Append to the current version of ``name``; records the appended window."""
         version = self.current_version(name)
         if version is None:
             raise FileNotFoundError(f"no stored dataset named {name}")

@@ -34,7 +34,7 @@ def read_jdbc(
     properties: dict[str, str] | None = None,
     fetch_size: int = 10_000,
 ) -> DataFrame:
-    """S02: read ``table`` in ``num_partitions`` parallel ranges of ``key``."""
+    """Read ``table`` in ``num_partitions`` parallel ranges of ``key``."""
     props = {"fetchsize": str(fetch_size), **(properties or {})}
     lo, hi = key_bounds(spark, url, table, key, props)
     return spark.read.jdbc(

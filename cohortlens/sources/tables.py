@@ -56,7 +56,7 @@ class TableSet:
         return self.location.format(root=self.root, name=name)
 
     def table(self, name: str) -> DataFrame:
-        """S01: scan a fact or lookup table."""
+        """Scan a fact or lookup table."""
         if name in self.overrides:
             return self.overrides[name]
         if name not in self._frames:

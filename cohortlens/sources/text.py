@@ -20,7 +20,7 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """S03: write ``df`` as UTF-8 CSV with a header row.
+    """Write ``df`` as UTF-8 CSV with a header row.
 
     Fields holding a comma, quote or line break are quoted with inner quotes
     doubled; blanks around values are kept. NULL is an empty field.
@@ -29,7 +29,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
-    """S04 + T01-T03: read CSV text as strings and type it by the declared schema.
+    """Read CSV text as strings and type it by the declared schema.
 
     Columns are named by position (a header name overrides the declared one),
     text stays text with empty fields as '', other types parse strictly and a

@@ -33,7 +33,7 @@ TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
 def conform_columns(df: DataFrame, schema: StructType, header: list[str] | None = None) -> tuple[DataFrame, StructType]:
-    """T01: name the text columns of ``df`` by position.
+    """Name the text columns of ``df`` by position.
 
     Returns the renamed frame and the effective schema (declared types, header
     names where given, text for extra columns).
@@ -55,7 +55,7 @@ def _fail(name: str, raw: Column, kind: str) -> Column:
 
 
 def parse_text(raw: Column, data_type: DataType, name: str) -> Column:
-    """T02 for one column: text to ``data_type``; empty text is NULL (except for text)."""
+    """One column from text to ``data_type``; empty text is NULL (except for text)."""
     if isinstance(data_type, StringType):
         return F.coalesce(raw, F.lit(""))
     value = F.nullif(raw, F.lit(""))
@@ -74,12 +74,12 @@ def parse_text(raw: Column, data_type: DataType, name: str) -> Column:
 
 
 def cast_columns(df: DataFrame, schema: StructType) -> DataFrame:
-    """T02: convert every text column of ``df`` to its type in ``schema``."""
+    """Convert every text column of ``df`` to its type in ``schema``."""
     return df.select(*[parse_text(F.col(f.name), f.dataType, f.name).alias(f.name) for f in schema.fields])
 
 
 def normalize_empty(df: DataFrame, schema: StructType) -> DataFrame:
-    """T03: NULL text becomes '' (the text round trip cannot tell them apart)."""
+    """NULL text becomes '' (the text round trip cannot tell them apart)."""
     return df.select(
         *[
             F.coalesce(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
