@@ -269,12 +269,18 @@ def tenant_monthly_summary(tables) -> DataFrame:
     )
 
 
-def approx_active_users(tables, period: str, rsd: float = 0.01) -> DataFrame:
+# Relative standard deviation of the user sketches: 2^15 registers (about 24 KB
+# per group), a standard error near 0.6%, so a 3% error is over five of them.
+SKETCH_RSD = 0.007
+
+
+def approx_active_users(tables, period: str, rsd: float = SKETCH_RSD) -> DataFrame:
     """Approximate distinct users per tenant, period and app over the whole log.
 
     ``approx_count_distinct`` (HyperLogLog++) keeps a fixed-size sketch per group
     instead of a set of users, so the shuffle carries sketches, not user ids.
-    The estimate is capped at the group's row count, which bounds it exactly.
+    The estimate is capped at the group's count of user ids, which it can never
+    truly exceed.
     """
     col = day_of("log_created") if period == "date" else week_label("log_created")
     rows = of_types(valid_traffic(tables.table("log_conversions")), ("install", "open", "event"))
@@ -299,7 +305,7 @@ def approx_weekly_active_users(tables) -> DataFrame:
     return approx_active_users(tables, "week")
 
 
-def approx_monthly_active_users(tables, rsd: float = 0.01) -> DataFrame:
+def approx_monthly_active_users(tables, rsd: float = SKETCH_RSD) -> DataFrame:
     """Approximate monthly users and paying users per tenant over the whole log."""
     rows = of_types(valid_traffic(tables.table("log_conversions")), ("install", "open", "event"))
     agg = rows.groupBy("advertiser_id", month_start("log_created").alias("month")).agg(
@@ -317,7 +323,7 @@ def approx_monthly_active_users(tables, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_publisher_reach(tables, rsd: float = 0.01) -> DataFrame:
+def approx_publisher_reach(tables, rsd: float = SKETCH_RSD) -> DataFrame:
     """Approximate distinct users per install publisher across all tenants, and
     the exact number of tenants each publisher served."""
     rows = of_types(valid_traffic(tables.table("log_conversions")), ("install", "open", "event"))

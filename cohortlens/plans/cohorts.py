@@ -132,6 +132,7 @@ def retention_rows(log: DataFrame, params: ReportParams) -> DataFrame:
         "site_id",
         "package_name",
         "install_publisher_id",
+        "campaign_id",
         day_of("install_created").alias("date"),
         period_24h("install_created", "log_created").alias("period"),
         "install_id_unique1",
@@ -173,10 +174,8 @@ def retention_24h(tables, params: ReportParams) -> DataFrame:
     return retention_from_pairs(pairs, tables, params)
 
 
-def retention_rate_24h(tables, params: ReportParams) -> DataFrame:
-    """Share of each install cohort's users active in each 24-hour period."""
+def _retention_rate(tables, params: ReportParams, cohort: list[str]) -> DataFrame:
     rows = retention_rows(tables.table("log_conversions"), params).filter(F.col("install_id_unique1").isNotNull())
-    cohort = ["site_id", "install_publisher_id", "date"]
     per_user = rows.select(*cohort, "period", "install_id_unique1").distinct()
     retained = per_user.groupBy(*cohort, "period").agg(F.count(F.lit(1)).alias("retained_users"))
     sizes = (
@@ -199,6 +198,18 @@ def retention_rate_24h(tables, params: ReportParams) -> DataFrame:
     )
 
 
+def retention_rate_24h(tables, params: ReportParams) -> DataFrame:
+    """Share of each install cohort's users active in each 24-hour period."""
+    return _retention_rate(tables, params, ["site_id", "install_publisher_id", "date"])
+
+
+def retention_rate_by_campaign(tables, params: ReportParams) -> DataFrame:
+    """Share of each campaign's install cohort active in each 24-hour period,
+    per app, install campaign (0 is organic) and install date: which campaigns
+    bring users who come back, not just installs."""
+    return _retention_rate(tables, params, ["site_id", "campaign_id", "date"])
+
+
 def _cohort_revenue_rows(tables, params: ReportParams) -> DataFrame:
     rows = conversions(tables, params, types=None, window_col=None)
     rows = in_cohort(rows, params, 30, inclusive_end=True)
@@ -565,6 +576,8 @@ _PERIOD_DAYS = (
     "ELSE date_diff('day', CAST(install_created AS DATE), CAST(log_created AS DATE)) END"
 )
 
+RETENTION_RATE_BY_CAMPAIGN_SQL = RETENTION_RATE_24H_SQL.replace("install_publisher_id", "campaign_id")
+
 COHORT_REVENUE_SQL = f"""
 SELECT 117::BIGINT AS advertiser_id, s.name AS site_name, g.d AS date, CAST(g.period AS BIGINT) AS period,
        CAST(g.rev AS DOUBLE) AS revenue, CAST(g.events AS BIGINT) AS events, p.name AS name
