@@ -125,3 +125,12 @@ def join_counted_pairs(left: DataFrame, right: DataFrame, left_key: str, right_k
     for k in extra_keys or []:
         out = out.drop(right[k])
     return out
+
+
+def join_reengagement_activity(anchors: DataFrame, activity: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:
+    """Left-join anchors to their aggregated activity on ``keys``; an anchor with
+    no activity keeps one row whose measures take the given defaults."""
+    joined = anchors.join(activity, keys, "left")
+    return joined.select(
+        *[c for c in joined.columns if c not in measures], *[F.coalesce(F.col(m), d).alias(m) for m, d in measures.items()]
+    )

@@ -35,7 +35,7 @@ from cohortlens.functions.filters import (
     valid_traffic,
 )
 from cohortlens.operators.aggregates import count_where
-from cohortlens.operators.joins import lookup, lookup_geo, publisher_attrs, site_names
+from cohortlens.operators.joins import join_reengagement_activity, lookup, lookup_geo, publisher_attrs, site_names
 from cohortlens.operators.windows import cohort_running_sum, cohort_total
 from cohortlens.plans.params import ReportParams
 
@@ -404,14 +404,25 @@ def reengagement_value_curve(tables, params: ReportParams) -> DataFrame:
             F.sum("revenues_usd").alias("a_rev"),
         )
     )
-    joined = anchors.join(activity, [*tk, "anchor_id"], "left")
-    zero_money = F.lit(0).cast("decimal(18,6)")
+    zero = F.lit(0).cast("bigint")
+    joined = join_reengagement_activity(
+        anchors,
+        activity,
+        [*tk, "anchor_id"],
+        {
+            "reengagement_interval_day": F.lit(0),
+            "a_view": zero,
+            "a_click": zero,
+            "a_reeng": zero,
+            "a_rev": F.lit(0).cast("decimal(18,6)"),
+        },
+    )
     keys = [*tk, "site_id", "package_name", "reengagement_publisher_id", "reengagement_ad_network_id", "date"]
-    agg = joined.groupBy(*keys, F.coalesce("reengagement_interval_day", F.lit(0)).alias("age")).agg(
-        F.sum(F.coalesce("a_view", F.lit(0)) * F.col("n")).alias("view"),
-        F.sum(F.coalesce("a_click", F.lit(0)) * F.col("n")).alias("click"),
-        F.sum(F.coalesce("a_reeng", F.lit(0)) * F.col("n")).alias("reeng"),
-        F.sum(F.coalesce("a_rev", zero_money) * F.col("n")).alias("revenues"),
+    agg = joined.groupBy(*keys, F.col("reengagement_interval_day").alias("age")).agg(
+        F.sum(F.col("a_view") * F.col("n")).alias("view"),
+        F.sum(F.col("a_click") * F.col("n")).alias("click"),
+        F.sum(F.col("a_reeng") * F.col("n")).alias("reeng"),
+        F.sum(F.col("a_rev") * F.col("n")).alias("revenues"),
     )
     part = [*tk, "site_id", "reengagement_publisher_id", "date"]
     order = [
