@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cohortlens import TableSet
 from cohortlens.plans import activity, engagement, jobs, refresh, storage
-from cohortlens.plans.registry import REPORT_SCHEMAS, REPORTS
+from cohortlens.plans.params import month_windows
+from cohortlens.plans.registry import REPORT_SCHEMAS, REPORTS, run_report
 from cohortlens.sources.datasets import DatasetStore
 from cohortlens.sources.text import read_csv_typed, write_csv
 from cohortlens.sources.typing import schema_of
@@ -179,3 +180,23 @@ def test_late_rows_merge_equals_full_recompute(spark, store, tables):
     assert store.current_version(name) == version
     expected = rows_of(activity.daily_active_users_all_tenants(tables))
     assert rows_of(first) == expected and rows_of(second) == expected
+
+
+def test_monthly_backfill_rows_equal_each_month_report(spark, store, tables):
+    names = ["daily_active_users", "install_ltv_curve"]
+    out = refresh.monthly_backfill(store, tables, 117, reports=names).collect()
+    windows = month_windows(*refresh.log_period(tables))
+    assert len(out) == len(names) * len(windows)
+    for r in out:
+        start = r["month"]
+        end = next(e for s, e in windows if s == start)
+        expected = run_report(r["report"], tables, jobs.ReportParams(117, start, end)).count()
+        assert r["rows_written"] == expected
+        assert store.read(f"{r['report']}/month={start.isoformat()}").count() == expected
+
+
+def test_stored_reports_conform_to_declared_schemas(spark, store, tables):
+    refresh.refresh_module(store, tables, list(REPORTS), P)
+    for name, declared in REPORT_SCHEMAS.items():
+        stored = store.read(name).schema
+        assert [(f.name, f.dataType) for f in stored] == [(f.name, f.dataType) for f in declared], name

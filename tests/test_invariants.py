@@ -82,6 +82,20 @@ def test_approximate_users_within_bound(tables, approx, keys, period):
     assert too_far.count() == 0
 
 
+def test_approximate_monthly_users_and_payers_within_bound(tables):
+    rows = of_types(valid_traffic(tables.table("log_conversions")), ("install", "open", "event"))
+    exact = rows.groupBy("advertiser_id", F.trunc(F.to_date("log_created"), "month").alias("month")).agg(
+        F.count_distinct("install_id_unique1").alias("u"),
+        F.count_distinct(F.when(F.col("revenues_usd") > 0, F.col("install_id_unique1"))).alias("p"),
+    )
+    est = activity.approx_monthly_active_users(tables)
+    joined = est.join(exact, ["advertiser_id", "month"], "full")
+    assert joined.filter(F.col("users").isNull() | F.col("u").isNull()).count() == 0
+    for est_col, exact_col in (("users", "u"), ("paying_users", "p")):
+        far = joined.filter(F.abs(F.col(est_col) - F.col(exact_col)) > F.greatest(F.lit(2.0), F.col(exact_col) * 0.03))
+        assert far.count() == 0
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
