@@ -23,7 +23,7 @@ from cohortlens.functions.filters import for_tenant, of_types, valid_traffic
 from cohortlens.operators.aggregates import active_users
 from cohortlens.plans.activity import ACTIVE_KEYS, finish_daily_all_tenants
 from cohortlens.plans.params import ReportParams, date_literal, month_windows
-from cohortlens.plans.registry import REPORT_SCHEMAS, REPORTS, run_report
+from cohortlens.plans.registry import READS, REPORT_SCHEMAS, REPORTS, run_report
 from cohortlens.sources.datasets import DatasetStore
 
 log = logging.getLogger(__name__)
@@ -88,16 +88,25 @@ def refresh_report(
     return store.read(name)
 
 
-def shared_scan_tables(tables, params: ReportParams):
+def shared_scan_tables(tables, params: ReportParams, reports: list[str]):
     """Tables whose fact logs are read once for several reports of one tenant.
 
-    The tenant's slice of each log is persisted (memory, spilling to disk) and
-    serves every report of the run; lost blocks are recomputed from the source.
+    A log read by two or more of ``reports`` is narrowed to the tenant (and, for
+    conversions, to approved rows, which every report requires) and persisted
+    in memory with spill to disk, then serves all of them; lost blocks are
+    recomputed from the source. A log only one report reads is left as a lazy
+    scan with its full pushdown.
     """
     shared = tables
     persisted = []
+    local = [r for r in reports if r not in ALL_TENANT_FACTS]
     for name in ("log_conversions", "log_attributables"):
-        df = for_tenant(tables.table(name), params.advertiser_id).persist(StorageLevel.MEMORY_AND_DISK)
+        if sum(name in READS[r] for r in local) < 2:
+            continue
+        df = for_tenant(tables.table(name), params.advertiser_id)
+        if name == "log_conversions":
+            df = df.filter(F.col("log_status") == "approved")
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
         shared = shared.with_table(name, df)
         persisted.append(df)
     return shared, persisted
@@ -119,7 +128,7 @@ def refresh_module(
     the previous dataset, NULL if none) and does not stop the others.
     """
     names = dataset_names or {r: r for r in reports}
-    run_tables, persisted = shared_scan_tables(tables, params) if shared_scans else (tables, [])
+    run_tables, persisted = shared_scan_tables(tables, params, reports) if shared_scans else (tables, [])
     results: list[tuple[str, int | None]] = []
     try:
         for report in reports:

@@ -98,6 +98,13 @@ REPORT_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# Fact logs each report reads (lookups aside).
+READS: dict[str, set[str]] = {name: {"log_conversions"} for name in REPORTS} | {
+    "assisted_installs": {"log_conversions", "log_attributions"},
+    "acquisition_funnel": {"log_conversions", "log_attributables"},
+    "device_funnel": {"log_conversions", "log_attributables"},
+}
+
 # Named, ordered groups of reports refreshed together.
 MODULES: dict[str, list[str]] = {
     "Engagement": ["retention_24h"],
