@@ -10,8 +10,8 @@ same folder: nothing is counted twice or missed. The stored partials are the
 durable state; results merge them with the same aggregation the batch reports
 use, so late rows simply land in their own day's partials.
 
-Partials of many batches can be compacted (:func:`compact`) into one folder,
-which keeps reads fast on a long-running stream.
+Partials of many batches can be compacted (:func:`compact`) into one base
+folder, which keeps reads fast on a long-running stream.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -71,18 +72,53 @@ def start_partials_query(
     return writer.start()
 
 
+def compacted_path(state_root: str, name: str) -> str:
+    return f"{state_root.rstrip('/')}/{name}_compacted"
+
+
+def compactions_path(state_root: str, name: str) -> str:
+    return f"{state_root.rstrip('/')}/{name}_compactions"
+
+
+def _latest_compaction(spark: SparkSession, state_root: str, name: str) -> int | None:
+    """Last batch covered by a finished compaction (its record is appended only
+    after the base was written)."""
+    try:
+        done = spark.read.parquet(compactions_path(state_root, name))
+    except Exception as exc:  # nothing compacted yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    return done.agg(F.max("upto")).first()[0]
+
+
 def read_partials(spark: SparkSession, state_root: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """All stored partials of ``name`` (without the batch id column)."""
+    """The stored state of ``name``: the newest compacted base (if any) plus the
+    partials of every later batch, without batch columns. Callers merge them."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(partial_path(state_root, name))
-    return df.drop("batch_id") if "batch_id" in df.columns else df
+    parts = reader.parquet(partial_path(state_root, name))
+    upto = _latest_compaction(spark, state_root, name)
+    if upto is None:
+        return parts.drop("batch_id")
+    base = spark.read.parquet(f"{compacted_path(state_root, name)}/upto={upto}")
+    return base.unionByName(parts.filter(F.col("batch_id") > upto).drop("batch_id"))
 
 
-def compact(
-    spark: SparkSession, state_root: str, name: str, merge: Callable[[DataFrame], DataFrame], target: str
-) -> DataFrame:
-    """Merge all partials of ``name`` into one folder ``target`` and return it."""
-    merge(read_partials(spark, state_root, name)).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+def compact(spark: SparkSession, state_root: str, name: str, merge: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Merge the state of ``name`` into one compacted base covering every batch
+    stored so far; later reads start from it. Returns the last batch covered.
+
+    The base is written to a new ``upto=<batch>`` folder and recorded after the
+    write committed, so readers never use a half-written base; older bases and
+    partials stay untouched.
+    """
+    parts = spark.read.parquet(partial_path(state_root, name))
+    upto = parts.agg(F.max("batch_id")).first()[0]
+    if upto is None or upto == _latest_compaction(spark, state_root, name):
+        return upto
+    merged = merge(read_partials(spark, state_root, name))
+    merged.write.mode("overwrite").parquet(f"{compacted_path(state_root, name)}/upto={upto}")
+    spark.createDataFrame([(upto,)], "upto bigint").write.mode("append").parquet(compactions_path(state_root, name))
+    return upto

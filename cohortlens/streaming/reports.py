@@ -16,7 +16,7 @@ from cohortlens.operators.aggregates import count_user_partials, merge_user_part
 from cohortlens.plans import acquisition, cohorts
 from cohortlens.plans.activity import ACTIVE_KEYS, finish_daily_all_tenants
 from cohortlens.plans.params import ReportParams
-from cohortlens.streaming.partials import read_log_stream, read_partials, start_partials_query
+from cohortlens.streaming.partials import compact, read_log_stream, read_partials, start_partials_query
 
 DAU_KEYS = ["advertiser_id", "date", *ACTIVE_KEYS]
 
@@ -79,17 +79,9 @@ def ltv_partials_fn(params: ReportParams):
 
 
 def ltv_result(spark: SparkSession, state_root: str, tables, params: ReportParams) -> DataFrame:
-    tk = ["advertiser_id"] if params.advertiser_id is None else []
-    anchors = read_partials(spark, state_root, "anchors")
-    anchors = anchors.groupBy(*tk, "install_id_unique1", "site_id", "install_publisher_id", "date").agg(
-        F.sum("n").alias("n")
-    )
-    activity = read_partials(spark, state_root, "activity")
-    activity = activity.groupBy(*tk, "install_id_unique1", "age").agg(
-        F.sum("a_installs").alias("a_installs"),
-        F.sum("a_revenues").alias("a_revenues"),
-        F.sum("a_events").alias("a_events"),
-    )
+    merges = state_merges(params)
+    anchors = merges["anchors"](read_partials(spark, state_root, "anchors"))
+    activity = merges["activity"](read_partials(spark, state_root, "activity"))
     return cohorts.ltv_curve_from(anchors, activity, tables, params)
 
 
@@ -114,3 +106,31 @@ def retention_result(spark: SparkSession, state_root: str, tables, params: Repor
 def run_retention_24h(spark, source, schema, params, state_root, checkpoint, available_now: bool = True):
     stream = read_log_stream(spark, source, schema)
     return start_partials_query(stream, retention_partials_fn(params), state_root, checkpoint, available_now)
+
+
+# How stored partials of each state merge when compacted --------------------------
+def state_merges(params: ReportParams | None = None) -> dict[str, object]:
+    """Merge function of every stored partial, by state name."""
+    tk = ["advertiser_id"] if params is not None and params.advertiser_id is None else []
+    merges = {
+        "user_days": lambda df: merge_user_partials(df, DAU_KEYS),
+        "pairs": lambda df: df.distinct(),
+        "anchors": lambda df: df.groupBy(*tk, "install_id_unique1", "site_id", "install_publisher_id", "date").agg(
+            F.sum("n").alias("n")
+        ),
+        "activity": lambda df: df.groupBy(*tk, "install_id_unique1", "age").agg(
+            F.sum("a_installs").alias("a_installs"),
+            F.sum("a_revenues").alias("a_revenues"),
+            F.sum("a_events").alias("a_events"),
+        ),
+    }
+    if params is not None:
+        merges["funnel"] = lambda df: acquisition.funnel_partials(df, params)
+    return merges
+
+
+def compact_state(spark: SparkSession, state_root: str, names: list[str], params: ReportParams | None = None) -> None:
+    """Compact the named states of one stream (see :func:`compact`)."""
+    merges = state_merges(params)
+    for name in names:
+        compact(spark, state_root, name, merges[name])

@@ -67,3 +67,15 @@ def test_streamed_retention_counts_distinct_users(spark, tables):
     doubled = log.unionByName(log.filter(F.col("log_type") == "open"))
     state = _run_two_rounds(spark, doubled, lambda s, sch, st, ck: streams.run_retention_24h(spark, s, sch, P, st, ck))
     assert rows_of(streams.retention_result(spark, state, tables, P)) == rows_of(cohorts.retention_24h(tables, P))
+
+
+def test_compacted_state_gives_the_same_result(spark, tables):
+    log = tables.table("log_conversions")
+    state = _run_two_rounds(
+        spark, log, lambda s, sch, st, ck: streams.run_install_ltv_curve(spark, s, sch, P, st, ck)
+    )
+    before = rows_of(streams.ltv_result(spark, state, tables, P))
+    streams.compact_state(spark, state, ["anchors", "activity"], P)
+    assert rows_of(streams.ltv_result(spark, state, tables, P)) == before
+    streams.compact_state(spark, state, ["anchors", "activity"], P)  # nothing new: unchanged
+    assert rows_of(streams.ltv_result(spark, state, tables, P)) == before
