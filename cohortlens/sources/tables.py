@@ -9,6 +9,9 @@ count (``limit(n + 1).count()``) once per table and caches the answer.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from cohortlens.sources.schemas import INPUT_SCHEMAS
 
 FACT_TABLES = ("log_conversions", "log_attributables", "log_attributions")
 LOOKUP_TABLES = (
@@ -33,7 +36,9 @@ class TableSet:
 
     ``location`` maps a table name to its path; by default ``{root}/{name}.parquet``.
     A table stored by :func:`cohortlens.plans.storage.store_logs_by_date` (a folder
-    partitioned by ``log_date``) can be plugged in with ``overrides``.
+    partitioned by ``log_date``) can be plugged in with ``overrides``. Tables
+    with a declared schema (``schemas``) are read with it, so Spark does not
+    infer one from Parquet footers; columns match by name.
     """
 
     def __init__(
@@ -43,6 +48,7 @@ class TableSet:
         location: str = "{root}/{name}.parquet",
         overrides: dict[str, DataFrame] | None = None,
         broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+        schemas: dict[str, StructType] | None = None,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
@@ -51,6 +57,7 @@ class TableSet:
         self.broadcast_rows = broadcast_rows
         self._small: dict[str, bool] = {}
         self._frames: dict[str, DataFrame] = {}
+        self.schemas = INPUT_SCHEMAS if schemas is None else schemas
 
     def path(self, name: str) -> str:
         return self.location.format(root=self.root, name=name)
@@ -60,7 +67,10 @@ class TableSet:
         if name in self.overrides:
             return self.overrides[name]
         if name not in self._frames:
-            self._frames[name] = self.spark.read.parquet(self.path(name))
+            reader = self.spark.read
+            if name in self.schemas:
+                reader = reader.schema(self.schemas[name])
+            self._frames[name] = reader.parquet(self.path(name))
         return self._frames[name]
 
     def scan(self, name: str, columns: list[str]) -> DataFrame:
@@ -68,7 +78,9 @@ class TableSet:
 
     def with_table(self, name: str, df: DataFrame) -> TableSet:
         """A copy of this set with ``name`` replaced by ``df``."""
-        out = TableSet(self.spark, self.root, self.location, {**self.overrides, name: df}, self.broadcast_rows)
+        out = TableSet(
+            self.spark, self.root, self.location, {**self.overrides, name: df}, self.broadcast_rows, self.schemas
+        )
         out._small = {k: v for k, v in self._small.items() if k != name}
         out._frames = {k: v for k, v in self._frames.items() if k != name}
         return out
