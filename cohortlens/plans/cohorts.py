@@ -24,6 +24,7 @@ from cohortlens.functions.expressions import (
     period_calendar,
     safe_ratio,
     to_double,
+    week_label,
 )
 from cohortlens.functions.filters import (
     conversions,
@@ -356,6 +357,45 @@ def install_ltv_curve(tables, params: ReportParams) -> DataFrame:
     return ltv_curve_from(ltv_anchors(log, params), ltv_activity(log, params), tables, params)
 
 
+def publisher_revenue_per_install(tables, params: ReportParams) -> DataFrame:
+    """Revenue per install of each install publisher's weekly install cohorts at
+    7 and 30 days: installs in the window by publisher and install week (weeks
+    labelled by the Sunday before), and the revenue of those installs' users at
+    stored ages 0-6 and 0-29, divided by the installs. Ranks partners by the
+    value of the users they bring, not their install counts."""
+    log = tables.table("log_conversions")
+    anchors = ltv_anchors(log, params)
+    activity = ltv_activity(log, params).filter(F.col("age").between(0, 29))
+    activity = activity.groupBy(*_tenant_keys(params), "install_id_unique1").agg(
+        F.sum(F.when(F.col("age") <= 6, F.col("a_revenues"))).alias("rev7"),
+        F.sum("a_revenues").alias("rev30"),
+    )
+    keys = [*_tenant_keys(params), "install_publisher_id", week_label("date").alias("week")]
+    installs = anchors.groupBy(*keys).agg(F.sum("n").alias("installs"))
+    pairs = anchors.join(activity, [*_tenant_keys(params), "install_id_unique1"], "inner")
+    revenue = pairs.groupBy(*keys).agg(
+        F.sum(F.col("rev7") * F.col("n")).alias("rev7"), F.sum(F.col("rev30") * F.col("n")).alias("rev30")
+    )
+    on = [*_tenant_keys(params), "install_publisher_id", "week"]
+    revenue = revenue.select(*[F.col(k).alias(f"r_{k}") for k in on], "rev7", "rev30")
+    cond = None
+    for k in on:  # a NULL publisher is a group of its own
+        e = installs[k].eqNullSafe(revenue[f"r_{k}"])
+        cond = e if cond is None else cond & e
+    joined = installs.join(revenue, cond, "left")
+    rev7 = F.coalesce(to_double("rev7"), F.lit(0.0))
+    rev30 = F.coalesce(to_double("rev30"), F.lit(0.0))
+    return joined.select(
+        "install_publisher_id",
+        "week",
+        F.col("installs").cast("bigint").alias("installs"),
+        rev7.alias("revenue_7d"),
+        rev30.alias("revenue_30d"),
+        (rev7 / F.col("installs")).alias("revenue_per_install_7d"),
+        (rev30 / F.col("installs")).alias("revenue_per_install_30d"),
+    )
+
+
 def ltv_per_install_curve(tables, params: ReportParams) -> DataFrame:
     """Cumulative revenue per cohort install by age, from the install LTV curve."""
     curve = install_ltv_curve(tables, params)
@@ -726,6 +766,36 @@ LEFT JOIN publishers p ON p.id = c.reengagement_publisher_id
 REENGAGEMENT_VALUE_CURVE_SQL = _reengagement_sql(False)
 REENGAGEMENT_VALUE_CURVE_ALL_TENANTS_SQL = _reengagement_sql(True)
 
+PUBLISHER_REVENUE_PER_INSTALL_SQL = """
+WITH base AS (
+  SELECT * FROM log_conversions
+  WHERE advertiser_id = 117 AND log_status = 'approved' AND debug_mode = 0 AND test_profile_id = 0
+), anchors AS (
+  SELECT install_id_unique1, install_publisher_id,
+         CAST(log_created AS DATE) - CAST(isodow(CAST(log_created AS DATE)) AS INTEGER) AS week
+  FROM base WHERE log_type = 'install' AND install_id_unique1 IS NOT NULL
+    AND log_created >= TIMESTAMP '2026-04-01' AND log_created < TIMESTAMP '2026-05-01'
+), act AS (
+  SELECT install_id_unique1,
+         SUM(revenues_usd) FILTER (WHERE install_interval_day BETWEEN 0 AND 6) AS rev7,
+         SUM(revenues_usd) AS rev30
+  FROM base WHERE log_created >= TIMESTAMP '2026-04-01' AND log_created < TIMESTAMP '2026-05-30'
+    AND install_interval_day BETWEEN 0 AND 29 AND install_id_unique1 IS NOT NULL
+  GROUP BY 1
+), inst AS (
+  SELECT install_publisher_id, week, COUNT(*) AS installs FROM anchors GROUP BY 1, 2
+), rev AS (
+  SELECT a.install_publisher_id, a.week, SUM(x.rev7) AS rev7, SUM(x.rev30) AS rev30
+  FROM anchors a JOIN act x ON x.install_id_unique1 = a.install_id_unique1 GROUP BY 1, 2
+)
+SELECT i.install_publisher_id, i.week, i.installs,
+       COALESCE(CAST(r.rev7 AS DOUBLE), 0.0) AS revenue_7d, COALESCE(CAST(r.rev30 AS DOUBLE), 0.0) AS revenue_30d,
+       COALESCE(CAST(r.rev7 AS DOUBLE), 0.0) / i.installs AS revenue_per_install_7d,
+       COALESCE(CAST(r.rev30 AS DOUBLE), 0.0) / i.installs AS revenue_per_install_30d
+FROM inst i LEFT JOIN rev r
+  ON r.install_publisher_id IS NOT DISTINCT FROM i.install_publisher_id AND r.week = i.week
+"""
+
 PUBLISHER_RETURN_ON_SPEND_SQL = """
 SELECT g.install_publisher_id, COALESCE(p.name, 'Organic') AS publisher_name, CAST(g.installs AS BIGINT) AS installs,
        CAST(g.cost AS DOUBLE) AS cost, CAST(g.rev AS DOUBLE) AS revenue,

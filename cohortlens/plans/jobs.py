@@ -173,6 +173,10 @@ def retention_rate_by_campaign(spark, tables_dir):
     return cohorts.retention_rate_by_campaign(_t(spark, tables_dir), default_params())
 
 
+def publisher_revenue_per_install(spark, tables_dir):
+    return cohorts.publisher_revenue_per_install(_t(spark, tables_dir), default_params())
+
+
 def ltv_per_install_curve(spark, tables_dir):
     return cohorts.ltv_per_install_curve(_t(spark, tables_dir), default_params())
 
