@@ -40,12 +40,30 @@ def partial_path(state_root: str, name: str) -> str:
     return f"{state_root.rstrip('/')}/{name}"
 
 
-def write_partials(state_root: str, partial_fn: PartialFn) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` sink that stores each partial of a batch under its batch id."""
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def write_partials(
+    state_root: str,
+    partial_fn: PartialFn,
+    merges: dict[str, Merge] | None = None,
+    compact_every: int = 0,
+) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` sink that stores each partial of a batch under its batch id.
+
+    With ``merges`` and ``compact_every`` > 0, every ``compact_every``-th batch
+    also compacts the stored state (a replayed batch repeats the same, idempotent
+    compaction), so reads of a long-running stream stay bounded.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        names = []
         for name, part in partial_fn(batch).items():
             part.write.mode("overwrite").parquet(f"{partial_path(state_root, name)}/batch_id={batch_id}")
+            names.append(name)
+        if merges and compact_every > 0 and (batch_id + 1) % compact_every == 0:
+            for name in names:
+                compact(batch.sparkSession, state_root, name, merges[name])
 
     return sink
 
@@ -57,15 +75,16 @@ def start_partials_query(
     checkpoint: str,
     available_now: bool = True,
     query_name: str | None = None,
+    merges: dict[str, Merge] | None = None,
+    compact_every: int = 0,
 ) -> StreamingQuery:
     """Run ``partial_fn`` on every micro-batch of ``stream`` and store the partials.
 
     With ``available_now`` the query processes everything present and stops (a
     scheduled incremental run); otherwise it keeps running every 10 seconds.
     """
-    writer = stream.writeStream.foreachBatch(write_partials(state_root, partial_fn)).option(
-        "checkpointLocation", checkpoint
-    )
+    sink = write_partials(state_root, partial_fn, merges, compact_every)
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -106,7 +125,7 @@ def read_partials(spark: SparkSession, state_root: str, name: str, schema: Struc
     return base.unionByName(parts.filter(F.col("batch_id") > upto).drop("batch_id"))
 
 
-def compact(spark: SparkSession, state_root: str, name: str, merge: Callable[[DataFrame], DataFrame]) -> int | None:
+def compact(spark: SparkSession, state_root: str, name: str, merge: Merge) -> int | None:
     """Merge the state of ``name`` into one compacted base covering every batch
     stored so far; later reads start from it. Returns the last batch covered.
 

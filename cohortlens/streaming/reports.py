@@ -34,9 +34,15 @@ def dau_result(spark: SparkSession, state_root: str, tables) -> DataFrame:
     return finish_daily_all_tenants(count_user_partials(merged, DAU_KEYS), tables)
 
 
+# Micro-batches between automatic compactions of a stream's state.
+COMPACT_EVERY = 50
+
+
 def run_daily_active_users(spark, source: str, schema, state_root: str, checkpoint: str, available_now: bool = True):
     stream = read_log_stream(spark, source, schema)
-    return start_partials_query(stream, dau_partials, state_root, checkpoint, available_now)
+    return start_partials_query(
+        stream, dau_partials, state_root, checkpoint, available_now, merges=state_merges(), compact_every=COMPACT_EVERY
+    )
 
 
 # Acquisition funnel of one tenant from two streams --------------------------------
@@ -64,7 +70,10 @@ def run_acquisition_funnel(
     available_now: bool = True,
 ):
     stream = funnel_stream(spark, conversions_source, conversions_schema, touches_source, touches_schema, params)
-    return start_partials_query(stream, funnel_partials_fn(params), state_root, checkpoint, available_now)
+    return start_partials_query(
+        stream, funnel_partials_fn(params), state_root, checkpoint, available_now,
+        merges=state_merges(params), compact_every=COMPACT_EVERY,
+    )
 
 
 # Install LTV curve: installs and activity in any order -----------------------------
@@ -87,7 +96,10 @@ def ltv_result(spark: SparkSession, state_root: str, tables, params: ReportParam
 
 def run_install_ltv_curve(spark, source, schema, params, state_root, checkpoint, available_now: bool = True):
     stream = read_log_stream(spark, source, schema)
-    return start_partials_query(stream, ltv_partials_fn(params), state_root, checkpoint, available_now)
+    return start_partials_query(
+        stream, ltv_partials_fn(params), state_root, checkpoint, available_now,
+        merges=state_merges(params), compact_every=COMPACT_EVERY,
+    )
 
 
 # 24-hour retention: distinct users per group -----------------------------------
@@ -105,7 +117,10 @@ def retention_result(spark: SparkSession, state_root: str, tables, params: Repor
 
 def run_retention_24h(spark, source, schema, params, state_root, checkpoint, available_now: bool = True):
     stream = read_log_stream(spark, source, schema)
-    return start_partials_query(stream, retention_partials_fn(params), state_root, checkpoint, available_now)
+    return start_partials_query(
+        stream, retention_partials_fn(params), state_root, checkpoint, available_now,
+        merges=state_merges(params), compact_every=COMPACT_EVERY,
+    )
 
 
 # How stored partials of each state merge when compacted --------------------------

@@ -79,3 +79,11 @@ def test_compacted_state_gives_the_same_result(spark, tables):
     assert rows_of(streams.ltv_result(spark, state, tables, P)) == before
     streams.compact_state(spark, state, ["anchors", "activity"], P)  # nothing new: unchanged
     assert rows_of(streams.ltv_result(spark, state, tables, P)) == before
+
+
+def test_compaction_inside_the_stream_keeps_results(spark, tables, monkeypatch):
+    monkeypatch.setattr(streams, "COMPACT_EVERY", 2)
+    log = tables.table("log_conversions")
+    state = _run_two_rounds(spark, log, lambda s, sch, st, ck: streams.run_daily_active_users(spark, s, sch, st, ck))
+    assert os.path.isdir(os.path.join(state, "user_days_compacted"))
+    assert rows_of(streams.dau_result(spark, state, tables)) == rows_of(activity.daily_active_users_all_tenants(tables))
