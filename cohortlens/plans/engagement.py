@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.expressions import ORGANIC, day_of, effective_publisher
-from cohortlens.functions.filters import conversions, in_window, paid_reengagement, reengaged
+from cohortlens.functions.filters import (
+    conversions,
+    for_tenant,
+    in_window,
+    of_types,
+    paid_reengagement,
+    reengaged,
+    valid_traffic,
+)
 from cohortlens.operators.aggregates import count_where
 from cohortlens.operators.joins import publisher_attrs, site_names, tenant_names
 from cohortlens.plans.params import ReportParams
@@ -96,6 +104,66 @@ def reengagement_publisher_value(tables, params: ReportParams) -> DataFrame:
     )
 
 
+def reengagement_retention(tables, params: ReportParams) -> DataFrame:
+    """Share of re-engaged users active again within 7 and 30 days, per
+    re-engagement publisher.
+
+    A user re-engaged by a publisher in the window (an open or event flagged as
+    re-engagement) counts as retained within N days when they have any valid
+    row on one of the N calendar days after one of those anchors' days.
+
+    Each user becomes a short timeline of distinct days (anchor days and
+    activity days, at most one row per day), and the next activity day after
+    each anchor comes from a window over that timeline, so even a device with
+    millions of rows is a few hundred rows and no anchor is paired with every
+    later row.
+    """
+    valid = valid_traffic(for_tenant(tables.table("log_conversions"), params.advertiser_id)).filter(
+        F.col("install_id_unique1").isNotNull()
+    )
+    anchors = (
+        of_types(valid.filter(F.col("is_reengagement") == 1), ("open", "event"))
+        .transform(lambda df: in_window(df, "log_created", params.start, params.end))
+        .select(
+            "install_id_unique1",
+            "reengagement_publisher_id",
+            F.unix_date(day_of("log_created")).alias("day"),
+            F.lit(True).alias("is_anchor"),
+        )
+        .distinct()
+    )
+    activity = (
+        in_window(valid, "log_created", params.start, params.end, 31)
+        .select(
+            "install_id_unique1",
+            F.lit(None).cast("bigint").alias("reengagement_publisher_id"),
+            F.unix_date(day_of("log_created")).alias("day"),
+            F.lit(False).alias("is_anchor"),
+        )
+        .distinct()
+    )
+    later = Window.partitionBy("install_id_unique1").orderBy("day").rangeBetween(1, Window.unboundedFollowing)
+    timeline = anchors.unionByName(activity).withColumn(
+        "next_day", F.min(F.when(~F.col("is_anchor"), F.col("day"))).over(later)
+    )
+    gaps = timeline.filter("is_anchor").groupBy("reengagement_publisher_id", "install_id_unique1").agg(
+        F.min(F.col("next_day") - F.col("day")).alias("gap")
+    )
+    agg = gaps.groupBy("reengagement_publisher_id").agg(
+        F.count(F.lit(1)).alias("reengaged_users"),
+        count_where(F.col("gap") <= 7).alias("retained_7d"),
+        count_where(F.col("gap") <= 30).alias("retained_30d"),
+    )
+    return agg.select(
+        "reengagement_publisher_id",
+        "reengaged_users",
+        "retained_7d",
+        "retained_30d",
+        (F.col("retained_7d") / F.col("reengaged_users")).alias("retention_7d"),
+        (F.col("retained_30d") / F.col("reengaged_users")).alias("retention_30d"),
+    )
+
+
 # DuckDB reference SQL for the default run (tenant 117, April 2026), used by tests.
 REENGAGEMENT_CLICKS_SQL = """
 SELECT CAST(l.reengagement_created AS DATE) AS Date, COALESCE(p.name, 'Organic') AS Partner,
@@ -149,3 +217,26 @@ FROM (
   GROUP BY 1
 ) g LEFT JOIN publishers p ON p.id = g.reengagement_publisher_id
 """
+
+REENGAGEMENT_RETENTION_SQL = """
+WITH v AS (
+  SELECT * FROM log_conversions
+  WHERE advertiser_id = 117 AND log_status = 'approved' AND debug_mode = 0 AND test_profile_id = 0
+    AND install_id_unique1 IS NOT NULL
+), a AS (
+  SELECT DISTINCT install_id_unique1 AS u, reengagement_publisher_id AS p, CAST(log_created AS DATE) AS d
+  FROM v WHERE log_type IN ('open', 'event') AND is_reengagement = 1
+    AND log_created >= TIMESTAMP '2026-04-01' AND log_created < TIMESTAMP '2026-05-01'
+), x AS (
+  SELECT DISTINCT install_id_unique1 AS u, CAST(log_created AS DATE) AS d
+  FROM v WHERE log_created >= TIMESTAMP '2026-04-01' AND log_created < TIMESTAMP '2026-05-31'
+), g AS (
+  SELECT a.p, a.u, MIN((SELECT MIN(x.d) FROM x WHERE x.u = a.u AND x.d > a.d) - a.d) AS gap
+  FROM a GROUP BY 1, 2
+)
+SELECT p AS reengagement_publisher_id, COUNT(*) AS reengaged_users,
+       COUNT(*) FILTER (WHERE gap <= 7) AS retained_7d, COUNT(*) FILTER (WHERE gap <= 30) AS retained_30d,
+       COUNT(*) FILTER (WHERE gap <= 7) / COUNT(*) AS retention_7d,
+       COUNT(*) FILTER (WHERE gap <= 30) / COUNT(*) AS retention_30d
+FROM g GROUP BY 1
+"""
