@@ -396,6 +396,59 @@ def publisher_revenue_per_install(tables, params: ReportParams) -> DataFrame:
     )
 
 
+def install_to_first_purchase(tables, params: ReportParams) -> DataFrame:
+    """How fast installs start paying, per install publisher and install week.
+
+    Each user installed in the window counts once, under their earliest install
+    row (ties go to the lower publisher id, NULL first). Their first purchase is
+    the first day with revenue > 0 on or after the install day, within 30 days
+    of the window end. Output: installs, payers, the paying share and the mean
+    days from install day to first purchase day.
+
+    Users are reduced to one install row and to their distinct paying days
+    before they meet, so the join is one install against a few days per user.
+    """
+    valid = valid_traffic(for_tenant(tables.table("log_conversions"), params.advertiser_id)).filter(
+        F.col("install_id_unique1").isNotNull()
+    )
+    first = (
+        in_window(valid.filter(F.col("log_type") == "install"), "log_created", params.start, params.end)
+        .groupBy("install_id_unique1")
+        .agg(F.min(F.struct("log_created", "install_publisher_id")).alias("first"))
+        .select(
+            "install_id_unique1",
+            F.col("first.install_publisher_id").alias("install_publisher_id"),
+            day_of("first.log_created").alias("install_day"),
+        )
+    )
+    pay_days = (
+        in_window(valid.filter(F.col("revenues_usd") > 0), "log_created", params.start, params.end, 31)
+        .select("install_id_unique1", day_of("log_created").alias("pay_day"))
+        .distinct()
+    )
+    paid = (
+        first.join(pay_days, "install_id_unique1")
+        .filter(F.col("pay_day") >= F.col("install_day"))
+        .groupBy("install_id_unique1")
+        .agg(F.min("pay_day").alias("first_pay_day"))
+    )
+    users = first.join(paid, "install_id_unique1", "left")
+    days = F.datediff("first_pay_day", "install_day")
+    agg = users.groupBy("install_publisher_id", week_label("install_day").alias("week")).agg(
+        F.count(F.lit(1)).alias("installs"),
+        F.count("first_pay_day").alias("payers"),
+        F.avg(days).alias("avg_days_to_first_purchase"),
+    )
+    return agg.select(
+        "install_publisher_id",
+        "week",
+        "installs",
+        "payers",
+        (F.col("payers") / F.col("installs")).alias("pay_share"),
+        "avg_days_to_first_purchase",
+    )
+
+
 def ltv_per_install_curve(tables, params: ReportParams) -> DataFrame:
     """Cumulative revenue per cohort install by age, from the install LTV curve."""
     curve = install_ltv_curve(tables, params)
@@ -796,6 +849,31 @@ FROM inst i LEFT JOIN rev r
   ON r.install_publisher_id IS NOT DISTINCT FROM i.install_publisher_id AND r.week = i.week
 """
 
+INSTALL_TO_FIRST_PURCHASE_SQL = """
+WITH v AS (
+  SELECT * FROM log_conversions
+  WHERE advertiser_id = 117 AND log_status = 'approved' AND debug_mode = 0 AND test_profile_id = 0
+    AND install_id_unique1 IS NOT NULL
+), ranked AS (
+  SELECT install_id_unique1 AS u, install_publisher_id AS p, CAST(log_created AS DATE) AS d,
+         ROW_NUMBER() OVER (PARTITION BY install_id_unique1
+                            ORDER BY log_created, install_publisher_id NULLS FIRST) AS rn
+  FROM v WHERE log_type = 'install'
+    AND log_created >= TIMESTAMP '2026-04-01' AND log_created < TIMESTAMP '2026-05-01'
+), first AS (
+  SELECT u, p, d FROM ranked WHERE rn = 1
+), pay AS (
+  SELECT DISTINCT install_id_unique1 AS u, CAST(log_created AS DATE) AS d FROM v
+  WHERE revenues_usd > 0 AND log_created >= TIMESTAMP '2026-04-01' AND log_created < TIMESTAMP '2026-05-31'
+), users AS (
+  SELECT f.u, f.p, f.d, (SELECT MIN(pay.d) FROM pay WHERE pay.u = f.u AND pay.d >= f.d) AS fp FROM first f
+)
+SELECT p AS install_publisher_id, d - CAST(isodow(d) AS INTEGER) AS week, COUNT(*) AS installs,
+       COUNT(fp) AS payers, COUNT(fp) / COUNT(*) AS pay_share,
+       AVG(fp - d) AS avg_days_to_first_purchase
+FROM users GROUP BY 1, 2
+"""
+
 PUBLISHER_RETURN_ON_SPEND_SQL = """
 SELECT g.install_publisher_id, COALESCE(p.name, 'Organic') AS publisher_name, CAST(g.installs AS BIGINT) AS installs,
        CAST(g.cost AS DOUBLE) AS cost, CAST(g.rev AS DOUBLE) AS revenue,

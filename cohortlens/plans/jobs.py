@@ -177,6 +177,10 @@ def publisher_revenue_per_install(spark, tables_dir):
     return cohorts.publisher_revenue_per_install(_t(spark, tables_dir), default_params())
 
 
+def install_to_first_purchase(spark, tables_dir):
+    return cohorts.install_to_first_purchase(_t(spark, tables_dir), default_params())
+
+
 def ltv_per_install_curve(spark, tables_dir):
     return cohorts.ltv_per_install_curve(_t(spark, tables_dir), default_params())
 
