@@ -264,9 +264,10 @@ def cohort_revenue_cumulative(tables, params: ReportParams) -> DataFrame:
     )
 
 
-def ltv_anchors(log: DataFrame, params: ReportParams) -> DataFrame:
+def ltv_anchors(log: DataFrame, params: ReportParams, source: str = "install_publisher_id") -> DataFrame:
     """Install rows of the window counted per (user, cohort); counts of disjoint
-    row sets merge by summing ``n``."""
+    row sets merge by summing ``n``. ``source`` is the cohort's acquisition
+    column (install publisher or campaign)."""
     base = valid_traffic(for_tenant(log, params.advertiser_id))
     return (
         in_window(base.filter(F.col("log_type") == "install"), "log_created", params.start, params.end)
@@ -275,7 +276,7 @@ def ltv_anchors(log: DataFrame, params: ReportParams) -> DataFrame:
             *_tenant_keys(params),
             "install_id_unique1",
             "site_id",
-            "install_publisher_id",
+            source,
             day_of("log_created").alias("date"),
         )
         .agg(F.count(F.lit(1)).alias("n"))
@@ -449,6 +450,32 @@ def install_to_first_purchase(tables, params: ReportParams) -> DataFrame:
     )
 
 
+def campaign_ltv_curve(tables, params: ReportParams) -> DataFrame:
+    """The install LTV curve per install campaign: per (app, campaign, install
+    date) cohort and age, that age's revenue, the running revenue, the cohort's
+    installs and cumulative revenue per install. Pairing and sums follow
+    :func:`install_ltv_curve`; only the cohort's acquisition key differs."""
+    log = tables.table("log_conversions")
+    anchors = ltv_anchors(log, params, "campaign_id")
+    pairs = anchors.join(ltv_activity(log, params), [*_tenant_keys(params), "install_id_unique1"], "inner")
+    cohort = [*_tenant_keys(params), "site_id", "campaign_id", "date"]
+    agg = pairs.groupBy(*cohort, "age").agg(
+        F.sum(F.col("a_installs") * F.col("n")).alias("installs1"),
+        F.sum(F.col("a_revenues") * F.col("n")).alias("revenues"),
+    )
+    order = [F.col("age").asc_nulls_first()]
+    installs = cohort_total("installs1", cohort)
+    cum = cohort_running_sum("revenues", cohort, order)
+    return agg.select(
+        *cohort,
+        F.col("age").cast("bigint").alias("cohort_interval_day"),
+        installs.cast("bigint").alias("installs"),
+        to_double("revenues").alias("revenues"),
+        to_double(cum).alias("revenues_cum"),
+        F.when(installs != 0, to_double(cum) / installs).alias("ltv_per_install"),
+    )
+
+
 def ltv_per_install_curve(tables, params: ReportParams) -> DataFrame:
     """Cumulative revenue per cohort install by age, from the install LTV curve."""
     curve = install_ltv_curve(tables, params)
@@ -874,6 +901,32 @@ SELECT p AS install_publisher_id, d - CAST(isodow(d) AS INTEGER) AS week, COUNT(
 FROM users GROUP BY 1, 2
 """
 
+CAMPAIGN_LTV_CURVE_SQL = """
+WITH base AS (
+  SELECT * FROM log_conversions
+  WHERE advertiser_id = 117 AND log_status = 'approved' AND debug_mode = 0 AND test_profile_id = 0
+), anchors AS (
+  SELECT * FROM base WHERE log_type = 'install'
+    AND log_created >= TIMESTAMP '2026-04-01' AND log_created < TIMESTAMP '2026-05-01'
+), act AS (
+  SELECT * FROM base WHERE log_created >= TIMESTAMP '2026-04-01' AND log_created < TIMESTAMP '2026-05-30'
+), g AS (
+  SELECT a.site_id, a.campaign_id, CAST(a.log_created AS DATE) AS d, x.install_interval_day AS age,
+         SUM(x.installs) AS installs1, SUM(x.revenues_usd) AS rev
+  FROM anchors a JOIN act x ON x.install_id_unique1 = a.install_id_unique1
+  GROUP BY ALL
+), c AS (
+  SELECT *, SUM(installs1) OVER (PARTITION BY site_id, campaign_id, d) AS installs,
+         SUM(rev) OVER (PARTITION BY site_id, campaign_id, d ORDER BY age NULLS FIRST
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+  FROM g
+)
+SELECT site_id, campaign_id, d AS date, CAST(age AS BIGINT) AS cohort_interval_day,
+       CAST(installs AS BIGINT) AS installs, CAST(rev AS DOUBLE) AS revenues, CAST(cum AS DOUBLE) AS revenues_cum,
+       CASE WHEN installs <> 0 THEN CAST(cum AS DOUBLE) / installs END AS ltv_per_install
+FROM c
+"""
+
 PUBLISHER_RETURN_ON_SPEND_SQL = """
 SELECT g.install_publisher_id, COALESCE(p.name, 'Organic') AS publisher_name, CAST(g.installs AS BIGINT) AS installs,
        CAST(g.cost AS DOUBLE) AS cost, CAST(g.rev AS DOUBLE) AS revenue,
