@@ -397,14 +397,11 @@ def publisher_revenue_per_install(tables, params: ReportParams) -> DataFrame:
     )
 
 
-def install_to_first_purchase(tables, params: ReportParams) -> DataFrame:
-    """How fast installs start paying, per install publisher and install week.
-
-    Each user installed in the window counts once, under their earliest install
-    row (ties go to the lower publisher id, NULL first). Their first purchase is
-    the first day with revenue > 0 on or after the install day, within 30 days
-    of the window end. Output: installs, payers, the paying share and the mean
-    days from install day to first purchase day.
+def first_purchase_days(tables, params: ReportParams, attrs: list[str]) -> DataFrame:
+    """One row per user installed in the window: ``attrs`` of their earliest
+    install row (ties go to the lower values, NULL first), the install day and
+    the first day with revenue > 0 on or after it, within 30 days of the window
+    end (NULL when none).
 
     Users are reduced to one install row and to their distinct paying days
     before they meet, so the join is one install against a few days per user.
@@ -415,10 +412,10 @@ def install_to_first_purchase(tables, params: ReportParams) -> DataFrame:
     first = (
         in_window(valid.filter(F.col("log_type") == "install"), "log_created", params.start, params.end)
         .groupBy("install_id_unique1")
-        .agg(F.min(F.struct("log_created", "install_publisher_id")).alias("first"))
+        .agg(F.min(F.struct("log_created", *attrs)).alias("first"))
         .select(
             "install_id_unique1",
-            F.col("first.install_publisher_id").alias("install_publisher_id"),
+            *[F.col(f"first.{a}").alias(a) for a in attrs],
             day_of("first.log_created").alias("install_day"),
         )
     )
@@ -433,7 +430,14 @@ def install_to_first_purchase(tables, params: ReportParams) -> DataFrame:
         .groupBy("install_id_unique1")
         .agg(F.min("pay_day").alias("first_pay_day"))
     )
-    users = first.join(paid, "install_id_unique1", "left")
+    return first.join(paid, "install_id_unique1", "left")
+
+
+def install_to_first_purchase(tables, params: ReportParams) -> DataFrame:
+    """How fast installs start paying, per install publisher and install week:
+    installs (users, counted once under their earliest install), payers, the
+    paying share and the mean days from install day to first purchase day."""
+    users = first_purchase_days(tables, params, ["install_publisher_id"])
     days = F.datediff("first_pay_day", "install_day")
     agg = users.groupBy("install_publisher_id", week_label("install_day").alias("week")).agg(
         F.count(F.lit(1)).alias("installs"),
@@ -450,6 +454,27 @@ def install_to_first_purchase(tables, params: ReportParams) -> DataFrame:
     )
 
 
+def payer_conversion_by_device(tables, params: ReportParams) -> DataFrame:
+    """Share of installs that pay within 7 and 30 days of the install day, per
+    device type and carrier of the install row (text as stored, NULL a group)."""
+    users = first_purchase_days(tables, params, ["device_type", "device_carrier"])
+    days = F.datediff("first_pay_day", "install_day")
+    agg = users.groupBy("device_type", "device_carrier").agg(
+        F.count(F.lit(1)).alias("installs"),
+        count_where(days <= 7).alias("payers_7d"),
+        count_where(days <= 30).alias("payers_30d"),
+    )
+    return agg.select(
+        "device_type",
+        "device_carrier",
+        "installs",
+        "payers_7d",
+        "payers_30d",
+        (F.col("payers_7d") / F.col("installs")).alias("pay_share_7d"),
+        (F.col("payers_30d") / F.col("installs")).alias("pay_share_30d"),
+    )
+
+
 def campaign_ltv_curve(tables, params: ReportParams) -> DataFrame:
     """The install LTV curve per install campaign: per (app, campaign, install
     date) cohort and age, that age's revenue, the running revenue, the cohort's
@@ -927,6 +952,32 @@ SELECT site_id, campaign_id, d AS date, CAST(age AS BIGINT) AS cohort_interval_d
 FROM c
 """
 
+PAYER_CONVERSION_BY_DEVICE_SQL = """
+WITH v AS (
+  SELECT * FROM log_conversions
+  WHERE advertiser_id = 117 AND log_status = 'approved' AND debug_mode = 0 AND test_profile_id = 0
+    AND install_id_unique1 IS NOT NULL
+), ranked AS (
+  SELECT install_id_unique1 AS u, device_type, device_carrier, CAST(log_created AS DATE) AS d,
+         ROW_NUMBER() OVER (PARTITION BY install_id_unique1
+                            ORDER BY log_created, device_type NULLS FIRST, device_carrier NULLS FIRST) AS rn
+  FROM v WHERE log_type = 'install'
+    AND log_created >= TIMESTAMP '2026-04-01' AND log_created < TIMESTAMP '2026-05-01'
+), first AS (
+  SELECT u, device_type, device_carrier, d FROM ranked WHERE rn = 1
+), pay AS (
+  SELECT DISTINCT install_id_unique1 AS u, CAST(log_created AS DATE) AS d FROM v
+  WHERE revenues_usd > 0 AND log_created >= TIMESTAMP '2026-04-01' AND log_created < TIMESTAMP '2026-05-31'
+), users AS (
+  SELECT f.*, (SELECT MIN(pay.d) FROM pay WHERE pay.u = f.u AND pay.d >= f.d) - f.d AS days FROM first f
+)
+SELECT device_type, device_carrier, COUNT(*) AS installs,
+       COUNT(*) FILTER (WHERE days <= 7) AS payers_7d, COUNT(*) FILTER (WHERE days <= 30) AS payers_30d,
+       COUNT(*) FILTER (WHERE days <= 7) / COUNT(*) AS pay_share_7d,
+       COUNT(*) FILTER (WHERE days <= 30) / COUNT(*) AS pay_share_30d
+FROM users GROUP BY 1, 2
+"""
+
 PUBLISHER_RETURN_ON_SPEND_SQL = """
 SELECT g.install_publisher_id, COALESCE(p.name, 'Organic') AS publisher_name, CAST(g.installs AS BIGINT) AS installs,
        CAST(g.cost AS DOUBLE) AS cost, CAST(g.rev AS DOUBLE) AS revenue,

@@ -181,6 +181,10 @@ def install_to_first_purchase(spark, tables_dir):
     return cohorts.install_to_first_purchase(_t(spark, tables_dir), default_params())
 
 
+def payer_conversion_by_device(spark, tables_dir):
+    return cohorts.payer_conversion_by_device(_t(spark, tables_dir), default_params())
+
+
 def campaign_ltv_curve(spark, tables_dir):
     return cohorts.campaign_ltv_curve(_t(spark, tables_dir), default_params())
 
