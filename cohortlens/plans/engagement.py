@@ -164,6 +164,45 @@ def reengagement_retention(tables, params: ReportParams) -> DataFrame:
     )
 
 
+def reengagement_touch_latency(tables, params: ReportParams) -> DataFrame:
+    """Time from the ad touch behind each re-engagement to the re-engagement,
+    per re-engagement publisher: how many anchors found their touch, how many
+    came within a minute (a sign of injected clicks), an hour, a day or later,
+    how many precede their touch (bad data) and the mean latency in hours.
+
+    Touches are first reduced to one row per touch id (repeated deliveries are
+    copies), so the join moves one row per referenced touch.
+    """
+    anchors = of_types(
+        valid_traffic(for_tenant(tables.table("log_conversions"), params.advertiser_id)).filter(
+            F.col("is_reengagement") == 1
+        ),
+        ("open", "event"),
+    )
+    anchors = in_window(anchors, "log_created", params.start, params.end).select(
+        "reengagement_publisher_id", "reengagement_attributable_id_unique1", "log_created"
+    )
+    touches = (
+        tables.table("log_attributables")
+        .groupBy(F.col("log_id").alias("touch_id"))
+        .agg(F.min("log_created").alias("touched_at"))
+    )
+    joined = anchors.join(touches, anchors["reengagement_attributable_id_unique1"] == touches["touch_id"], "left")
+    seconds = F.timestamp_diff("MICROSECOND", F.col("touched_at"), F.col("log_created")) / 1e6
+    found = F.col("touch_id").isNotNull()
+    agg = joined.groupBy("reengagement_publisher_id").agg(
+        F.count(F.lit(1)).alias("anchors"),
+        count_where(found).alias("with_touch"),
+        count_where(found & (seconds >= 0) & (seconds <= 60)).alias("within_minute"),
+        count_where(found & (seconds > 60) & (seconds <= 3600)).alias("within_hour"),
+        count_where(found & (seconds > 3600) & (seconds <= 86400)).alias("within_day"),
+        count_where(found & (seconds > 86400)).alias("later"),
+        count_where(found & (seconds < 0)).alias("before_touch"),
+        F.avg(F.when(found, seconds / 3600)).alias("mean_latency_hours"),
+    )
+    return agg
+
+
 # DuckDB reference SQL for the default run (tenant 117, April 2026), used by tests.
 REENGAGEMENT_CLICKS_SQL = """
 SELECT CAST(l.reengagement_created AS DATE) AS Date, COALESCE(p.name, 'Organic') AS Partner,
@@ -240,3 +279,27 @@ SELECT p AS reengagement_publisher_id, COUNT(*) AS reengaged_users,
        COUNT(*) FILTER (WHERE gap <= 30) / COUNT(*) AS retention_30d
 FROM g GROUP BY 1
 """
+
+REENGAGEMENT_TOUCH_LATENCY_SQL = """
+WITH a AS (
+  SELECT reengagement_publisher_id, reengagement_attributable_id_unique1 AS tid, log_created
+  FROM log_conversions
+  WHERE advertiser_id = 117 AND log_status = 'approved' AND debug_mode = 0 AND test_profile_id = 0
+    AND is_reengagement = 1 AND log_type IN ('open', 'event')
+    AND log_created >= TIMESTAMP '2026-04-01' AND log_created < TIMESTAMP '2026-05-01'
+), t AS (
+  SELECT log_id AS touch_id, MIN(log_created) AS touched_at FROM log_attributables GROUP BY 1
+), j AS (
+  SELECT a.reengagement_publisher_id, t.touch_id,
+         (epoch_us(a.log_created) - epoch_us(t.touched_at)) / 1e6 AS s
+  FROM a LEFT JOIN t ON t.touch_id = a.tid
+)
+SELECT reengagement_publisher_id, COUNT(*) AS anchors, COUNT(touch_id) AS with_touch,
+       COUNT(*) FILTER (WHERE touch_id IS NOT NULL AND s >= 0 AND s <= 60) AS within_minute,
+       COUNT(*) FILTER (WHERE touch_id IS NOT NULL AND s > 60 AND s <= 3600) AS within_hour,
+       COUNT(*) FILTER (WHERE touch_id IS NOT NULL AND s > 3600 AND s <= 86400) AS within_day,
+       COUNT(*) FILTER (WHERE touch_id IS NOT NULL AND s > 86400) AS later,
+       COUNT(*) FILTER (WHERE touch_id IS NOT NULL AND s < 0) AS before_touch,
+       AVG(CASE WHEN touch_id IS NOT NULL THEN s / 3600 END) AS mean_latency_hours
+FROM j GROUP BY 1
+"""
