@@ -205,3 +205,53 @@ def test_hidden_keys_keep_look_alike_rows(spark):
     ]
     out = activity.daily_active_users(make_tables(spark, log_conversions=rows), P).collect()
     assert len(out) == 2 and out[0].asDict() == out[1].asDict()
+
+
+def test_first_purchase_ignores_revenue_before_install(spark):
+    rows = [
+        conversion(log_id=1, log_type="event", revenues_usd=4, log_created=ts("2026-04-09 10:00:00")),
+        conversion(log_id=2, log_type="install", installs=1, log_created=ts("2026-04-10 12:00:00")),
+        conversion(log_id=3, log_type="event", revenues_usd=2, log_created=ts("2026-04-17 09:00:00")),
+        conversion(log_id=4, log_type="install", installs=1, install_id_unique1=2000,
+                   log_created=ts("2026-04-10 13:00:00")),
+        conversion(log_id=5, log_type="event", revenues_usd=3, install_id_unique1=2000,
+                   log_created=ts("2026-04-18 09:00:00")),
+    ]
+    t = make_tables(spark, log_conversions=rows)
+    r = cohorts.install_to_first_purchase(t, P).first()
+    assert (r["installs"], r["payers"]) == (2, 2)
+    assert r["avg_days_to_first_purchase"] == pytest.approx(7.5)
+    d = cohorts.payer_conversion_by_device(t, P).first()
+    assert (d["installs"], d["payers_7d"], d["payers_30d"]) == (2, 1, 2)
+
+
+def test_reengagement_retention_counts_later_days_only(spark):
+    def anchor(log_id, user, when):
+        return conversion(log_id=log_id, log_type="open", is_reengagement=1, reengagement_publisher_id=2,
+                          install_id_unique1=user, log_created=ts(when))
+
+    rows = [
+        anchor(1, 1, "2026-04-05 10:00:00"),
+        conversion(log_id=2, log_type="open", install_id_unique1=1, log_created=ts("2026-04-05 23:00:00")),
+        conversion(log_id=3, log_type="open", install_id_unique1=1, log_created=ts("2026-04-12 08:00:00")),
+        anchor(4, 2, "2026-04-05 10:00:00"),
+        conversion(log_id=5, log_type="open", install_id_unique1=2, log_created=ts("2026-04-20 08:00:00")),
+        anchor(6, 3, "2026-04-05 10:00:00"),
+    ]
+    r = engagement.reengagement_retention(make_tables(spark, log_conversions=rows), P).first()
+    assert (r["reengaged_users"], r["retained_7d"], r["retained_30d"]) == (3, 1, 2)
+
+
+def test_touch_latency_buckets(spark):
+    touches = [touch(log_id=50, log_created=ts("2026-04-05 09:59:30")), touch(log_id=51, log_created=ts("2026-04-04 09:00:00"))]
+    rows = [
+        conversion(log_id=1, log_type="open", is_reengagement=1, reengagement_publisher_id=2,
+                   reengagement_attributable_id_unique1=50, log_created=ts("2026-04-05 10:00:00")),
+        conversion(log_id=2, log_type="open", is_reengagement=1, reengagement_publisher_id=2,
+                   reengagement_attributable_id_unique1=51, log_created=ts("2026-04-05 10:00:00")),
+        conversion(log_id=3, log_type="open", is_reengagement=1, reengagement_publisher_id=2,
+                   reengagement_attributable_id_unique1=99, log_created=ts("2026-04-05 10:00:00")),
+    ]
+    t = make_tables(spark, log_conversions=rows, log_attributables=touches + touches[:1])
+    r = engagement.reengagement_touch_latency(t, P).first()
+    assert (r["anchors"], r["with_touch"], r["within_minute"], r["later"]) == (3, 2, 1, 1)
