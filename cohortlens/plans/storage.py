@@ -11,7 +11,8 @@ from cohortlens.functions.expressions import day_of
 def files_per_day(spark: SparkSession) -> int:
     """How many tasks share one day's rows: 1 on small setups, growing with the
     configured shuffle parallelism so a day of a large log is never one task."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 16)
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    return max(1, int(setting) // 16) if str(setting).isdigit() else 1
 
 
 def cluster_by_day(df: DataFrame, date_col: str, id_col: str, buckets: int) -> DataFrame:

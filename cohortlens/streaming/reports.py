@@ -37,19 +37,28 @@ def dau_result(spark: SparkSession, state_root: str, tables) -> DataFrame:
 # Micro-batches between automatic compactions of a stream's state.
 COMPACT_EVERY = 50
 
+# New log files taken per micro-batch.
+FILES_PER_TRIGGER = 1000
 
-def run_daily_active_users(spark, source: str, schema, state_root: str, checkpoint: str, available_now: bool = True):
-    stream = read_log_stream(spark, source, schema)
+
+def run_daily_active_users(
+    spark, source: str, schema, state_root: str, checkpoint: str, available_now: bool = True,
+    files_per_trigger: int | None = None,
+):
+    stream = read_log_stream(spark, source, schema, files_per_trigger or FILES_PER_TRIGGER)
     return start_partials_query(
         stream, dau_partials, state_root, checkpoint, available_now, merges=state_merges(), compact_every=COMPACT_EVERY
     )
 
 
 # Acquisition funnel of one tenant from two streams --------------------------------
-def funnel_stream(spark, conversions_source, conversions_schema, touches_source, touches_schema, params):
+def funnel_stream(
+    spark, conversions_source, conversions_schema, touches_source, touches_schema, params, files_per_trigger=None
+):
     """Both logs as one stream of funnel rows (the union of two file streams)."""
-    conv = acquisition.funnel_conversion_rows(read_log_stream(spark, conversions_source, conversions_schema), params)
-    touch = acquisition.funnel_touch_rows(read_log_stream(spark, touches_source, touches_schema), params)
+    n = files_per_trigger or FILES_PER_TRIGGER
+    conv = acquisition.funnel_conversion_rows(read_log_stream(spark, conversions_source, conversions_schema, n), params)
+    touch = acquisition.funnel_touch_rows(read_log_stream(spark, touches_source, touches_schema, n), params)
     return conv.unionByName(touch)
 
 
@@ -67,9 +76,11 @@ def funnel_result(spark: SparkSession, state_root: str, tables, params: ReportPa
 
 def run_acquisition_funnel(
     spark, conversions_source, conversions_schema, touches_source, touches_schema, params, state_root, checkpoint,
-    available_now: bool = True,
+    available_now: bool = True, files_per_trigger: int | None = None,
 ):
-    stream = funnel_stream(spark, conversions_source, conversions_schema, touches_source, touches_schema, params)
+    stream = funnel_stream(
+        spark, conversions_source, conversions_schema, touches_source, touches_schema, params, files_per_trigger
+    )
     return start_partials_query(
         stream, funnel_partials_fn(params), state_root, checkpoint, available_now,
         merges=state_merges(params), compact_every=COMPACT_EVERY,
@@ -94,8 +105,11 @@ def ltv_result(spark: SparkSession, state_root: str, tables, params: ReportParam
     return cohorts.ltv_curve_from(anchors, activity, tables, params)
 
 
-def run_install_ltv_curve(spark, source, schema, params, state_root, checkpoint, available_now: bool = True):
-    stream = read_log_stream(spark, source, schema)
+def run_install_ltv_curve(
+    spark, source, schema, params, state_root, checkpoint, available_now: bool = True,
+    files_per_trigger: int | None = None,
+):
+    stream = read_log_stream(spark, source, schema, files_per_trigger or FILES_PER_TRIGGER)
     return start_partials_query(
         stream, ltv_partials_fn(params), state_root, checkpoint, available_now,
         merges=state_merges(params), compact_every=COMPACT_EVERY,
@@ -115,8 +129,11 @@ def retention_result(spark: SparkSession, state_root: str, tables, params: Repor
     return cohorts.retention_from_pairs(pairs, tables, params)
 
 
-def run_retention_24h(spark, source, schema, params, state_root, checkpoint, available_now: bool = True):
-    stream = read_log_stream(spark, source, schema)
+def run_retention_24h(
+    spark, source, schema, params, state_root, checkpoint, available_now: bool = True,
+    files_per_trigger: int | None = None,
+):
+    stream = read_log_stream(spark, source, schema, files_per_trigger or FILES_PER_TRIGGER)
     return start_partials_query(
         stream, retention_partials_fn(params), state_root, checkpoint, available_now,
         merges=state_merges(params), compact_every=COMPACT_EVERY,

@@ -50,14 +50,16 @@ def _run_two_rounds(spark, log, start):
 
 def test_streamed_daily_active_users_equal_batch(spark, tables):
     log = tables.table("log_conversions")
-    state = _run_two_rounds(spark, log, lambda s, sch, st, ck: streams.run_daily_active_users(spark, s, sch, st, ck))
+    state = _run_two_rounds(
+        spark, log, lambda s, sch, st, ck: streams.run_daily_active_users(spark, s, sch, st, ck, files_per_trigger=1)
+    )
     assert rows_of(streams.dau_result(spark, state, tables)) == rows_of(activity.daily_active_users_all_tenants(tables))
 
 
 def test_streamed_ltv_curve_pairs_in_any_order(spark, tables):
     log = tables.table("log_conversions")
     state = _run_two_rounds(
-        spark, log, lambda s, sch, st, ck: streams.run_install_ltv_curve(spark, s, sch, P, st, ck)
+        spark, log, lambda s, sch, st, ck: streams.run_install_ltv_curve(spark, s, sch, P, st, ck, files_per_trigger=1)
     )
     assert rows_of(streams.ltv_result(spark, state, tables, P)) == rows_of(cohorts.install_ltv_curve(tables, P))
 
@@ -65,14 +67,16 @@ def test_streamed_ltv_curve_pairs_in_any_order(spark, tables):
 def test_streamed_retention_counts_distinct_users(spark, tables):
     log = tables.table("log_conversions")
     doubled = log.unionByName(log.filter(F.col("log_type") == "open"))
-    state = _run_two_rounds(spark, doubled, lambda s, sch, st, ck: streams.run_retention_24h(spark, s, sch, P, st, ck))
+    state = _run_two_rounds(
+        spark, doubled, lambda s, sch, st, ck: streams.run_retention_24h(spark, s, sch, P, st, ck, files_per_trigger=1)
+    )
     assert rows_of(streams.retention_result(spark, state, tables, P)) == rows_of(cohorts.retention_24h(tables, P))
 
 
 def test_compacted_state_gives_the_same_result(spark, tables):
     log = tables.table("log_conversions")
     state = _run_two_rounds(
-        spark, log, lambda s, sch, st, ck: streams.run_install_ltv_curve(spark, s, sch, P, st, ck)
+        spark, log, lambda s, sch, st, ck: streams.run_install_ltv_curve(spark, s, sch, P, st, ck, files_per_trigger=1)
     )
     before = rows_of(streams.ltv_result(spark, state, tables, P))
     streams.compact_state(spark, state, ["anchors", "activity"], P)
@@ -84,6 +88,8 @@ def test_compacted_state_gives_the_same_result(spark, tables):
 def test_compaction_inside_the_stream_keeps_results(spark, tables, monkeypatch):
     monkeypatch.setattr(streams, "COMPACT_EVERY", 2)
     log = tables.table("log_conversions")
-    state = _run_two_rounds(spark, log, lambda s, sch, st, ck: streams.run_daily_active_users(spark, s, sch, st, ck))
+    state = _run_two_rounds(
+        spark, log, lambda s, sch, st, ck: streams.run_daily_active_users(spark, s, sch, st, ck, files_per_trigger=1)
+    )
     assert os.path.isdir(os.path.join(state, "user_days_compacted"))
     assert rows_of(streams.dau_result(spark, state, tables)) == rows_of(activity.daily_active_users_all_tenants(tables))
