@@ -46,8 +46,9 @@ class ReportParams:
         object.__setattr__(self, "end", end)
 
     @classmethod
-    def of(cls, advertiser_id: int | None, start: str | dt.date, end: str | dt.date) -> ReportParams:
-        return cls(advertiser_id, parse_iso_date(start), parse_iso_date(end))
+    def of(cls, advertiser_id: int | None, start: str | dt.date, end: str | dt.date | None = None) -> ReportParams:
+        """Parameters from ISO date text; ``end`` defaults to today."""
+        return cls(advertiser_id, parse_iso_date(start), parse_iso_date(end) if end is not None else dt.date.today())
 
     def with_window(self, start: str | dt.date, end: str | dt.date) -> ReportParams:
         return replace(self, start=parse_iso_date(start), end=parse_iso_date(end))

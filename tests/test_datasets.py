@@ -109,6 +109,7 @@ def test_invalid_window_fails_before_reading():
         jobs.ReportParams.of(117, "2026-04-30", "2026-04-01")
     with pytest.raises(ValueError):
         jobs.ReportParams.of(117, "2026/04/01", "2026-04-30")
+    assert jobs.ReportParams.of(117, "2026-04-01").end == dt.date.today()
 
 
 def test_csv_round_trip_keeps_rows(spark, tables):
