@@ -47,15 +47,11 @@ def lookup_miss_counts(tables) -> DataFrame:
         ).alias("p")
     ).select("p.checked_column", "p.value").filter(F.col("value").isNotNull())
     keys = None
-    small = True
     for col, table, key in CHECKED_COLUMNS:
-        small = small and tables.lookup_is_small(table)
-        part = tables.table(table).select(
-            F.lit(col).alias("k_column"), F.col(key).cast("string").alias("k_value")
-        )
+        part = tables.table(table).select(F.lit(col).alias("k_column"), F.col(key).cast("string").alias("k_value"))
         keys = part if keys is None else keys.unionByName(part)
     keys = keys.filter(F.col("k_value").isNotNull()).distinct()
-    if small:
+    if keys.limit(tables.broadcast_rows + 1).count() <= tables.broadcast_rows:
         keys = F.broadcast(keys)
     joined = pairs.join(
         keys, (pairs["checked_column"] == keys["k_column"]) & (pairs["value"] == keys["k_value"]), "left"
