@@ -124,3 +124,14 @@ def test_tenant_and_window_reach_the_scan(spark, tables):
     assert "EqualTo(advertiser_id,117)" in plan
     assert "GreaterThanOrEqual(log_created,2026-04-01T00:00)" in plan
     assert "Expand" not in plan  # distinct counts without row expansion
+
+
+def test_large_lookups_fall_back_to_shuffle_joins(spark, tables):
+    tiny_bound = TableSet(spark, tables.root, broadcast_rows=1)
+    expected = normalise(tuple(r) for r in acquisition.assisted_installs(tables, P).collect())
+    df = acquisition.assisted_installs(tiny_bound, P)
+    assert normalise(tuple(r) for r in df.collect()) == expected
+    logical = df._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint (strategy=broadcast)" not in logical
+    missing = normalise(tuple(r) for r in quality.lookup_miss_counts(tiny_bound).collect())
+    assert missing == normalise(tuple(r) for r in quality.lookup_miss_counts(tables).collect())
