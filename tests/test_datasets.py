@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens import TableSet
-from cohortlens.plans import activity, engagement, jobs, refresh, storage
+from cohortlens.plans import activity, engagement, jobs, refresh, registry, storage
 from cohortlens.plans.params import month_windows
 from cohortlens.plans.registry import REPORT_SCHEMAS, REPORTS, run_report
 from cohortlens.sources.datasets import DatasetStore
@@ -201,3 +201,20 @@ def test_stored_reports_conform_to_declared_schemas(spark, store, tables):
     for name, declared in REPORT_SCHEMAS.items():
         stored = store.read(name).schema
         assert [(f.name, f.dataType) for f in stored] == [(f.name, f.dataType) for f in declared], name
+
+
+def test_failing_report_is_isolated_in_module_refresh(spark, store, tables, monkeypatch):
+    names = ["daily_active_users", "monthly_active_users"]
+    first = {r["report"]: r["rows_written"] for r in refresh.refresh_module(store, tables, names, P).collect()}
+    version = store.current_version("daily_active_users")
+
+    def broken(t, p):
+        raise RuntimeError("made-up failure for the test")
+
+    monkeypatch.setitem(registry.REPORTS, "daily_active_users", broken)
+    other = jobs.ReportParams(117, dt.date(2026, 4, 1), dt.date(2026, 4, 15))
+    second = {r["report"]: r["rows_written"] for r in refresh.refresh_module(store, tables, names, other).collect()}
+    assert second["daily_active_users"] == first["daily_active_users"]
+    assert store.current_version("daily_active_users") == version
+    latest = store.latest().filter(F.col("report_name") == "monthly_active_users").first()
+    assert latest["range_end"] == dt.date(2026, 4, 15)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortlens import TableSet
 from cohortlens.plans import activity, cohorts, jobs
 from cohortlens.streaming import reports as streams
+from cohortlens.streaming.partials import write_partials
 from tests.oracle import normalise
 
 P = jobs.default_params()
@@ -93,3 +94,14 @@ def test_compaction_inside_the_stream_keeps_results(spark, tables, monkeypatch):
     )
     assert os.path.isdir(os.path.join(state, "user_days_compacted"))
     assert rows_of(streams.dau_result(spark, state, tables)) == rows_of(activity.daily_active_users_all_tenants(tables))
+
+
+def test_replayed_batch_is_not_counted_twice(spark, tables):
+    state = tempfile.mkdtemp(prefix="replay-")
+    log = tables.table("log_conversions")
+    sink = write_partials(state, streams.dau_partials)
+    sink(log, 0)
+    once = rows_of(streams.dau_result(spark, state, tables))
+    sink(log, 0)  # the same batch again, as after a restart
+    assert rows_of(streams.dau_result(spark, state, tables)) == once
+    assert once == rows_of(activity.daily_active_users_all_tenants(tables))
