@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens import TableSet
+from cohortlens import TableSet, cli
 from cohortlens.plans import activity, engagement, jobs, refresh, registry, storage
 from cohortlens.plans.params import month_windows
 from cohortlens.plans.registry import REPORT_SCHEMAS, REPORTS, run_report
@@ -218,3 +218,15 @@ def test_failing_report_is_isolated_in_module_refresh(spark, store, tables, monk
     assert store.current_version("daily_active_users") == version
     latest = store.latest().filter(F.col("report_name") == "monthly_active_users").first()
     assert latest["range_end"] == dt.date(2026, 4, 15)
+
+
+def test_command_line_refreshes_a_module(spark, tables, capsys):
+    store_root = tempfile.mkdtemp(prefix="cli-")
+    args = ["refresh", "--tables", tables.root, "--store", store_root, "--tenant", "117", "--module", "UA",
+            "--start", "2026-04-01", "--end", "2026-04-30"]
+    assert cli.main(args, spark) == 0
+    lines = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert set(lines) == {"daily_active_users", "acquisition_funnel"}
+    assert int(lines["daily_active_users"]) == activity.daily_active_users(tables, P).count()
+    with pytest.raises(ValueError):
+        cli.main(args[:-4] + ["--start", "2026-04-30", "--end", "2026-04-01"], spark)
