@@ -23,7 +23,7 @@ from cohortlens.functions.filters import for_tenant, of_types, valid_traffic
 from cohortlens.operators.aggregates import active_users
 from cohortlens.plans.activity import ACTIVE_KEYS, finish_daily_all_tenants
 from cohortlens.plans.params import ReportParams, date_literal, month_windows
-from cohortlens.plans.registry import READS, REPORT_SCHEMAS, REPORTS, run_report
+from cohortlens.plans.registry import CONVERSION_COLUMNS, READS, REPORT_SCHEMAS, REPORTS, run_report
 from cohortlens.sources.datasets import DatasetStore
 
 log = logging.getLogger(__name__)
@@ -92,10 +92,10 @@ def shared_scan_tables(tables, params: ReportParams, reports: list[str]):
     """Tables whose fact logs are read once for several reports of one tenant.
 
     A log read by two or more of ``reports`` is narrowed to the tenant (and, for
-    conversions, to approved rows, which every report requires) and persisted
-    in memory with spill to disk, then serves all of them; lost blocks are
-    recomputed from the source. A log only one report reads is left as a lazy
-    scan with its full pushdown.
+    conversions, to approved rows, which every report requires, and to the
+    columns the reports read) and persisted in memory with spill to disk, then
+    serves all of them; lost blocks are recomputed from the source. A log only
+    one report reads is left as a lazy scan with its full pushdown.
     """
     shared = tables
     persisted = []
@@ -105,7 +105,10 @@ def shared_scan_tables(tables, params: ReportParams, reports: list[str]):
             continue
         df = for_tenant(tables.table(name), params.advertiser_id)
         if name == "log_conversions":
-            df = df.filter(F.col("log_status") == "approved")
+            columns = set().union(*[CONVERSION_COLUMNS[r] for r in local])
+            df = df.filter(F.col("log_status") == "approved").select(
+                *[c for c in df.columns if c in columns or c == "log_date"]
+            )
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         shared = shared.with_table(name, df)
         persisted.append(df)

@@ -230,3 +230,12 @@ def test_command_line_refreshes_a_module(spark, tables, capsys):
     assert int(lines["daily_active_users"]) == activity.daily_active_users(tables, P).count()
     with pytest.raises(ValueError):
         cli.main(args[:-4] + ["--start", "2026-04-30", "--end", "2026-04-01"], spark)
+
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_reports_need_only_their_declared_columns(spark, tables, name):
+    log = tables.table("log_conversions")
+    narrow = log.select(*[c for c in log.columns if c in registry.CONVERSION_COLUMNS[name]])
+    full = rows_of(run_report(name, tables, P))
+    assert rows_of(run_report(name, tables.with_table("log_conversions", narrow), P)) == full
