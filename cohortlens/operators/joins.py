@@ -58,7 +58,9 @@ def lookup(
     return out.drop(*[f"{tag}_k{i}" for i in range(len(keys))])
 
 
-def site_names(df: DataFrame, tables, advertiser_id: int | None, site_col: str = "site_id", out: str = "site_name") -> DataFrame:
+def site_names(
+    df: DataFrame, tables, advertiser_id: int | None, site_col: str = "site_id", out: str = "site_name"
+) -> DataFrame:
     """App name among the tenant's apps; with ``advertiser_id=None`` the app must
     belong to the row's own ``advertiser_id``."""
     if advertiser_id is None:
@@ -85,7 +87,9 @@ def tenant_names(df: DataFrame, tables, name: str, id_col: str, out: str, advert
     return lookup(df, tables, name, {id_col: "id"}, {"name": out}, advertiser_id=advertiser_id)
 
 
-def lookup_filtered(df: DataFrame, tables, name: str, on: dict[str, str], columns: dict[str, str], cond: Column) -> DataFrame:
+def lookup_filtered(
+    df: DataFrame, tables, name: str, on: dict[str, str], columns: dict[str, str], cond: Column
+) -> DataFrame:
     """Look up in a filtered lookup; a row the filter removes is a miss (NULL), never a dropped fact."""
     return lookup(df, tables, name, on, columns, cond=cond)
 
@@ -112,7 +116,9 @@ def lookup_geo(df: DataFrame, tables, columns: dict[str, str]) -> DataFrame:
     )
 
 
-def join_counted_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: str, extra_keys: list[str] | None = None) -> DataFrame:
+def join_counted_pairs(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, extra_keys: list[str] | None = None
+) -> DataFrame:
     """Inner join of two pre-aggregated sides on an id (and shared keys).
 
     Each side carries a row count or sums per id, so the join moves one row per
@@ -127,10 +133,13 @@ def join_counted_pairs(left: DataFrame, right: DataFrame, left_key: str, right_k
     return out
 
 
-def join_reengagement_activity(anchors: DataFrame, activity: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:
+def join_reengagement_activity(
+    anchors: DataFrame, activity: DataFrame, keys: list[str], measures: dict[str, Column]
+) -> DataFrame:
     """Left-join anchors to their aggregated activity on ``keys``; an anchor with
     no activity keeps one row whose measures take the given defaults."""
     joined = anchors.join(activity, keys, "left")
     return joined.select(
-        *[c for c in joined.columns if c not in measures], *[F.coalesce(F.col(m), d).alias(m) for m, d in measures.items()]
+        *[c for c in joined.columns if c not in measures],
+        *[F.coalesce(F.col(m), d).alias(m) for m, d in measures.items()],
     )

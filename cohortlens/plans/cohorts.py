@@ -324,7 +324,10 @@ def ltv_curve_from(anchors: DataFrame, activity: DataFrame, tables, params: Repo
     )
     curve = site_names(curve, tables, params.advertiser_id)
     curve = publisher_attrs(
-        curve, tables, "install_publisher_id", {"name": "install_publisher_name", "ad_network_id": "install_ad_network_id"}
+        curve,
+        tables,
+        "install_publisher_id",
+        {"name": "install_publisher_name", "ad_network_id": "install_ad_network_id"},
     )
     return curve.select(
         _advertiser(params),
@@ -767,7 +770,9 @@ def _ltv_sql(all_tenants: bool) -> str:
     tenant = "" if all_tenants else "advertiser_id = 117 AND"
     adv_key = "a.advertiser_id, " if all_tenants else ""
     adv_join = " AND x.advertiser_id = a.advertiser_id" if all_tenants else ""
-    part = "g.advertiser_id, g.site_id, g.install_publisher_id, g.d" if all_tenants else "g.site_id, g.install_publisher_id, g.d"
+    part = "g.site_id, g.install_publisher_id, g.d"
+    if all_tenants:
+        part = "g.advertiser_id, " + part
     site_join = (
         "LEFT JOIN sites s ON s.id = g.site_id AND s.advertiser_id = g.advertiser_id"
         if all_tenants
@@ -821,7 +826,9 @@ def _reengagement_sql(all_tenants: bool) -> str:
     tenant = "" if all_tenants else "advertiser_id = 117 AND"
     adv_sel = "u.advertiser_id, " if all_tenants else ""
     adv_join = " AND l.advertiser_id = u.advertiser_id" if all_tenants else ""
-    part = "advertiser_id, site_id, reengagement_publisher_id, date" if all_tenants else "site_id, reengagement_publisher_id, date"
+    part = "site_id, reengagement_publisher_id, date"
+    if all_tenants:
+        part = "advertiser_id, " + part
     site_join = (
         "LEFT JOIN sites s ON s.id = c.site_id AND s.advertiser_id = c.advertiser_id"
         if all_tenants

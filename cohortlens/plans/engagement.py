@@ -100,7 +100,13 @@ def reengagement_publisher_value(tables, params: ReportParams) -> DataFrame:
     )
     agg = publisher_attrs(agg, tables, "reengagement_publisher_id", {"name": "publisher_name"})
     return agg.select(
-        "reengagement_publisher_id", "publisher_name", "anchors", "view_through", "click_through", "followers", "revenue"
+        "reengagement_publisher_id",
+        "publisher_name",
+        "anchors",
+        "view_through",
+        "click_through",
+        "followers",
+        "revenue",
     )
 
 

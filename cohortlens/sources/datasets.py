@@ -114,7 +114,8 @@ class DatasetStore:
         batch: str | None = None,
     ) -> None:
         row = [(name, start, end, dt.datetime.now(dt.UTC).replace(tzinfo=None), outcome, version, rows, batch)]
-        self.spark.createDataFrame(row, REGISTRY_SCHEMA).coalesce(1).write.mode("append").parquet(registry_path(self.root))
+        record = self.spark.createDataFrame(row, REGISTRY_SCHEMA).coalesce(1)
+        record.write.mode("append").parquet(registry_path(self.root))
 
     def seed(self, ranges: DataFrame) -> None:
         """Import stored windows (``report_name, range_start, range_end, refreshed_at, outcome``)."""
@@ -132,7 +133,8 @@ class DatasetStore:
 
     # datasets -----------------------------------------------------------------
     def current_version(self, name: str) -> str | None:
-        rows = self.latest().filter((F.col("report_name") == name) & F.col("version").isNotNull()).select("version").collect()
+        current = self.latest().filter((F.col("report_name") == name) & F.col("version").isNotNull())
+        rows = current.select("version").collect()
         return rows[0]["version"] if rows else None
 
     def read(self, name: str) -> DataFrame:

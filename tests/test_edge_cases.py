@@ -167,7 +167,9 @@ def test_reengagement_running_sum_breaks_age_ties(spark):
 
 
 def test_anchor_without_activity_gives_zero_row(spark):
-    anchor = conversion(log_id=20, log_type="open", is_reengagement=1, reengagement_id=None, reengagement_publisher_id=2)
+    anchor = conversion(
+        log_id=20, log_type="open", is_reengagement=1, reengagement_id=None, reengagement_publisher_id=2
+    )
     out = cohorts.reengagement_value_curve(make_tables(spark, log_conversions=[anchor]), P).collect()
     assert len(out) == 1
     r = out[0]
@@ -243,7 +245,10 @@ def test_reengagement_retention_counts_later_days_only(spark):
 
 
 def test_touch_latency_buckets(spark):
-    touches = [touch(log_id=50, log_created=ts("2026-04-05 09:59:30")), touch(log_id=51, log_created=ts("2026-04-04 09:00:00"))]
+    touches = [
+        touch(log_id=50, log_created=ts("2026-04-05 09:59:30")),
+        touch(log_id=51, log_created=ts("2026-04-04 09:00:00")),
+    ]
     rows = [
         conversion(log_id=1, log_type="open", is_reengagement=1, reengagement_publisher_id=2,
                    reengagement_attributable_id_unique1=50, log_created=ts("2026-04-05 10:00:00")),
