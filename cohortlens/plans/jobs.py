@@ -245,6 +245,10 @@ def lookup_miss_counts(spark, tables_dir):
     return quality.lookup_miss_counts(_t(spark, tables_dir))
 
 
+def text_variants(spark, tables_dir):
+    return quality.text_variants(_t(spark, tables_dir))
+
+
 def traffic_quality_daily(spark, tables_dir):
     return quality.traffic_quality_daily(_t(spark, tables_dir))
 

@@ -88,6 +88,32 @@ def traffic_quality_daily(tables) -> DataFrame:
     )
 
 
+# Text columns of the conversion log that reports compare exactly.
+TEXT_COLUMNS = ["log_status", "log_type", "device_type", "device_carrier"]
+
+
+def text_variants(tables) -> DataFrame:
+    """Values of exactly compared text columns that differ only in case or
+    surrounding blanks (``Approved`` against ``approved``): per column and
+    normalised value, how many spellings and rows it has. Reports that match
+    text exactly drop or split these rows, so they are worth fixing upstream.
+
+    One pass over the log; rows are reduced per (column, spelling) before the
+    spellings of one normalised value meet.
+    """
+    log = tables.table("log_conversions")
+    pairs = log.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("checked_column"), F.col(c).alias("value")) for c in TEXT_COLUMNS])
+        ).alias("p")
+    ).select("p.checked_column", "p.value").filter(F.col("value").isNotNull())
+    spellings = pairs.groupBy("checked_column", "value").agg(F.count(F.lit(1)).alias("n"))
+    agg = spellings.groupBy("checked_column", F.lower(F.trim("value")).alias("normalized")).agg(
+        F.count(F.lit(1)).alias("variants"), F.sum("n").alias("rows")
+    )
+    return agg.filter(F.col("variants") > 1)
+
+
 def shared_publisher_names(tables) -> DataFrame:
     """Publisher names held by several ids; reports that group by name merge their traffic."""
     pubs = tables.table("publishers").filter(F.col("name").isNotNull())
@@ -135,6 +161,17 @@ SELECT advertiser_id, CAST(log_created AS DATE) AS date, COUNT(*) AS row_count,
 FROM log_conversions GROUP BY 1, 2
 """
 
+TEXT_VARIANTS_SQL = """
+WITH v AS (
+  SELECT 'log_status' AS checked_column, log_status AS value FROM log_conversions
+  UNION ALL SELECT 'log_type', log_type FROM log_conversions
+  UNION ALL SELECT 'device_type', device_type FROM log_conversions
+  UNION ALL SELECT 'device_carrier', device_carrier FROM log_conversions
+)
+SELECT checked_column, lower(trim(value)) AS normalized, COUNT(DISTINCT value) AS variants, COUNT(*) AS rows
+FROM v WHERE value IS NOT NULL GROUP BY 1, 2 HAVING COUNT(DISTINCT value) > 1
+"""
+
 SHARED_PUBLISHER_NAMES_SQL = """
 SELECT name, COUNT(*) AS ids, COUNT(*) FILTER (WHERE status = 'active') AS active_ids
 FROM publishers WHERE name IS NOT NULL GROUP BY name HAVING COUNT(*) >= 2
