@@ -20,7 +20,7 @@ from cohortlens.plans.sql import REPORT_SQL
 from cohortlens.sources.datasets import DatasetStore, storage_root
 from cohortlens.sources.tables import TableSet
 from cohortlens.sources.text import read_csv_typed, write_csv
-from cohortlens.sources.typing import normalize_empty
+from cohortlens.sources.casts import normalize_empty
 
 DEFAULT_TENANT = 117
 DEFAULT_START = dt.date(2026, 4, 1)

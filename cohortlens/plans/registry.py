@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from cohortlens.plans import acquisition, activity, cohorts, engagement
 from cohortlens.plans.params import ReportParams
-from cohortlens.sources.typing import schema_of
+from cohortlens.sources.casts import schema_of
 
 ReportFn = Callable[[object, ReportParams], DataFrame]
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from cohortlens.sources.typing import cast_to_schema
+from cohortlens.sources.casts import cast_to_schema
 
 REGISTRY_SCHEMA = StructType(
     [

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import StructType
 
-from cohortlens.sources.typing import schema_of
+from cohortlens.sources.casts import schema_of
 
 LOG_CONVERSIONS = schema_of(
     "log_id bigint, advertiser_id bigint, site_id bigint, package_name string, log_created timestamp_ntz, "

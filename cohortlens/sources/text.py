@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cohortlens.sources.typing import cast_columns, conform_columns
+from cohortlens.sources.casts import cast_columns, conform_columns
 
 CSV_OPTIONS = {
     "header": "true",

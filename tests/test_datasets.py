@@ -15,7 +15,7 @@ from cohortlens.plans.params import month_windows
 from cohortlens.plans.registry import REPORT_SCHEMAS, REPORTS, run_report
 from cohortlens.sources.datasets import DatasetStore
 from cohortlens.sources.text import read_csv_typed, write_csv
-from cohortlens.sources.typing import schema_of
+from cohortlens.sources.casts import schema_of
 from tests.oracle import normalise
 
 P = jobs.default_params()
