@@ -214,6 +214,40 @@ def daily_monetization(tables, params: ReportParams) -> DataFrame:
     )
 
 
+def revenue_and_refunds_daily(tables, params: ReportParams) -> DataFrame:
+    """Gross revenue, refunds (negative revenue, shown positive) and net revenue
+    per day and app, with the users who paid and the users who were refunded.
+    Rows are reduced per (day, app, user) first, so both user counts come from
+    one plan without row expansion; rows without a user count in the money only."""
+    rows = conversions(tables, params).select(
+        day_of("log_created").alias("date"), "site_id", "install_id_unique1", "revenues_usd"
+    )
+    rev = F.col("revenues_usd")
+    per_user = rows.groupBy("date", "site_id", "install_id_unique1").agg(
+        F.sum(F.when(rev > 0, rev)).alias("gross"),
+        F.sum(F.when(rev < 0, -rev)).alias("refunds"),
+        F.sum(rev).alias("net"),
+    )
+    user = F.col("install_id_unique1")
+    agg = per_user.groupBy("date", "site_id").agg(
+        F.sum("gross").alias("gross"),
+        F.sum("refunds").alias("refunds"),
+        F.sum("net").alias("net"),
+        F.count(F.when(F.col("gross").isNotNull() & user.isNotNull(), 1)).alias("paying_users"),
+        F.count(F.when(F.col("refunds").isNotNull() & user.isNotNull(), 1)).alias("refunded_users"),
+    )
+    zero = F.lit(0.0)
+    return agg.select(
+        "date",
+        "site_id",
+        F.coalesce(to_double("gross"), zero).alias("gross_revenue"),
+        F.coalesce(to_double("refunds"), zero).alias("refunds"),
+        F.coalesce(to_double("net"), zero).alias("net_revenue"),
+        "paying_users",
+        "refunded_users",
+    )
+
+
 def revenue_by_country(tables, params: ReportParams) -> DataFrame:
     """Users, payers and revenue per country code, with the country name."""
     rows = conversions(tables, params).select("country_code", "install_id_unique1", "revenues_usd")
@@ -468,6 +502,17 @@ FROM (
 )
 """
 
+REVENUE_AND_REFUNDS_DAILY_SQL = f"""
+SELECT CAST(log_created AS DATE) AS date, site_id,
+       COALESCE(CAST(SUM(revenues_usd) FILTER (WHERE revenues_usd > 0) AS DOUBLE), 0.0) AS gross_revenue,
+       COALESCE(CAST(-SUM(revenues_usd) FILTER (WHERE revenues_usd < 0) AS DOUBLE), 0.0) AS refunds,
+       COALESCE(CAST(SUM(revenues_usd) AS DOUBLE), 0.0) AS net_revenue,
+       COUNT(DISTINCT install_id_unique1) FILTER (WHERE revenues_usd > 0) AS paying_users,
+       COUNT(DISTINCT install_id_unique1) FILTER (WHERE revenues_usd < 0) AS refunded_users
+{_ACTIVE_ROWS}
+GROUP BY 1, 2
+"""
+
 REVENUE_BY_COUNTRY_SQL = f"""
 SELECT a.country_code, c.name AS country, a.users, a.payers AS paying_users, a.rev AS revenues
 FROM (

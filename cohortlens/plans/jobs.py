@@ -225,6 +225,10 @@ def reengagement_touch_latency(spark, tables_dir):
     return engagement.reengagement_touch_latency(_t(spark, tables_dir), default_params())
 
 
+def revenue_and_refunds_daily(spark, tables_dir):
+    return activity.revenue_and_refunds_daily(_t(spark, tables_dir), default_params())
+
+
 def revenue_by_country(spark, tables_dir):
     return activity.revenue_by_country(_t(spark, tables_dir), default_params())
 

@@ -260,3 +260,15 @@ def test_touch_latency_buckets(spark):
     t = make_tables(spark, log_conversions=rows, log_attributables=touches + touches[:1])
     r = engagement.reengagement_touch_latency(t, P).first()
     assert (r["anchors"], r["with_touch"], r["within_minute"], r["later"]) == (3, 2, 1, 1)
+
+
+def test_refunds_are_split_from_gross_revenue(spark):
+    rows = [
+        conversion(log_id=1, log_type="event", install_id_unique1=1, revenues_usd=5),
+        conversion(log_id=2, log_type="event", install_id_unique1=1, revenues_usd=-2),
+        conversion(log_id=3, log_type="event", install_id_unique1=2, revenues_usd=-1),
+        conversion(log_id=4, log_type="event", install_id_unique1=None, revenues_usd=4),
+    ]
+    r = activity.revenue_and_refunds_daily(make_tables(spark, log_conversions=rows), P).first()
+    assert (r["gross_revenue"], r["refunds"], r["net_revenue"]) == (9.0, 3.0, 6.0)
+    assert (r["paying_users"], r["refunded_users"]) == (1, 2)
