@@ -239,3 +239,18 @@ def test_reports_need_only_their_declared_columns(spark, tables, name):
     narrow = log.select(*[c for c in log.columns if c in registry.CONVERSION_COLUMNS[name]])
     full = rows_of(run_report(name, tables, P))
     assert rows_of(run_report(name, tables.with_table("log_conversions", narrow), P)) == full
+
+
+@pytest.fixture(scope="module")
+def stored_by_date(spark, tables):
+    path = os.path.join(tempfile.mkdtemp(prefix="logs-"), "by_date")
+    storage.store_logs_by_date(tables.table("log_conversions"), path)
+    return tables.with_table("log_conversions", spark.read.parquet(path))
+
+
+@pytest.mark.parametrize(
+    "name", ["lifetime_value", "retention_24h", "cohort_revenue", "install_ltv_curve", "reengagement_value_curve"]
+)
+def test_reports_on_date_partitioned_log_match(stored_by_date, tables, name):
+    expected = rows_of(run_report(name, tables, P))
+    assert rows_of(run_report(name, stored_by_date, P)) == expected
