@@ -1,0 +1,50 @@
+"""Token ids from the ``tokenizers`` library, once per distinct chunk of text."""
+
+from __future__ import annotations
+
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
+from tokenizers import Tokenizer
+
+from cohortlens.llm.chunks import Lists, chunked, text_buffer, word_edges
+
+_SENTENCE_ENDS = frozenset(b".!?\n")
+
+
+class ChunkTokenizer:
+    """A library tokenizer that gives equal chunks of a batch their ids only once."""
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[Lists, np.ndarray]:
+        """The ids of each text followed by ``end_id``, and where sentences end.
+
+        Sentence ends are positions among all ids in a row. A null text is empty.
+        """
+        data, offsets = text_buffer(texts)
+        parts = chunked(data, offsets, word_edges(data))
+        chunks = parts.distinct.to_pylist()
+        found = self.tokenizer.encode_batch_fast([c.decode() for c in chunks], add_special_tokens=False)
+        ids = [e.ids for e in found]
+        by_chunk = Lists.of_lengths(
+            np.array([i for x in ids for i in x], np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
+        )
+        in_order = by_chunk.take(parts.codes)
+        by_text = in_order.joined(parts.starts)
+        # One end id goes behind each text, so text k moves by k.
+        texts_before = np.searchsorted(parts.starts[1:], np.arange(len(parts.codes)), "right")
+        ends = np.fromiter((c[-1] in _SENTENCE_ENDS for c in chunks), bool, len(chunks))[parts.codes]
+        sentence_ends = (in_order.offsets[1:] + texts_before)[ends]
+        values = np.insert(by_text.values, by_text.offsets[1:], end_id)
+        return Lists(values, by_text.offsets + np.arange(len(by_text.offsets))), sentence_ends
+
+
+@lru_cache(maxsize=4)
+def load(path: str) -> ChunkTokenizer:
+    """The tokenizer of a file, read once per process."""
+    return ChunkTokenizer(path)
