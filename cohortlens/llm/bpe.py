@@ -9,6 +9,7 @@ pair of theirs is left to merge.
 from __future__ import annotations
 
 import json
+import unicodedata
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -16,14 +17,15 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from cohortlens.llm.chunks import Lists, chunked, text_buffer, word_edges
+from cohortlens.llm.chunks import Chunked, Lists, chunked, text_buffer, word_edges
 
-#: How byte-level vocabularies split text into words before merging.
+#: How byte-level vocabularies split text into words before merging, unless their file says how.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes from here on never occur in UTF-8; each stands for one special token.
 FIRST_FREE_BYTE = 0xF8
 
 _NO_RANK = np.int64(1) << 40
+_SENTENCE_ENDS = frozenset(b".!?\n")
 
 
 def byte_alphabet() -> list[str]:
@@ -116,16 +118,32 @@ def _in_order(done: list[tuple[np.ndarray, np.ndarray, np.ndarray]], words: int)
     return Lists.of_lengths(found.values, lengths)
 
 
-class ByteBpe:
-    """A byte-level tokenizer read from a ``tokenizers`` JSON file."""
+def _splitting(stored: dict) -> tuple[bool, str]:
+    """Whether text is composed and lowered first, and the pattern of its words."""
+    normalizer, splitter = stored["normalizer"], stored["pre_tokenizer"]
+    if not normalizer and splitter["type"] == "ByteLevel":
+        return False, WORD_PATTERN
+    steps = [s["type"] for s in (normalizer or {}).get("normalizers", [])]
+    splitters = splitter.get("pretokenizers", [])
+    if steps != ["NFC", "Replace", "Lowercase"] or [s["type"] for s in splitters] != ["Split", "ByteLevel"]:
+        raise ValueError("this kind of tokenizer isn't supported")
+    return True, splitters[0]["pattern"]["Regex"]
+
+
+class BytePairTokenizer:
+    """A byte-level tokenizer read from a ``tokenizers`` JSON file.
+
+    Two kinds are known: one splits text as it is by ``WORD_PATTERN``, the other
+    composes characters, lowers case, keeps only what a pattern of its own
+    matches and marks word ends.
+    """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
         model, alphabet = stored["model"], byte_alphabet()
-        if stored["normalizer"] or (stored["pre_tokenizer"] or {}).get("type") != "ByteLevel":
-            raise ValueError(f"{path} isn't a plain byte-level tokenizer")
-        vocabulary = dict(model["vocab"])
+        self.lowers, pattern = _splitting(stored)
+        vocabulary, suffix = dict(model["vocab"]), model.get("end_of_word_suffix") or ""
         special = {t["content"]: t["id"] for t in stored["added_tokens"]}
         if len(special) > 0x100 - FIRST_FREE_BYTE:
             raise ValueError("too many special tokens")
@@ -133,33 +151,61 @@ class ByteBpe:
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self.merges = Merges.of([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs], size)
         self.symbol_of_byte = np.array([vocabulary.get(c, 0) for c in alphabet])
-        self.symbol_of_byte[FIRST_FREE_BYTE : FIRST_FREE_BYTE + len(special)] = [*special.values()]
+        self.symbol_of_last_byte = np.array([vocabulary.get(c + suffix, 0) for c in alphabet])
+        for symbols in (self.symbol_of_byte, self.symbol_of_last_byte):
+            symbols[FIRST_FREE_BYTE : FIRST_FREE_BYTE + len(special)] = [*special.values()]
         # Undecodable on purpose: only special tokens are written with these characters.
         self.mark_of_special = {s: chr(0xDC00 + FIRST_FREE_BYTE + k) for k, s in enumerate(special)}
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
         byte_of = {c: b for b, c in enumerate(alphabet)}
         texts = [b""] * size
         for token, i in vocabulary.items():
-            texts[i] = bytes(byte_of[c] for c in token)
+            end = " " if suffix and token.endswith(suffix) else ""
+            texts[i] = bytes(byte_of[c] for c in token.removesuffix(suffix)) + end.encode()
         for token, i in special.items():
             texts[i] = token.encode()
         self.text_of_token = Lists.of_lengths(
             np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts])
         )
-        self.words = regex.compile(WORD_PATTERN)
+        self.find_words = regex.compile(pattern).findall
+
+    def words(self, text: str) -> list[str]:
+        if self.lowers:
+            # Letter by letter, so a sigma at the end of a word is like any other.
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        return self.find_words(text)
 
     def split(self, chunk: str) -> list[str]:
         """The words of a chunk; a special token inside it is one word."""
         if self.special is None or not self.special.search(chunk):
-            return self.words.findall(chunk)
+            return self.words(chunk)
         found, at = [], 0
         for match in self.special.finditer(chunk):
-            found += [*self.words.findall(chunk[at : match.start()]), self.mark_of_special[match[0]]]
+            found += [*self.words(chunk[at : match.start()]), self.mark_of_special[match[0]]]
             at = match.end()
-        return found + self.words.findall(chunk[at:])
+        return found + self.words(chunk[at:])
 
     def encode(self, texts: pa.Array) -> Lists:
         """The token ids of each text; null counts as empty."""
+        by_chunk, parts = self._encode_chunks(texts)
+        return by_chunk.take(parts.codes).joined(parts.starts)
+
+    def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[Lists, np.ndarray]:
+        """The ids of each text followed by ``end_id``, and where sentences end.
+
+        Sentence ends are positions among all ids in a row. A null text is empty.
+        """
+        by_chunk, parts = self._encode_chunks(texts)
+        in_order = by_chunk.take(parts.codes)
+        by_text = in_order.joined(parts.starts)
+        # One end id goes behind each text, so text k moves by k.
+        texts_before = np.searchsorted(parts.starts[1:], np.arange(len(parts.codes)), "right")
+        closes = np.array([c[-1] in _SENTENCE_ENDS for c in parts.distinct.to_pylist()], bool)
+        sentence_ends = (in_order.offsets[1:] + texts_before)[closes[parts.codes]]
+        values = np.insert(by_text.values, by_text.offsets[1:], end_id)
+        return Lists(values, by_text.offsets + np.arange(len(by_text.offsets))), sentence_ends
+
+    def _encode_chunks(self, texts: pa.Array) -> tuple[Lists, Chunked]:
         data, offsets = text_buffer(texts)
         parts = chunked(data, offsets, word_edges(data))
         number: dict[str, int] = {}
@@ -170,12 +216,12 @@ class ByteBpe:
             words += [number.setdefault(w, len(number)) for w in split]
         encoded = [w.encode("utf-8", "surrogateescape") for w in number]
         spelled = Lists.of_lengths(
-            self.symbol_of_byte[np.frombuffer(b"".join(encoded), np.uint8)],
-            np.fromiter(map(len, encoded), np.int64, len(encoded)),
+            np.frombuffer(b"".join(encoded), np.uint8), np.fromiter(map(len, encoded), np.int64, len(encoded))
         )
-        by_word = self.merges.apply(spelled).take(np.array(words, np.int64))
-        by_chunk = by_word.joined(np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
-        return by_chunk.take(parts.codes).joined(parts.starts)
+        symbols, last = self.symbol_of_byte[spelled.values], spelled.offsets[1:] - 1
+        symbols[last] = self.symbol_of_last_byte[spelled.values[last]]
+        by_word = self.merges.apply(Lists(symbols, spelled.offsets)).take(np.array(words, np.int64))
+        return by_word.joined(np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])), parts
 
     def decode(self, ids: Lists) -> list[str]:
         """The text of each list of token ids; bytes that aren't UTF-8 become U+FFFD."""
@@ -185,6 +231,6 @@ class ByteBpe:
 
 
 @lru_cache(maxsize=4)
-def load(path: str) -> ByteBpe:
+def load(path: str) -> BytePairTokenizer:
     """The tokenizer of a file, read once per process."""
-    return ByteBpe(path)
+    return BytePairTokenizer(path)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text handled at once, in bytes; a longer text is handled alone.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 6 << 20
 
 _BYTES = np.arange(256)
 _VISIBLE_ASCII = (_BYTES > 0x20) & (_BYTES < 0x7F)

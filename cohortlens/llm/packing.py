@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from cohortlens.llm import vocabulary
+from cohortlens.llm import bpe
 from cohortlens.llm.chunks import by_size
 
 #: Costs of a cut, in padding tokens.
@@ -143,7 +143,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = 4096)
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = vocabulary.load(tokenizer_file)
+        tokenizer = bpe.load(tokenizer_file)
         packer = Packer(length, TaskContext.get().partitionId() << 32)
 
         def rows(pieces: list, key_type: pa.DataType) -> Iterator[pa.RecordBatch]:
@@ -156,7 +156,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = 4096)
         for batch in batches:
             key_type = batch.schema.field("doc_id").type
             for part in by_size(batch, "text"):
-                ids, sentence_ends = tokenizer.encode(part.column("text"), end_id)
+                ids, sentence_ends = tokenizer.encode_documents(part.column("text"), end_id)
                 pieces = packer.add(part.column("doc_id").to_pylist(), ids.values, ids.offsets, sentence_ends)
                 yield from rows(pieces, key_type)
         if key_type is not None:

@@ -31,6 +31,8 @@ LABEL_SAMPLE = 20_000
 SHARPNESS = 16.0
 #: Words count as repeated if the same two stood at most so many words before.
 REPEAT_REACH = 16
+#: Bytes of text turned into n-grams at once; they take about 20 times as much memory.
+TEXT_AT_ONCE = 3 << 20
 #: Losing a good document weighs as much as keeping so many bad ones.
 LOSS_OF_GOOD = 4.0
 
@@ -83,7 +85,7 @@ def ngram_counts(docs: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for part in by_size(batch, "text"):
+            for part in by_size(batch, "text", TEXT_AT_ONCE):
                 counts += np.bincount(features(part.column("text"))[0], minlength=BUCKETS)
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["bucket", "n"])
@@ -147,7 +149,7 @@ def with_log_weight(docs: DataFrame, model: QualityModel, *kept: str, name: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in by_size(batch, "text"):
+            for part in by_size(batch, "text", TEXT_AT_ONCE):
                 weights = pa.array(model.log_weights(part.column("text")))
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), weights], schema.names)
 

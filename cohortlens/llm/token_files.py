@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from cohortlens.llm import vocabulary
+from cohortlens.llm import bpe
 from cohortlens.llm.chunks import Lists, by_size
 
 ROW_GROUP_BYTES = 32 << 20
@@ -42,10 +42,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part_id, written = vocabulary.load(tokenizer_file), TaskContext.get().partitionId(), 0
+        tokenizer, part_id, written = bpe.load(tokenizer_file), TaskContext.get().partitionId(), 0
         for batch in batches:
             for part in by_size(batch, "text"):
-                ids, _ = tokenizer.encode(part.column("text"), end_id)
+                ids, _ = tokenizer.encode_documents(part.column("text"), end_id)
                 columns = [
                     part.column("doc_id"),
                     pa.array(np.full(len(part), part_id, np.int64)),
