@@ -164,9 +164,7 @@ class BytePairTokenizer:
             texts[i] = bytes(byte_of[c] for c in token.removesuffix(suffix)) + end.encode()
         for token, i in special.items():
             texts[i] = token.encode()
-        self.text_of_token = Lists.of_lengths(
-            np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts])
-        )
+        self.text_of_token = pa.array(texts, pa.large_binary())
         self.find_words = regex.compile(pattern).findall
 
     def words(self, text: str) -> list[str]:
@@ -225,8 +223,10 @@ class BytePairTokenizer:
 
     def decode(self, ids: Lists) -> list[str]:
         """The text of each list of token ids; bytes that aren't UTF-8 become U+FFFD."""
-        texts = self.text_of_token.take(ids.values)
-        data, edges = texts.values.tobytes(), texts.offsets[ids.offsets].tolist()
+        texts = self.text_of_token.take(pa.array(ids.values))
+        _, edges, data = texts.buffers()
+        edges = np.frombuffer(edges, np.int64)[: len(texts) + 1][ids.offsets].tolist()
+        data = data.to_pybytes() if data else b""
         return [data[a:b].decode("utf-8", "replace") for a, b in zip(edges, edges[1:])]
 
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Text handled at once, in bytes; a longer text is handled alone.
 BATCH_BYTES = 6 << 20
@@ -25,15 +26,15 @@ _LEAD_OF_THREE = (_BYTES >= 0xE4) & (_BYTES <= 0xEF)
 
 
 def by_size(batch: pa.RecordBatch, column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` that hold about ``limit`` bytes of text each."""
-    if not batch.num_rows:
-        return
-    _, offsets = text_buffer(batch.column(column))
-    start = 0
+    """Slices of ``batch`` that hold about ``limit`` bytes of text, or list items, each."""
+    values = batch.column(column)
+    sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+    ends = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = used = 0
     while start < batch.num_rows:
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
+        stop = max(start + 1, int(np.searchsorted(ends, used + limit, "right")))
         yield batch.slice(start, stop - start)
-        start = stop
+        start, used = stop, int(ends[stop - 1])
 
 
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -40,9 +40,8 @@ def tokenizer_file(name: str) -> str:
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every document; digests of its ids and of the decoded text."""
-    path = tokenizer_file("byte_bpe_50k.json")
-    tokens = encoding.encode(table(spark, tables_dir, "documents"), path)
-    return encoding.decode(tokens, path).select(
+    docs = table(spark, tables_dir, "documents")
+    return encoding.round_trip(docs, tokenizer_file("byte_bpe_50k.json")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
