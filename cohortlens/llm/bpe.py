@@ -130,6 +130,11 @@ def _splitting(stored: dict) -> tuple[bool, str]:
     return True, splitters[0]["pattern"]["Regex"]
 
 
+def _with_end(texts: Lists, end_id: int) -> Lists:
+    values = np.insert(texts.values, texts.offsets[1:], end_id)
+    return Lists(values, texts.offsets + np.arange(len(texts.offsets)))
+
+
 class BytePairTokenizer:
     """A byte-level tokenizer read from a ``tokenizers`` JSON file.
 
@@ -156,7 +161,7 @@ class BytePairTokenizer:
             symbols[FIRST_FREE_BYTE : FIRST_FREE_BYTE + len(special)] = [*special.values()]
         # Undecodable on purpose: only special tokens are written with these characters.
         self.mark_of_special = {s: chr(0xDC00 + FIRST_FREE_BYTE + k) for k, s in enumerate(special)}
-        self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
+        self.special = regex.compile("|".join(map(regex.escape, special)) or "(?!)")
         byte_of = {c: b for b, c in enumerate(alphabet)}
         texts = [b""] * size
         for token, i in vocabulary.items():
@@ -175,8 +180,6 @@ class BytePairTokenizer:
 
     def split(self, chunk: str) -> list[str]:
         """The words of a chunk; a special token inside it is one word."""
-        if self.special is None or not self.special.search(chunk):
-            return self.words(chunk)
         found, at = [], 0
         for match in self.special.finditer(chunk):
             found += [*self.words(chunk[at : match.start()]), self.mark_of_special[match[0]]]
@@ -188,28 +191,29 @@ class BytePairTokenizer:
         by_chunk, parts = self._encode_chunks(texts)
         return by_chunk.take(parts.codes).joined(parts.starts)
 
-    def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[Lists, np.ndarray]:
-        """The ids of each text followed by ``end_id``, and where sentences end.
+    def encode_documents(self, texts: pa.Array, end_id: int) -> Lists:
+        """The ids of each text followed by ``end_id``; a null text is empty."""
+        return _with_end(self.encode(texts), end_id)
 
-        Sentence ends are positions among all ids in a row. A null text is empty.
-        """
+    def encode_sentences(self, texts: pa.Array, end_id: int) -> tuple[Lists, np.ndarray]:
+        """As ``encode_documents``, and where sentences end: positions among all ids in a row."""
         by_chunk, parts = self._encode_chunks(texts)
         in_order = by_chunk.take(parts.codes)
-        by_text = in_order.joined(parts.starts)
-        # One end id goes behind each text, so text k moves by k.
-        texts_before = np.searchsorted(parts.starts[1:], np.arange(len(parts.codes)), "right")
         closes = np.array([c[-1] in _SENTENCE_ENDS for c in parts.distinct.to_pylist()], bool)
-        sentence_ends = (in_order.offsets[1:] + texts_before)[closes[parts.codes]]
-        values = np.insert(by_text.values, by_text.offsets[1:], end_id)
-        return Lists(values, by_text.offsets + np.arange(len(by_text.offsets))), sentence_ends
+        closing = np.flatnonzero(closes[parts.codes])
+        # One end id goes behind each text, so text k moves by k.
+        texts_before = np.searchsorted(parts.starts[1:], closing, "right")
+        return _with_end(in_order.joined(parts.starts), end_id), in_order.offsets[closing + 1] + texts_before
 
     def _encode_chunks(self, texts: pa.Array) -> tuple[Lists, Chunked]:
         data, offsets = text_buffer(texts)
         parts = chunked(data, offsets, word_edges(data))
+        whole = data.tobytes()
+        split_chunk = self.split if any(s.encode() in whole for s in self.mark_of_special) else self.words
         number: dict[str, int] = {}
         words, lengths = [], []
         for chunk in parts.distinct.to_pylist():
-            split = self.split(chunk.decode())
+            split = split_chunk(chunk.decode())
             lengths.append(len(split))
             words += [number.setdefault(w, len(number)) for w in split]
         encoded = [w.encode("utf-8", "surrogateescape") for w in number]

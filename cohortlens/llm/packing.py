@@ -156,7 +156,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = 4096)
         for batch in batches:
             key_type = batch.schema.field("doc_id").type
             for part in by_size(batch, "text"):
-                ids, sentence_ends = tokenizer.encode_documents(part.column("text"), end_id)
+                ids, sentence_ends = tokenizer.encode_sentences(part.column("text"), end_id)
                 pieces = packer.add(part.column("doc_id").to_pylist(), ids.values, ids.offsets, sentence_ends)
                 yield from rows(pieces, key_type)
         if key_type is not None:

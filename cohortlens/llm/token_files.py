@@ -45,7 +45,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
         tokenizer, part_id, written = bpe.load(tokenizer_file), TaskContext.get().partitionId(), 0
         for batch in batches:
             for part in by_size(batch, "text"):
-                ids, _ = tokenizer.encode_documents(part.column("text"), end_id)
+                ids = tokenizer.encode_documents(part.column("text"), end_id)
                 columns = [
                     part.column("doc_id"),
                     pa.array(np.full(len(part), part_id, np.int64)),
