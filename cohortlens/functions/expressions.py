@@ -37,10 +37,6 @@ def is_assist(publisher: Column | str, attributed: Column | str) -> Column:
     return F.coalesce((a > 0) & (p != a), F.lit(False))
 
 
-def default_value(col: Column | str, default) -> Column:
-    return F.coalesce(_c(col), F.lit(default))
-
-
 def day_of(ts: Column | str) -> Column:
     return F.to_date(_c(ts))
 
@@ -71,10 +67,6 @@ def period_calendar(anchor: Column | str, ts: Column | str) -> Column:
     return F.when(d <= 0, F.lit(1)).otherwise(d).cast("bigint")
 
 
-def add_days(day: Column | str, n: int) -> Column:
-    return F.date_add(_c(day), n)
-
-
 def to_double(col: Column | str) -> Column:
     """Money is summed as decimal (exact, order independent) and output as double."""
     return _c(col).cast("double")

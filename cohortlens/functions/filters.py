@@ -77,11 +77,6 @@ def in_cohort(df: DataFrame, params: ReportParams, horizon_days: int | None, inc
     return in_window(out, "log_created", params.start, params.end, horizon_days)
 
 
-def project(df: DataFrame, *cols, **constants) -> DataFrame:
-    """Select (and rename) columns and add constant columns."""
-    return df.select(*cols, *[F.lit(v).alias(k) for k, v in constants.items()])
-
-
 def reengaged(df: DataFrame, paid_only: bool = False) -> DataFrame:
     """Rows that are re-engagement anchors or follow one; with ``paid_only``,
     rows whose re-engagement came from a paid publisher (id above 0)."""

@@ -18,32 +18,11 @@ def _cols(keys) -> list[Column]:
     return [F.col(k) if isinstance(k, str) else k for k in keys]
 
 
-def sum_by(df: DataFrame, keys: list[str], measures: dict[str, str]) -> DataFrame:
-    """Sum ``measures`` (output name -> input column) by ``keys``; NULL keys form groups."""
-    return df.groupBy(*_cols(keys)).agg(*[F.sum(src).alias(out) for out, src in measures.items()])
-
-
-def count_by(df: DataFrame, keys: list[str], out: str = "n") -> DataFrame:
-    """Count rows by keys."""
-    return df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias(out))
-
-
 def count_where(cond: Column) -> Column:
     """Number of rows where ``cond`` is true (NULL counts as false)."""
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def distinct_where(id_col: str, cond: Column) -> Column:
-    """Distinct non-NULL ids among rows matching ``cond``."""
-    return F.count_distinct(F.when(cond, F.col(id_col)))
-
-
-def distinct_users(df: DataFrame, keys: list[str], user: str, out: str = "users") -> DataFrame:
-    """Distinct non-NULL users per key, in two grouping steps."""
-    per_user = df.select(*keys, user).distinct()
-    return per_user.groupBy(*keys).agg(F.count(user).alias(out))
-
-
 def user_partials(
     df: DataFrame, keys: list[str], user: str = "install_id_unique1", revenue: str = "revenues_usd"
 ) -> DataFrame:
@@ -92,8 +71,3 @@ def active_users(
     value is NULL.
     """
     return count_user_partials(user_partials(df, keys, user, revenue), keys, user, users_out, payers_out, revenue_out)
-
-
-def rollup_by_label(df: DataFrame, labels: list[str], measures: list[str]) -> DataFrame:
-    """Sum partial aggregates again after ids became names (equal names merge)."""
-    return df.groupBy(*labels).agg(*[F.sum(m).alias(m) for m in measures])

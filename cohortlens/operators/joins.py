@@ -87,13 +87,6 @@ def tenant_names(df: DataFrame, tables, name: str, id_col: str, out: str, advert
     return lookup(df, tables, name, {id_col: "id"}, {"name": out}, advertiser_id=advertiser_id)
 
 
-def lookup_filtered(
-    df: DataFrame, tables, name: str, on: dict[str, str], columns: dict[str, str], cond: Column
-) -> DataFrame:
-    """Look up in a filtered lookup; a row the filter removes is a miss (NULL), never a dropped fact."""
-    return lookup(df, tables, name, on, columns, cond=cond)
-
-
 def lookup_roles(df: DataFrame, tables, name: str, roles: dict[str, dict[str, str]]) -> DataFrame:
     """Join one lookup under several roles, e.g. touch and credited publisher.
 

@@ -7,7 +7,7 @@ most one row per age.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
@@ -20,8 +20,3 @@ def cohort_running_sum(measure: str, keys: list[str], order: list[Column]) -> Co
     """Running sum over a ``ROWS UNBOUNDED PRECEDING .. CURRENT ROW`` frame."""
     w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(measure).over(w)
-
-
-def sort_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Ascending sort on request only; reports leave row order unspecified."""
-    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])

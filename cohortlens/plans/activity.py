@@ -8,7 +8,7 @@ up, so weeks and months are counted from rows, never from daily results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.expressions import day_of, month_start, to_double, week_label
@@ -38,6 +38,7 @@ def daily_active_users(tables, params: ReportParams) -> DataFrame:
     """Daily distinct users, paying users and revenue per app, install
     publisher and (hidden) network of one tenant. Rows may look alike when two
     groups differ only in app or network."""
+    params.require_tenant()
     agg = _active_by(tables, params, day_of("log_created"), "date")
     agg = site_names(agg, tables, params.advertiser_id)
     agg = publisher_attrs(agg, tables, "install_publisher_id", {"name": "install_publisher_name"})
@@ -72,11 +73,13 @@ def _ids_report(tables, params: ReportParams, period_col) -> DataFrame:
 def monthly_active_users(tables, params: ReportParams) -> DataFrame:
     """Monthly users, payers and revenue with all ids shown; a window that
     cuts a month gives that month's partial counts."""
+    params.require_tenant()
     return _ids_report(tables, params, month_start("log_created"))
 
 
 def active_users_daily_detail(tables, params: ReportParams) -> DataFrame:
     """The monthly measures per calendar day (grouped by date, not timestamp)."""
+    params.require_tenant()
     return _ids_report(tables, params, day_of("log_created"))
 
 
@@ -84,6 +87,7 @@ def weekly_active_users(tables, params: ReportParams) -> DataFrame:
     """Weekly events and distinct users by install publisher, device and the
     raw revenue amount (a grouping key, not a sum); app and named event are hidden
     keys, so these user counts do not add up to weekly users."""
+    params.require_tenant()
     rows = conversions(tables, params, types=("open", "event")).select(
         week_label("log_created").alias("week"),
         "install_publisher_id",
@@ -303,23 +307,28 @@ def tenant_monthly_summary(tables) -> DataFrame:
     )
 
 
-# Relative standard deviation of the user sketches: 2^15 registers (about 24 KB
-# per group), a standard error near 0.6%, so a 3% error is over five of them.
-SKETCH_RSD = 0.007
+# Binary logarithm of the registers in a user sketch: a standard error near 0.6%,
+# so a 3% error is over five of them. Small groups keep small sketches.
+SKETCH_SIZE = 15
 
 
-def approx_active_users(tables, period: str, rsd: float = SKETCH_RSD) -> DataFrame:
+def estimated_users(ids: Column, size: int = SKETCH_SIZE) -> Column:
+    """Approximate number of distinct ``ids``; 0 for a group without any."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(ids, size)), F.lit(0))
+
+
+def approx_active_users(tables, period: str, size: int = SKETCH_SIZE) -> DataFrame:
     """Approximate distinct users per tenant, period and app over the whole log.
 
-    ``approx_count_distinct`` (HyperLogLog++) keeps a fixed-size sketch per group
-    instead of a set of users, so the shuffle carries sketches, not user ids.
+    Each group keeps a HyperLogLog sketch instead of a set of users, which grows
+    with the group up to a fixed size, so the shuffle carries sketches, not ids.
     The estimate is capped at the group's count of user ids, which it can never
     truly exceed.
     """
     col = day_of("log_created") if period == "date" else week_label("log_created")
     rows = of_types(valid_traffic(tables.table("log_conversions")), ("install", "open", "event"))
     agg = rows.groupBy("advertiser_id", col.alias(period), "site_id").agg(
-        F.approx_count_distinct("install_id_unique1", rsd).alias("users"),
+        estimated_users(F.col("install_id_unique1"), size).alias("users"),
         F.count("install_id_unique1").alias("__ids"),
         F.sum("revenues_usd").alias("revenues"),
     )
@@ -339,12 +348,12 @@ def approx_weekly_active_users(tables) -> DataFrame:
     return approx_active_users(tables, "week")
 
 
-def approx_monthly_active_users(tables, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_monthly_active_users(tables, size: int = SKETCH_SIZE) -> DataFrame:
     """Approximate monthly users and paying users per tenant over the whole log."""
     rows = of_types(valid_traffic(tables.table("log_conversions")), ("install", "open", "event"))
     agg = rows.groupBy("advertiser_id", month_start("log_created").alias("month")).agg(
-        F.approx_count_distinct("install_id_unique1", rsd).alias("users"),
-        F.approx_count_distinct(F.when(F.col("revenues_usd") > 0, F.col("install_id_unique1")), rsd).alias("paying"),
+        estimated_users(F.col("install_id_unique1"), size).alias("users"),
+        estimated_users(F.when(F.col("revenues_usd") > 0, F.col("install_id_unique1")), size).alias("paying"),
         F.count("install_id_unique1").alias("__ids"),
         F.sum("revenues_usd").alias("revenues"),
     )
@@ -357,12 +366,12 @@ def approx_monthly_active_users(tables, rsd: float = SKETCH_RSD) -> DataFrame:
     )
 
 
-def approx_publisher_reach(tables, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_publisher_reach(tables, size: int = SKETCH_SIZE) -> DataFrame:
     """Approximate distinct users per install publisher across all tenants, and
     the exact number of tenants each publisher served."""
     rows = of_types(valid_traffic(tables.table("log_conversions")), ("install", "open", "event"))
     agg = rows.groupBy("install_publisher_id").agg(
-        F.approx_count_distinct("install_id_unique1", rsd).alias("users"),
+        estimated_users(F.col("install_id_unique1"), size).alias("users"),
         F.count("install_id_unique1").alias("__ids"),
         F.count_distinct("advertiser_id").alias("tenants"),
     )

@@ -822,62 +822,6 @@ FROM ({INSTALL_LTV_CURVE_SQL})
 """
 
 
-def _reengagement_sql(all_tenants: bool) -> str:
-    tenant = "" if all_tenants else "advertiser_id = 117 AND"
-    adv_sel = "u.advertiser_id, " if all_tenants else ""
-    adv_join = " AND l.advertiser_id = u.advertiser_id" if all_tenants else ""
-    part = "site_id, reengagement_publisher_id, date"
-    if all_tenants:
-        part = "advertiser_id, " + part
-    site_join = (
-        "LEFT JOIN sites s ON s.id = c.site_id AND s.advertiser_id = c.advertiser_id"
-        if all_tenants
-        else "LEFT JOIN (SELECT id, name FROM sites WHERE advertiser_id = 117) s ON s.id = c.site_id"
-    )
-    adv_out = "c.advertiser_id" if all_tenants else "117::BIGINT AS advertiser_id"
-    return f"""
-WITH rows AS (
-  SELECT * FROM log_conversions
-  WHERE {tenant} log_type IN ('open', 'event') AND log_status = 'approved' AND debug_mode = 0
-    AND test_profile_id = 0
-    AND log_created >= TIMESTAMP '2026-04-01' AND log_created < TIMESTAMP '2026-05-01'
-), logs AS (
-  SELECT advertiser_id, reengagement_id, reengagement_interval_day,
-         SUM(CASE WHEN is_reengagement = 1 AND reengagement_attributable_type = 'impression' THEN 1 ELSE 0 END) AS v,
-         SUM(CASE WHEN is_reengagement = 1 AND reengagement_attributable_type = 'click' THEN 1 ELSE 0 END) AS c,
-         SUM(is_reengagement) AS r, SUM(revenues_usd) AS rev
-  FROM rows WHERE is_reengagement = 1 OR reengagement_id IS NOT NULL
-  GROUP BY 1, 2, 3
-), summary AS (
-  SELECT {adv_sel}u.site_id, u.package_name, u.reengagement_publisher_id, u.reengagement_ad_network_id,
-         CAST(u.log_created AS DATE) AS date, COALESCE(l.reengagement_interval_day, 0) AS age,
-         SUM(COALESCE(l.v, 0)) AS v, SUM(COALESCE(l.c, 0)) AS c, SUM(COALESCE(l.r, 0)) AS r,
-         SUM(COALESCE(l.rev, 0)) AS rev
-  FROM (SELECT * FROM rows WHERE is_reengagement = 1) u
-  LEFT JOIN logs l ON l.reengagement_id = u.log_id{adv_join}
-  GROUP BY ALL
-), c AS (
-  SELECT *, SUM(r) OVER (PARTITION BY {part}) AS r_total, SUM(rev) OVER (PARTITION BY {part}) AS rev_total,
-         SUM(rev) OVER (PARTITION BY {part} ORDER BY age NULLS FIRST, package_name NULLS FIRST,
-                        reengagement_ad_network_id NULLS FIRST
-                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rev_cum
-  FROM summary
-)
-SELECT {adv_out}, c.site_id, s.name AS site_name, c.package_name, c.reengagement_publisher_id,
-       p.name AS reengagement_publisher_name, c.reengagement_ad_network_id, c.date,
-       CAST(c.age AS BIGINT) AS cohort_interval_day, CAST(c.r_total AS BIGINT) AS reengagements,
-       CAST(c.rev_total AS DOUBLE) AS revenues_total, CAST(c.v AS BIGINT) AS view_through_reengagements,
-       CAST(c.c AS BIGINT) AS click_through_reengagements, CAST(c.rev AS DOUBLE) AS revenues,
-       CAST(c.rev_cum AS DOUBLE) AS revenues_cum
-FROM c
-{site_join}
-LEFT JOIN publishers p ON p.id = c.reengagement_publisher_id
-"""
-
-
-REENGAGEMENT_VALUE_CURVE_SQL = _reengagement_sql(False)
-REENGAGEMENT_VALUE_CURVE_ALL_TENANTS_SQL = _reengagement_sql(True)
-
 PUBLISHER_REVENUE_PER_INSTALL_SQL = """
 WITH base AS (
   SELECT * FROM log_conversions

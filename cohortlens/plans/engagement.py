@@ -27,6 +27,7 @@ def reengagement_clicks(tables, params: ReportParams) -> DataFrame:
     Rows are first reduced per (day, partner id, campaign id, app id, clicked
     touch), then named; names of different ids merge in the second grouping.
     """
+    params.require_tenant()
     rows = conversions(tables, params, debug=False, test=False, types=("open", "event"), window_col=None)
     rows = in_window(paid_reengagement(rows), "reengagement_created", params.start, params.end)
     is_click = F.col("reengagement_attributable_type") == "click"
@@ -57,6 +58,7 @@ def reengagement_clicks(tables, params: ReportParams) -> DataFrame:
 def engagement_by_event(tables, params: ReportParams) -> DataFrame:
     """Daily opens, event rows and installs per app, event type, named event
     and effective publisher. ``event_count`` counts rows of type 'event'."""
+    params.require_tenant()
     rows = conversions(tables, params, types=None)
     agg = rows.groupBy(
         "site_id",

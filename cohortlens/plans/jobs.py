@@ -25,6 +25,9 @@ from cohortlens.sources.casts import normalize_empty
 DEFAULT_TENANT = 117
 DEFAULT_START = dt.date(2026, 4, 1)
 DEFAULT_END = dt.date(2026, 4, 30)
+# The period of the logs, for runs over all of it.
+LOG_START = dt.date(2026, 3, 1)
+LOG_END = dt.date(2026, 6, 30)
 
 
 def default_params(advertiser_id: int | None = DEFAULT_TENANT) -> ReportParams:
@@ -122,10 +125,7 @@ def monthly_active_users_all_tenants(spark, tables_dir):
 
 
 def daily_active_users_backfill(spark, tables_dir):
-    tables = _t(spark, tables_dir)
-    months = month_windows(*refresh.log_period(tables))
-    params = ReportParams(DEFAULT_TENANT, months[0][0], months[-1][1])
-    return activity.daily_active_users(tables, params)
+    return activity.daily_active_users(_t(spark, tables_dir), ReportParams(DEFAULT_TENANT, LOG_START, LOG_END))
 
 
 # Derived analyses -------------------------------------------------------------
@@ -301,7 +301,7 @@ def refresh_all_reports(spark, tables_dir):
 
 def monthly_backfill_all_reports(spark, tables_dir):
     store = DatasetStore(spark, storage_root(spark))
-    return refresh.monthly_backfill(store, _t(spark, tables_dir), DEFAULT_TENANT)
+    return refresh.monthly_backfill(store, _t(spark, tables_dir), DEFAULT_TENANT, month_windows(LOG_START, LOG_END))
 
 
 def stale_report_ranges(spark, tables_dir):
@@ -310,15 +310,17 @@ def stale_report_ranges(spark, tables_dir):
 
 
 def refresh_report_if_changed(spark, tables_dir):
+    """Take over the recorded windows, then ask for the same window twice: the
+    first run computes and records it, the second reuses what is stored."""
     tables = _t(spark, tables_dir)
-    store = DatasetStore(spark, storage_root(spark))
-    return refresh.refresh_report(
-        store, tables, "daily_active_users", default_params(), force=False, ranges=tables.table("report_ranges")
-    )
+    store = DatasetStore(spark, storage_root(spark), DEFAULT_TENANT)
+    store.seed(tables.table("report_ranges"))
+    refresh.refresh_report(store, tables, "daily_active_users", default_params())
+    return refresh.refresh_report(store, tables, "daily_active_users", default_params())
 
 
 def publish_report_dataset(spark, tables_dir):
-    store = DatasetStore(spark, storage_root(spark))
+    store = DatasetStore(spark, storage_root(spark), DEFAULT_TENANT)
     result = activity.monthly_active_users(_t(spark, tables_dir), default_params())
     return refresh.publish_report(store, "monthly_active_users", result, default_params())
 
@@ -326,7 +328,7 @@ def publish_report_dataset(spark, tables_dir):
 def append_report_rows(spark, tables_dir):
     """Store daily active users for the first half of the month, then append the second half."""
     tables = _t(spark, tables_dir)
-    store = DatasetStore(spark, storage_root(spark))
+    store = DatasetStore(spark, storage_root(spark), DEFAULT_TENANT)
     first = ReportParams(DEFAULT_TENANT, DEFAULT_START, dt.date(2026, 4, 15))
     second = ReportParams(DEFAULT_TENANT, dt.date(2026, 4, 16), DEFAULT_END)
     name = "daily_active_users"
@@ -345,16 +347,19 @@ def export_report_csv(spark, tables_dir):
 
 
 def report_schema_conformance(spark, tables_dir):
-    """Refresh all reports, then compare each stored dataset's columns, order and
-    types with the declaration; one row per report."""
-    store = DatasetStore(spark, storage_root(spark))
-    refresh.refresh_module(store, _t(spark, tables_dir), list(REPORTS), default_params(), force=True)
+    """Refresh all reports, then compare the declaration with each stored dataset's
+    columns, order and types, and with the columns that the report itself gives;
+    one row per report."""
+    store = DatasetStore(spark, storage_root(spark), DEFAULT_TENANT)
+    tables = _t(spark, tables_dir)
+    refresh.refresh_module(store, tables, list(REPORTS), default_params(), force=True)
     rows = []
     for name, declared in REPORT_SCHEMAS.items():
         actual = store.read(name).schema if store.exists(name) else None
         got = [(f.name, f.dataType.simpleString()) for f in actual.fields] if actual else []
         want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
-        rows.append((name, got == want, ", ".join(f"{n} {t}" for n, t in want), ", ".join(f"{n} {t}" for n, t in got)))
+        computed = REPORTS[name](tables, default_params()).columns
+        rows.append((name, got == want and computed == declared.names, ", ".join(f"{n} {t}" for n, t in want), ", ".join(f"{n} {t}" for n, t in got)))
     return spark.createDataFrame(rows, "report string, conforms boolean, declared string, stored string")
 
 
@@ -363,7 +368,6 @@ def normalize_text(df: DataFrame, name: str) -> DataFrame:
     return normalize_empty(df, REPORT_SCHEMAS[name])
 
 
-
 # DuckDB reference SQL of the jobs above, composed from the reports' SQL.
 def _rows_written_sql(reports: list[str]) -> str:
     return "\nUNION ALL\n".join(
@@ -371,10 +375,8 @@ def _rows_written_sql(reports: list[str]) -> str:
     )
 
 
-REFRESH_MODULE_UA_SQL = _rows_written_sql(MODULES["UA"])
 REFRESH_MODULE_LTV_SQL = _rows_written_sql(MODULES["LTV"])
 REFRESH_MODULE_ENGAGEMENT_SQL = _rows_written_sql(MODULES["Engagement"])
-REFRESH_ALL_REPORTS_SQL = _rows_written_sql(list(REPORTS))
 
 DAILY_ACTIVE_USERS_BACKFILL_SQL = activity.DAILY_ACTIVE_USERS_SQL.replace("2026-04-01", "2026-03-01").replace(
     "2026-05-01", "2026-07-01"

@@ -24,8 +24,9 @@ def lookup_miss_counts(tables) -> DataFrame:
     value has no lookup row, and distinct missing values. NULL and 0 (none) are
     not checked; lookups of any status or tenant count as a match.
 
-    One pass over the log unpivots the checked columns to (column, value); the
-    lookup keys (a few thousand) are joined by a size-checked broadcast.
+    One pass over the log counts the rows per (column, value); only these counts
+    meet the lookup keys, so a frequent value is a single row there. Every
+    checked column has a row, also one without values.
     """
     log = tables.table("log_conversions")
     log_types = dict(log.dtypes)
@@ -45,7 +46,7 @@ def lookup_miss_counts(tables) -> DataFrame:
                 ]
             )
         ).alias("p")
-    ).select("p.checked_column", "p.value").filter(F.col("value").isNotNull())
+    ).select("p.checked_column", "p.value").groupBy("checked_column", "value").agg(F.count(F.lit(1)).alias("n"))
     keys = None
     for col, table, key in CHECKED_COLUMNS:
         part = tables.table(table).select(F.lit(col).alias("k_column"), F.col(key).cast("string").alias("k_value"))
@@ -56,12 +57,15 @@ def lookup_miss_counts(tables) -> DataFrame:
     joined = pairs.join(
         keys, (pairs["checked_column"] == keys["k_column"]) & (pairs["value"] == keys["k_value"]), "left"
     )
-    missing = F.col("k_value").isNull()
-    return joined.groupBy("checked_column").agg(
-        F.count(F.lit(1)).alias("checked_rows"),
-        count_where(missing).alias("missing_rows"),
-        F.count_distinct(F.when(missing, F.col("value"))).alias("missing_ids"),
+    found = F.col("value").isNotNull()
+    missing = found & F.col("k_value").isNull()
+    counted = joined.groupBy("checked_column").agg(
+        F.sum(F.when(found, F.col("n"))).alias("checked_rows"),
+        F.sum(F.when(missing, F.col("n"))).alias("missing_rows"),
+        count_where(missing).alias("missing_ids"),
     )
+    names = tables.spark.createDataFrame([(c,) for c, _, _ in CHECKED_COLUMNS], "checked_column string")
+    return names.join(counted, "checked_column", "left").na.fill(0)
 
 
 def traffic_quality_daily(tables) -> DataFrame:

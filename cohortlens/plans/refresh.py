@@ -14,26 +14,21 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.expressions import day_of
-from cohortlens.functions.filters import for_tenant, of_types, valid_traffic
+from cohortlens.functions.filters import of_types, valid_traffic
 from cohortlens.operators.aggregates import active_users
 from cohortlens.plans.activity import ACTIVE_KEYS, finish_daily_all_tenants
-from cohortlens.plans.params import ReportParams, date_literal, month_windows
-from cohortlens.plans.registry import CONVERSION_COLUMNS, READS, REPORT_SCHEMAS, REPORTS, run_report
+from cohortlens.plans.params import ReportParams, date_literal
+from cohortlens.plans.registry import REPORT_SCHEMAS, REPORTS, run_report
 from cohortlens.sources.datasets import DatasetStore
 
 log = logging.getLogger(__name__)
 
 ROWS_SCHEMA = "report string, rows_written bigint"
 
-# Reports that read facts of every tenant (the tenant only limits a lookup), so
-# they never use a tenant's shared slice of the logs.
-ALL_TENANT_FACTS = {"assisted_installs"}
-
 
 def stale_report_ranges(
     ranges: DataFrame, start: dt.date, end: dt.date, force: bool = False, reports: list[str] | None = None
@@ -61,12 +56,9 @@ def stale_report_ranges(
     return joined.select("report_name", action.alias("action"), "stored_start", "stored_end")
 
 
-def _decision(store: DatasetStore, name: str, params: ReportParams, force: bool, ranges: DataFrame | None) -> str:
-    if force:
-        return "recompute"
-    source = ranges if ranges is not None else store.latest()
-    row = stale_report_ranges(source, params.start, params.end, False, [name]).first()
-    return row["action"]
+def _unchanged(store: DatasetStore, name: str, params: ReportParams) -> bool:
+    row = stale_report_ranges(store.latest(), params.start, params.end, False, [name]).first()
+    return row["action"] == "reuse" and store.exists(name)
 
 
 def refresh_report(
@@ -75,104 +67,60 @@ def refresh_report(
     name: str,
     params: ReportParams,
     force: bool = False,
-    ranges: DataFrame | None = None,
 ) -> DataFrame:
-    """The stored dataset of ``name`` after refreshing it for ``params``.
-
-    ``ranges`` optionally supplies the stored windows (``report_ranges`` layout);
-    by default they come from the store's registry.
-    """
-    if _decision(store, name, params, force, ranges) == "reuse" and store.exists(name):
+    """The stored dataset of ``name`` for the tenant of ``params`` after refreshing it for its window."""
+    store = store.for_tenant(params.advertiser_id)
+    if not force and _unchanged(store, name, params):
         return store.read(name)
     store.replace(name, run_report(name, tables, params), REPORT_SCHEMAS[name], params.start, params.end)
     return store.read(name)
 
 
-def shared_scan_tables(tables, params: ReportParams, reports: list[str]):
-    """Tables whose fact logs are read once for several reports of one tenant.
-
-    A log read by two or more of ``reports`` is narrowed to the tenant (and, for
-    conversions, to approved rows, which every report requires, and to the
-    columns the reports read) and persisted in memory with spill to disk, then
-    serves all of them; lost blocks are recomputed from the source. A log only
-    one report reads is left as a lazy scan with its full pushdown.
-    """
-    shared = tables
-    persisted = []
-    local = [r for r in reports if r not in ALL_TENANT_FACTS]
-    for name in ("log_conversions", "log_attributables"):
-        if sum(name in READS[r] for r in local) < 2:
-            continue
-        df = for_tenant(tables.table(name), params.advertiser_id)
-        if name == "log_conversions":
-            columns = set().union(*[CONVERSION_COLUMNS[r] for r in local])
-            df = df.filter(F.col("log_status") == "approved").select(
-                *[c for c in df.columns if c in columns or c == "log_date"]
-            )
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        shared = shared.with_table(name, df)
-        persisted.append(df)
-    return shared, persisted
-
-
 def refresh_module(
     store: DatasetStore,
     tables,
     reports: list[str],
     params: ReportParams,
     force: bool = True,
-    shared_scans: bool = True,
     dataset_names: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Refresh ``reports`` in order; one row per report with the row count of
-    its stored dataset after the run.
+    """Refresh ``reports`` in order for the tenant of ``params``; one row per
+    report with the row count of its stored dataset after the run.
+
+    Each report reads the logs with its own tenant and time filters, so a window
+    never costs a pass over the whole history.
 
     A failing report keeps its previous dataset and window (its count is that of
     the previous dataset, NULL if none) and does not stop the others.
     """
     names = dataset_names or {r: r for r in reports}
-    run_tables, persisted = shared_scan_tables(tables, params, reports) if shared_scans else (tables, [])
+    store = store.for_tenant(params.advertiser_id)
     results: list[tuple[str, int | None]] = []
-    try:
-        for report in reports:
-            target = names[report]
-            try:
-                if _decision(store, target, params, force, None) == "reuse" and store.exists(target):
-                    rows = store.read(target).count()
-                else:
-                    source = tables if report in ALL_TENANT_FACTS else run_tables
-                    df = run_report(report, source, params)
-                    rows = store.replace(target, df, REPORT_SCHEMAS[report], params.start, params.end)
-            except Exception:
-                log.exception("refresh of %s failed; keeping its previous dataset", target)
-                rows = store.read(target).count() if store.exists(target) else None
-            results.append((report, rows))
-    finally:
-        for df in persisted:
-            df.unpersist()
+    for report in reports:
+        target = names[report]
+        try:
+            if not force and _unchanged(store, target, params):
+                rows = store.read(target).count()
+            else:
+                df = run_report(report, tables, params)
+                rows = store.replace(target, df, REPORT_SCHEMAS[report], params.start, params.end)
+        except Exception:
+            log.exception("refresh of %s failed; keeping its previous dataset", target)
+            rows = store.read(target).count() if store.exists(target) else None
+        results.append((report, rows))
     return store.spark.createDataFrame(results, ROWS_SCHEMA)
 
 
-def log_period(tables) -> tuple[dt.date, dt.date]:
-    """First and last log date of the conversion log (one aggregate row)."""
-    row = tables.table("log_conversions").agg(
-        F.min(day_of("log_created")).alias("first"), F.max(day_of("log_created")).alias("last")
-    ).first()
-    return row["first"], row["last"]
-
-
 def monthly_backfill(
     store: DatasetStore,
     tables,
     advertiser_id: int,
-    windows: list[tuple[dt.date, dt.date]] | None = None,
+    windows: list[tuple[dt.date, dt.date]],
     reports: list[str] | None = None,
 ) -> DataFrame:
-    """Refresh every report for each calendar month and store one dataset per
+    """Refresh every report for each of ``windows`` (calendar months) and store one dataset per
     report and month (``{report}/month={start}``). Rerunning a month replaces
     only that month's datasets; a failing month leaves the others intact."""
-    if windows is None:
-        windows = month_windows(*log_period(tables))
     names = list(reports or REPORTS)
     parts = []
     for start, end in windows:
@@ -189,6 +137,8 @@ def monthly_backfill(
 def publish_report(store: DatasetStore, name: str, df: DataFrame, params: ReportParams | None = None) -> DataFrame:
     """Store a report result under its declared schema as the dataset ``name``
     (replacing, never appending) and return the published rows."""
+    if params:
+        store = store.for_tenant(params.advertiser_id)
     start = params.start if params else None
     end = params.end if params else None
     store.replace(name, df, REPORT_SCHEMAS.get(name), start, end)

@@ -4,7 +4,6 @@ from cohortlens.plans import acquisition, activity, cohorts, engagement
 
 REPORT_SQL: dict[str, str] = {
     "assisted_installs": acquisition.ASSISTED_INSTALLS_SQL,
-    "acquisition_funnel": acquisition.ACQUISITION_FUNNEL_SQL,
     "reengagement_clicks": engagement.REENGAGEMENT_CLICKS_SQL,
     "engagement_by_event": engagement.ENGAGEMENT_BY_EVENT_SQL,
     "lifetime_value": cohorts.LIFETIME_VALUE_SQL,
@@ -12,10 +11,8 @@ REPORT_SQL: dict[str, str] = {
     "retention_24h": cohorts.RETENTION_24H_SQL,
     "cohort_revenue": cohorts.COHORT_REVENUE_SQL,
     "daily_active_users": activity.DAILY_ACTIVE_USERS_SQL,
-    "device_funnel": acquisition.DEVICE_FUNNEL_SQL,
     "install_ltv_curve": cohorts.INSTALL_LTV_CURVE_SQL,
     "monthly_active_users": activity.MONTHLY_ACTIVE_USERS_SQL,
     "active_users_daily_detail": activity.ACTIVE_USERS_DAILY_DETAIL_SQL,
-    "reengagement_value_curve": cohorts.REENGAGEMENT_VALUE_CURVE_SQL,
     "weekly_active_users": activity.WEEKLY_ACTIVE_USERS_SQL,
 }

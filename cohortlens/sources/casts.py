@@ -29,7 +29,7 @@ from pyspark.sql.types import (
 )
 
 DATE_PATTERN = "yyyy-MM-dd"
-TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+TIMESTAMP_FORM = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
 def conform_columns(df: DataFrame, schema: StructType, header: list[str] | None = None) -> tuple[DataFrame, StructType]:
@@ -65,7 +65,8 @@ def parse_text(raw: Column, data_type: DataType, name: str) -> Column:
         parsed = F.try_to_date(value, DATE_PATTERN)
         kind = "date"
     elif isinstance(data_type, TimestampNTZType):
-        parsed = F.try_to_timestamp(value, F.lit(TIMESTAMP_PATTERN)).cast("timestamp_ntz")
+        # Straight to the zone-less type: some local times don't exist in the session's zone.
+        parsed = F.when(value.rlike(TIMESTAMP_FORM), value.try_cast("timestamp_ntz"))
         kind = "timestamp"
     else:
         parsed = F.trim(value).try_cast(data_type)
@@ -89,10 +90,10 @@ def normalize_empty(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def cast_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
-    """Cast a typed frame to the declared names, order and types (by position)."""
-    if len(df.columns) != len(schema.fields):
-        raise ValueError(f"expected {len(schema.fields)} columns, got {len(df.columns)}: {df.columns}")
-    return df.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])
+    """Put a typed frame's columns into the declared order and types; the names must be the declared ones."""
+    if sorted(df.columns) != sorted(schema.names):
+        raise ValueError(f"expected the columns {schema.names}, got {df.columns}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 SIMPLE_TYPES = {

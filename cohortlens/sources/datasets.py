@@ -2,10 +2,11 @@
 
 Layout under a storage root (any path Spark can write, e.g. shared storage)::
 
-    {root}/datasets/{name}/v={version}/part-*.parquet   one folder per write
-    {root}/registry/part-*.parquet                      append-only records
+    {root}/datasets/{tenant}/{name}/v={version}/part-*.parquet   one folder per write
+    {root}/registry/part-*.parquet                               append-only records
 
-A write goes to a fresh version folder; only after it has committed is a
+Every tenant has datasets and windows of its own; results that cover all
+tenants are kept apart from both. A write goes to a fresh version folder; only after it has committed is a
 registry record appended (report name, window, time, outcome, version, rows).
 Readers resolve a name through its latest record, so they see the previous
 version or the new one, never a partly written folder, and a failed or stopped
@@ -34,6 +35,7 @@ REGISTRY_SCHEMA = StructType(
         StructField("version", StringType(), True),
         StructField("rows_written", LongType(), True),
         StructField("batch", StringType(), True),
+        StructField("advertiser_id", LongType(), True),
     ]
 )
 
@@ -57,8 +59,9 @@ def new_version() -> str:
     return f"{dt.datetime.now(dt.UTC).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
 
 
-def dataset_path(root: str, name: str, version: str) -> str:
-    return f"{root}/datasets/{name}/v={version}"
+def dataset_path(root: str, name: str, version: str, advertiser_id: int | None = None) -> str:
+    tenant = "all-tenants" if advertiser_id is None else f"tenant-{advertiser_id}"
+    return f"{root}/datasets/{tenant}/{name}/v={version}"
 
 
 def registry_path(root: str) -> str:
@@ -82,12 +85,32 @@ def append_extract(spark: SparkSession, df: DataFrame, path: str) -> None:
     fitted.write.mode("append").parquet(path)
 
 
+def joined_window(
+    a: tuple[dt.date | None, dt.date | None], b: tuple[dt.date | None, dt.date | None]
+) -> tuple[dt.date | None, dt.date | None]:
+    """The window that two adjoining or overlapping ones cover, else ``(None, None)``."""
+    if None in (*a, *b):
+        return None, None
+    first, second = sorted([a, b])
+    if second[0] > first[1] + dt.timedelta(days=1):
+        return None, None
+    return first[0], max(first[1], second[1])
+
+
 class DatasetStore:
-    """Versioned datasets plus their registry under one storage root."""
+    """Versioned datasets of one tenant (``None``: of all together) plus the registry under a storage root."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, advertiser_id: int | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.advertiser_id = advertiser_id
+
+    def for_tenant(self, advertiser_id: int | None) -> DatasetStore:
+        """The datasets of another tenant under the same root."""
+        return DatasetStore(self.spark, self.root, advertiser_id)
+
+    def path(self, name: str, version: str) -> str:
+        return dataset_path(self.root, name, version, self.advertiser_id)
 
     # registry -----------------------------------------------------------------
     def registry(self) -> DataFrame:
@@ -99,9 +122,12 @@ class DatasetStore:
             raise
 
     def latest(self) -> DataFrame:
-        """The latest record per report name."""
-        w = Window.partitionBy("report_name").orderBy(F.col("refreshed_at").desc_nulls_last(), F.col("version").desc())
-        return self.registry().withColumn("__rank", F.row_number().over(w)).filter("__rank = 1").drop("__rank")
+        """The tenant's latest record per report name; imported windows yield to stored datasets."""
+        w = Window.partitionBy("report_name").orderBy(
+            F.col("version").isNull(), F.col("refreshed_at").desc_nulls_last(), F.col("version").desc()
+        )
+        own = self.registry().filter(F.col("advertiser_id").eqNullSafe(F.lit(self.advertiser_id).cast("bigint")))
+        return own.withColumn("__rank", F.row_number().over(w)).filter("__rank = 1").drop("__rank")
 
     def record(
         self,
@@ -113,7 +139,7 @@ class DatasetStore:
         rows: int | None,
         batch: str | None = None,
     ) -> None:
-        row = [(name, start, end, dt.datetime.now(dt.UTC).replace(tzinfo=None), outcome, version, rows, batch)]
+        row = [(name, start, end, dt.datetime.now(dt.UTC).replace(tzinfo=None), outcome, version, rows, batch, self.advertiser_id)]
         record = self.spark.createDataFrame(row, REGISTRY_SCHEMA).coalesce(1)
         record.write.mode("append").parquet(registry_path(self.root))
 
@@ -128,6 +154,7 @@ class DatasetStore:
             F.lit(None).cast("string").alias("version"),
             F.lit(None).cast("bigint").alias("rows_written"),
             F.lit(None).cast("string").alias("batch"),
+            F.lit(self.advertiser_id).cast("bigint").alias("advertiser_id"),
         )
         rows.write.mode("append").parquet(registry_path(self.root))
 
@@ -141,7 +168,7 @@ class DatasetStore:
         version = self.current_version(name)
         if version is None:
             raise FileNotFoundError(f"no stored dataset named {name}")
-        return self.spark.read.parquet(dataset_path(self.root, name, version))
+        return self.spark.read.parquet(self.path(name, version))
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
@@ -161,18 +188,24 @@ class DatasetStore:
         Returns the rows written, counted from the stored files.
         """
         version = new_version()
-        path = dataset_path(self.root, name, version)
+        path = self.path(name, version)
         write_extract(df, path, schema)
         rows = self.spark.read.parquet(path).count()
         self.record(name, start, end, "ok", version, rows, batch)
         return rows
 
     def append(self, name: str, df: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> int:
-        """Append to the current version of ``name``; records the appended window."""
-        version = self.current_version(name)
-        if version is None:
+        """Append to the current version of ``name``.
+
+        Records the window that the dataset then covers: both together if they
+        adjoin or overlap, else none, so that the result is never reused for it.
+        """
+        current = self.latest().filter((F.col("report_name") == name) & F.col("version").isNotNull()).first()
+        if current is None:
             raise FileNotFoundError(f"no stored dataset named {name}")
-        path = dataset_path(self.root, name, version)
+        version = current["version"]
+        start, end = joined_window((current["range_start"], current["range_end"]), (start, end))
+        path = self.path(name, version)
         append_extract(self.spark, df, path)
         rows = self.spark.read.parquet(path).count()
         self.record(name, start, end, "ok", version, rows)

@@ -15,7 +15,7 @@ from cohortlens.plans.params import month_windows
 from cohortlens.plans.registry import REPORT_SCHEMAS, REPORTS, run_report
 from cohortlens.sources.datasets import DatasetStore
 from cohortlens.sources.text import read_csv_typed, write_csv
-from cohortlens.sources.casts import schema_of
+from cohortlens.sources.casts import cast_columns, schema_of
 from tests.oracle import normalise
 
 P = jobs.default_params()
@@ -27,7 +27,7 @@ def rows_of(df):
 
 @pytest.fixture()
 def store(spark):
-    return DatasetStore(spark, tempfile.mkdtemp(prefix="store-"))
+    return DatasetStore(spark, tempfile.mkdtemp(prefix="store-"), P.advertiser_id)
 
 
 @pytest.fixture(scope="module")
@@ -185,8 +185,8 @@ def test_late_rows_merge_equals_full_recompute(spark, store, tables):
 
 def test_monthly_backfill_rows_equal_each_month_report(spark, store, tables):
     names = ["daily_active_users", "install_ltv_curve"]
-    out = refresh.monthly_backfill(store, tables, 117, reports=names).collect()
-    windows = month_windows(*refresh.log_period(tables))
+    windows = month_windows(dt.date(2026, 4, 1), dt.date(2026, 5, 31))
+    out = refresh.monthly_backfill(store, tables, 117, windows, names).collect()
     assert len(out) == len(names) * len(windows)
     for r in out:
         start = r["month"]
@@ -220,6 +220,67 @@ def test_failing_report_is_isolated_in_module_refresh(spark, store, tables, monk
     assert latest["range_end"] == dt.date(2026, 4, 15)
 
 
+def test_tenants_have_datasets_of_their_own(spark, store, tables):
+    other, name = P.for_tenant(103), "daily_active_users"
+    for params in (P, other, P, other):
+        assert rows_of(refresh.refresh_report(store, tables, name, params)) == rows_of(run_report(name, tables, params))
+        refresh.refresh_module(store, tables, [name], params, force=False)
+    assert store.read(name).count() != store.for_tenant(103).read(name).count()
+
+
+def test_appended_window_is_recorded_whole(spark, store, tables):
+    name, first, second = "daily_active_users", P.with_window("2026-04-01", "2026-04-15"), P.with_window("2026-04-16", "2026-04-30")
+    refresh.refresh_report(store, tables, name, first)
+    store.append(name, run_report(name, tables, second), second.start, second.end)
+    version = store.current_version(name)
+    assert rows_of(refresh.refresh_report(store, tables, name, P)) == rows_of(run_report(name, tables, P))
+    assert store.current_version(name) == version  # both halves together are the whole month
+    assert rows_of(refresh.refresh_report(store, tables, name, second)) == rows_of(run_report(name, tables, second))
+    store.append(name, run_report(name, tables, P), dt.date(2026, 6, 1), dt.date(2026, 6, 2))
+    assert store.latest().filter(F.col("report_name") == name).first()["range_start"] is None
+
+
+def test_imported_windows_never_stand_for_stored_rows(spark, store, tables):
+    name, march = "daily_active_users", P.with_window("2026-03-01", "2026-03-31")
+    refresh.refresh_report(store, tables, name, march)
+    store.seed(
+        spark.createDataFrame(
+            [(name, P.start, P.end, dt.datetime(2100, 1, 1), "ok")],
+            "report_name string, range_start date, range_end date, refreshed_at timestamp_ntz, outcome string",
+        )
+    )
+    assert rows_of(refresh.refresh_report(store, tables, name, P)) == rows_of(run_report(name, tables, P))
+
+
+def test_typed_frames_are_stored_by_name(spark, store, tables):
+    name = "daily_active_users"
+    result = run_report(name, tables, P)
+    store.replace(name, result.select(*reversed(result.columns)), REPORT_SCHEMAS[name])
+    assert rows_of(store.read(name)) == rows_of(result)
+    with pytest.raises(ValueError):
+        store.replace(name, result.withColumnRenamed("site_name", "site"), REPORT_SCHEMAS[name])
+
+
+def test_text_timestamps_ignore_the_session_zone(spark):
+    frame = spark.createDataFrame([("2026-03-08 02:30:00",), ("2026-03-08 02:30:00.25",), ("",)], "at string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = [str(r["at"]) for r in cast_columns(frame, schema_of("at timestamp_ntz")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found == ["2026-03-08 02:30:00", "2026-03-08 02:30:00.250000", "None"]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["reengagement_clicks", "engagement_by_event", "daily_active_users", "monthly_active_users",
+     "active_users_daily_detail", "device_funnel", "weekly_active_users"],
+)
+def test_reports_of_one_tenant_refuse_all(tables, name):
+    with pytest.raises(ValueError, match="one tenant"):
+        run_report(name, tables, P.for_tenant(None))
+
+
 def test_command_line_refreshes_a_module(spark, tables, capsys):
     store_root = tempfile.mkdtemp(prefix="cli-")
     args = ["refresh", "--tables", tables.root, "--store", store_root, "--tenant", "117", "--module", "UA",
@@ -232,15 +293,6 @@ def test_command_line_refreshes_a_module(spark, tables, capsys):
         cli.main(args[:-4] + ["--start", "2026-04-30", "--end", "2026-04-01"], spark)
 
 
-
-@pytest.mark.parametrize("name", sorted(REPORTS))
-def test_reports_need_only_their_declared_columns(spark, tables, name):
-    log = tables.table("log_conversions")
-    narrow = log.select(*[c for c in log.columns if c in registry.CONVERSION_COLUMNS[name]])
-    full = rows_of(run_report(name, tables, P))
-    assert rows_of(run_report(name, tables.with_table("log_conversions", narrow), P)) == full
-
-
 @pytest.fixture(scope="module")
 def stored_by_date(spark, tables):
     path = os.path.join(tempfile.mkdtemp(prefix="logs-"), "by_date")

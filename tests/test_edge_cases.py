@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.functions import expressions as X
-from cohortlens.plans import acquisition, activity, cohorts, engagement, jobs
+from cohortlens.plans import acquisition, activity, cohorts, engagement, jobs, quality
 from tests.builders import conversion, make_tables, touch, ts
 
 P = jobs.default_params()
@@ -272,3 +272,48 @@ def test_refunds_are_split_from_gross_revenue(spark):
     r = activity.revenue_and_refunds_daily(make_tables(spark, log_conversions=rows), P).first()
     assert (r["gross_revenue"], r["refunds"], r["net_revenue"]) == (9.0, 3.0, 6.0)
     assert (r["paying_users"], r["refunded_users"]) == (1, 2)
+
+
+def test_funnel_adds_touches_and_conversions_of_a_day(spark):
+    t = make_tables(
+        spark,
+        campaigns=[{"id": 1, "name": "Spring", "advertiser_id": 117}, {"id": 9, "name": "Other", "advertiser_id": 5}],
+        log_attributables=[touch(log_id=1), touch(log_id=2), touch(log_id=3, clicks=0), touch(log_id=4, advertiser_id=5)],
+        log_conversions=[
+            conversion(log_id=5, campaign_id=1, installs=1),
+            conversion(log_id=6, campaign_id=1, log_type="event", events=3),
+            conversion(log_id=7, campaign_id=1, log_type="open", opens=1, log_status="rejected"),
+            conversion(log_id=8, campaign_id=9, log_type="open", opens=1, install_publisher_id=0),
+        ],
+    )
+    day = dt.date(2026, 4, 10)
+    assert {tuple(r) for r in acquisition.acquisition_funnel(t, P).collect()} == {
+        (day, "Net Four", "Spring", "Puzzle", 2, 1, 0, 3),
+        (day, None, None, "Puzzle", 0, 0, 1, 0),
+    }
+
+
+def test_activity_without_an_age_counts_as_age_zero(spark):
+    anchor = conversion(log_id=10, log_type="open", is_reengagement=1, reengagement_id=10, reengagement_interval_day=0,
+                        reengagement_publisher_id=2, reengagement_attributable_type="impression")
+    follower = {"log_type": "event", "reengagement_id": 10, "reengagement_publisher_id": 2, "revenues_usd": 2}
+    rows = [
+        anchor,
+        conversion(log_id=11, reengagement_interval_day=None, **follower),
+        conversion(log_id=12, reengagement_interval_day=3, **follower),
+    ]
+    out = cohorts.reengagement_value_curve(make_tables(spark, log_conversions=rows), P).collect()
+    revenue: dict[int, float] = {}
+    for r in out:
+        revenue[r["cohort_interval_day"]] = revenue.get(r["cohort_interval_day"], 0.0) + r["revenues"]
+        assert (r["reengagements"], r["revenues_total"]) == (1, 4.0)
+    assert revenue == {0: 2.0, 3: 2.0}
+    assert sum(r["view_through_reengagements"] for r in out) == 1
+
+
+def test_columns_without_ids_have_a_row_of_zeros(spark):
+    rows = [conversion(log_id=1, site_id=77, country_code=None), conversion(log_id=2, site_id=77, country_code=None)]
+    out = quality.lookup_miss_counts(make_tables(spark, log_conversions=rows)).collect()
+    found = {r["checked_column"]: tuple(r)[1:] for r in out}
+    assert len(out) == 6 and found["site_id"] == (2, 2, 1)
+    assert found["campaign_id"] == found["country_code"] == (0, 0, 0)
