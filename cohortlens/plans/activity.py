@@ -156,6 +156,30 @@ def finish_daily_all_tenants(agg: DataFrame, tables) -> DataFrame:
     )
 
 
+DAILY_KEY = ["advertiser_id", "date", "site_id", "install_publisher_id", "install_ad_network_id"]
+DAILY_NUMBERS = ["users", "paying_users", "revenues"]
+
+
+def restated_daily_numbers(published: DataFrame, restated: DataFrame) -> DataFrame:
+    """Rows of the all-tenant daily active users that differ between two runs.
+
+    ``change`` is ``added`` for a key that wasn't published, else ``changed``;
+    each number comes before and after. Both sides are stacked and met by key,
+    so NULL key parts match; a NULL number differs from any other.
+    """
+
+    def side(df: DataFrame, name: str, other: str) -> DataFrame:
+        return df.select(*DAILY_KEY, F.struct(*DAILY_NUMBERS).alias(name), F.lit(None).alias(other))
+
+    both = side(published, "before", "after").unionByName(side(restated, "after", "before"))
+    met = both.groupBy(*DAILY_KEY).agg(
+        F.first("before", ignorenulls=True).alias("before"), F.first("after", ignorenulls=True).alias("after")
+    )
+    numbers = [F.col(f"{when}.{n}").alias(f"{n}_{when}") for n in DAILY_NUMBERS for when in ("before", "after")]
+    change = F.when(F.col("before").isNull(), "added").otherwise("changed").alias("change")
+    return met.filter(~F.col("before").eqNullSafe(F.col("after"))).select(*DAILY_KEY, change, *numbers)
+
+
 def monthly_active_users_all_tenants(tables) -> DataFrame:
     """Monthly users, payers and revenue per tenant, month, app and install publisher."""
     rows = of_types(valid_traffic(tables.table("log_conversions")), ("install", "open", "event")).select(

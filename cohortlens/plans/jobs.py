@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans import acquisition, activity, cohorts, engagement, quality, refresh, storage
+from cohortlens.plans import acquisition, activity, cohorts, credit, engagement, quality, refresh, storage, users
 from cohortlens.plans.params import ReportParams, month_windows
 from cohortlens.plans.registry import MODULES, REPORT_SCHEMAS, REPORTS
 from cohortlens.plans.sql import REPORT_SQL
@@ -261,6 +261,22 @@ def tenant_monthly_summary(spark, tables_dir):
     return activity.tenant_monthly_summary(_t(spark, tables_dir))
 
 
+def user_sessions(spark, tables_dir):
+    return users.user_sessions(_t(spark, tables_dir))
+
+
+def user_growth_weekly(spark, tables_dir):
+    return users.user_growth_weekly(_t(spark, tables_dir))
+
+
+def touch_to_install_latency(spark, tables_dir):
+    return credit.touch_to_install_latency(_t(spark, tables_dir))
+
+
+def multi_touch_credit(spark, tables_dir):
+    return credit.multi_touch_credit(_t(spark, tables_dir))
+
+
 # Storage and refresh -------------------------------------------------------------
 def store_logs_by_date(spark, tables_dir):
     """Land the conversion log partitioned by date and return the stored rows."""

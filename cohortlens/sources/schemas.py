@@ -1,4 +1,4 @@
-"""Input table schemas: three fact logs and the lookups (all columns nullable)."""
+"""Input table schemas: three fact logs, the touches behind attributions and the lookups (all columns nullable)."""
 
 from __future__ import annotations
 
@@ -30,6 +30,8 @@ LOG_ATTRIBUTIONS = schema_of(
     "conversion_created timestamp_ntz, is_nonwindowed_attribution int"
 )
 
+ATTRIBUTION_TOUCHES = schema_of("attribution_id bigint, touch_id bigint")
+
 LOOKUPS: dict[str, StructType] = {
     "sites": schema_of("id bigint, name string, advertiser_id bigint, status string, mobile_app_type string"),
     "publishers": schema_of("id bigint, name string, status string, ad_network_id bigint"),
@@ -49,5 +51,6 @@ INPUT_SCHEMAS: dict[str, StructType] = {
     "log_conversions": LOG_CONVERSIONS,
     "log_attributables": LOG_ATTRIBUTABLES,
     "log_attributions": LOG_ATTRIBUTIONS,
+    "attribution_touches": ATTRIBUTION_TOUCHES,
     **LOOKUPS,
 }

@@ -13,6 +13,7 @@ TABLES = (
     "log_conversions",
     "log_attributables",
     "log_attributions",
+    "attribution_touches",
     "sites",
     "publishers",
     "campaigns",

@@ -317,3 +317,23 @@ def test_columns_without_ids_have_a_row_of_zeros(spark):
     found = {r["checked_column"]: tuple(r)[1:] for r in out}
     assert len(out) == 6 and found["site_id"] == (2, 2, 1)
     assert found["campaign_id"] == found["country_code"] == (0, 0, 0)
+
+
+def test_restated_numbers_list_only_what_changed(spark):
+    log = [
+        conversion(log_id=1),
+        conversion(log_id=2, install_id_unique1=8, site_id=43, revenues_usd=3, log_type="event"),
+        conversion(log_id=3, install_id_unique1=9, install_publisher_id=None),
+    ]
+    late = [
+        conversion(log_id=4, install_id_unique1=8, site_id=43, revenues_usd=2, log_type="event"),
+        conversion(log_id=5, install_id_unique1=9, install_publisher_id=None),
+        conversion(log_id=6, install_id_unique1=5, site_id=44),
+    ]
+    before, after = (
+        activity.daily_active_users_all_tenants(make_tables(spark, log_conversions=rows)) for rows in (log, log + late)
+    )
+    out = {r["site_id"]: r for r in activity.restated_daily_numbers(before, after).collect()}
+    assert {k: r["change"] for k, r in out.items()} == {43: "changed", 44: "added"}
+    assert (out[43]["revenues_before"], out[43]["revenues_after"], out[43]["users_after"]) == (3.0, 5.0, 1)
+    assert (out[44]["users_before"], out[44]["users_after"]) == (None, 1)
