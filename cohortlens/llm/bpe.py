@@ -25,7 +25,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 FIRST_FREE_BYTE = 0xF8
 
 _NO_RANK = np.int64(1) << 40
-_SENTENCE_ENDS = frozenset(b".!?\n")
+_SENTENCE_ENDS = np.frombuffer(b".!?\n", np.uint8)
 
 
 def byte_alphabet() -> list[str]:
@@ -199,7 +199,8 @@ class BytePairTokenizer:
         """As ``encode_documents``, and where sentences end: positions among all ids in a row."""
         by_chunk, parts = self._encode_chunks(texts)
         in_order = by_chunk.take(parts.codes)
-        closes = np.array([c[-1] in _SENTENCE_ENDS for c in parts.distinct.to_pylist()], bool)
+        spelled, edges = text_buffer(parts.distinct)
+        closes = np.isin(spelled[edges[1:] - 1], _SENTENCE_ENDS)
         closing = np.flatnonzero(closes[parts.codes])
         # One end id goes behind each text, so text k moves by k.
         texts_before = np.searchsorted(parts.starts[1:], closing, "right")

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text handled at once, in bytes; a longer text is handled alone.
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 10 << 20
 
 _BYTES = np.arange(256)
 _VISIBLE_ASCII = (_BYTES > 0x20) & (_BYTES < 0x7F)

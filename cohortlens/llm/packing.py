@@ -39,12 +39,13 @@ def choose_cuts(places: list[int], costs: list[int], length: int) -> list[int]:
     # total[k]: least cost up to place k plus that place, so that it depends on k alone.
     total, back = [0] * len(places), [0] * len(places)
     queue, head = [0], 0
-    for k in range(1, len(places)):
-        first = places[k] - length
-        while places[queue[head]] < first:
+    for k, (place, cost) in enumerate(zip(places, costs)):
+        if not k:
+            continue
+        while places[queue[head]] < place - length:
             head += 1
-        back[k] = queue[head]
-        total[k] = cost = total[queue[head]] + length + costs[k]
+        back[k] = best = queue[head]
+        total[k] = cost = total[best] + length + cost
         while len(queue) > head and total[queue[-1]] >= cost:
             queue.pop()
         queue.append(k)
