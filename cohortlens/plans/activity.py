@@ -158,6 +158,7 @@ def finish_daily_all_tenants(agg: DataFrame, tables) -> DataFrame:
 
 DAILY_KEY = ["advertiser_id", "date", "site_id", "install_publisher_id", "install_ad_network_id"]
 DAILY_NUMBERS = ["users", "paying_users", "revenues"]
+DAILY_COLUMNS = [*DAILY_KEY[:3], "site_name", *DAILY_KEY[3:], *DAILY_NUMBERS]
 
 
 def restated_daily_numbers(published: DataFrame, restated: DataFrame) -> DataFrame:

@@ -13,7 +13,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans import acquisition, activity, cohorts, credit, engagement, quality, refresh, storage, users
+from cohortlens.plans import (
+    acquisition,
+    activity,
+    cohorts,
+    credit,
+    engagement,
+    prediction,
+    quality,
+    refresh,
+    storage,
+    users,
+)
 from cohortlens.plans.params import ReportParams, month_windows
 from cohortlens.plans.registry import MODULES, REPORT_SCHEMAS, REPORTS
 from cohortlens.plans.sql import REPORT_SQL
@@ -277,6 +288,12 @@ def multi_touch_credit(spark, tables_dir):
     return credit.multi_touch_credit(_t(spark, tables_dir))
 
 
+def predict_install_revenue(spark, tables_dir):
+    """Learn from the installs of March, score those of May."""
+    march, may = (dt.date(2026, 3, 1), dt.date(2026, 4, 1)), (dt.date(2026, 5, 1), dt.date(2026, 6, 1))
+    return prediction.predict_install_revenue(_t(spark, tables_dir), march, may)
+
+
 # Storage and refresh -------------------------------------------------------------
 def store_logs_by_date(spark, tables_dir):
     """Land the conversion log partitioned by date and return the stored rows."""

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.expressions import day_of
-from cohortlens.functions.filters import of_types, valid_traffic
+from cohortlens.functions.filters import in_window, of_types, valid_traffic
 from cohortlens.operators.aggregates import active_users
-from cohortlens.plans.activity import ACTIVE_KEYS, finish_daily_all_tenants
+from cohortlens.plans.activity import ACTIVE_KEYS, DAILY_COLUMNS, finish_daily_all_tenants
 from cohortlens.plans.params import ReportParams, date_literal
 from cohortlens.plans.registry import REPORT_SCHEMAS, REPORTS, run_report
 from cohortlens.sources.datasets import DatasetStore
@@ -152,32 +152,30 @@ def _valid_active_rows(log: DataFrame) -> DataFrame:
     )
 
 
-def apply_late_rows(
-    store: DatasetStore,
-    name: str,
-    tables,
-    new_rows: DataFrame,
-    batch: str,
-    max_broadcast_days: int = 1_000_000,
-) -> DataFrame:
+def on_days(log: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Rows of ``log`` created on ``days``; a log stored by ``log_date`` is read for those days only."""
+    if not days:
+        return log.limit(0)
+    if "log_date" in log.columns:
+        return log.filter(F.col("log_date").isin(days))
+    return in_window(log, "log_created", min(days), max(days)).filter(day_of("log_created").isin(days))
+
+
+def apply_late_rows(store: DatasetStore, name: str, tables, new_rows: DataFrame, batch: str) -> DataFrame:
     """Bring a stored all-tenant daily active users dataset up to date with a
     load of new, partly late rows.
 
-    ``tables`` must already include the new rows in its conversion log. Only
-    the (tenant, day) groups the new rows reach are recomputed from the log;
-    the stored rows of all other days are kept; the result replaces the stored
-    dataset atomically. A load already applied (same ``batch``) is a no-op.
+    ``tables`` must already include the new rows in its conversion log, and the
+    dataset be stored by ``date``. Only the days the new rows reach are read
+    from the log, recomputed and replaced; files of all other days stay. A load
+    already applied (same ``batch``) is a no-op.
     """
-    latest = store.latest().filter(F.col("report_name") == name).select("batch").first()
-    if latest is not None and latest["batch"] == batch:
-        return store.read(name)
-    touched = _valid_active_rows(new_rows).select("advertiser_id", "date").distinct()
-    n_touched = touched.limit(max_broadcast_days + 1).count()
-    if n_touched <= max_broadcast_days:
-        touched = F.broadcast(touched)
-    rows = _valid_active_rows(tables.table("log_conversions")).join(touched, ["advertiser_id", "date"], "left_semi")
-    recomputed = finish_daily_all_tenants(active_users(rows, ["advertiser_id", "date", *ACTIVE_KEYS]), tables)
-    kept = store.read(name).join(touched, ["advertiser_id", "date"], "left_anti")
-    merged = kept.unionByName(recomputed)
-    store.replace(name, merged, None, batch=batch)
-    return store.read(name)
+    if store.batch(name) != batch:
+        # One row per calendar day.
+        reached = _valid_active_rows(new_rows).select("date").distinct().collect()
+        days = sorted(row["date"] for row in reached)
+        if days:
+            rows = _valid_active_rows(on_days(tables.table("log_conversions"), days))
+            renewed = finish_daily_all_tenants(active_users(rows, ["advertiser_id", "date", *ACTIVE_KEYS]), tables)
+            store.replace_days(name, renewed, "date", batch)
+    return store.read(name).select(*DAILY_COLUMNS)

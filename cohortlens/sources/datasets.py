@@ -46,11 +46,11 @@ def storage_root(spark: SparkSession, name: str = "cohortlens") -> str:
     It lies under the cluster's shared ``spark.checkpoint.dir`` when set, else
     under the SQL warehouse folder; a new run id keeps runs apart.
     """
-    base = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        base = spark.conf.get("spark.sql.warehouse.dir")
+        if base.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     base = base.rstrip("/")
     return f"{base}/{name}-{dt.datetime.now(dt.UTC).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
@@ -68,10 +68,13 @@ def registry_path(root: str) -> str:
     return f"{root}/registry"
 
 
-def write_extract(df: DataFrame, path: str, schema: StructType | None = None) -> None:
-    """Store a result as a typed Parquet table under its declared schema."""
+def write_extract(df: DataFrame, path: str, schema: StructType | None = None, day: str | None = None) -> None:
+    """Store a result as a typed Parquet table under its declared schema, in one folder per ``day`` if given."""
     out = cast_to_schema(df, schema) if schema is not None else df
-    out.write.mode("errorifexists").parquet(path)
+    if day:
+        out.hint("rebalance", day).write.partitionBy(day).mode("errorifexists").parquet(path)
+    else:
+        out.write.mode("errorifexists").parquet(path)
 
 
 def append_extract(spark: SparkSession, df: DataFrame, path: str) -> None:
@@ -170,6 +173,11 @@ class DatasetStore:
             raise FileNotFoundError(f"no stored dataset named {name}")
         return self.spark.read.parquet(self.path(name, version))
 
+    def batch(self, name: str) -> str | None:
+        """The load that the latest write of ``name`` took in, if it named one."""
+        row = self.latest().filter(F.col("report_name") == name).select("batch").first()
+        return row["batch"] if row else None
+
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
@@ -181,19 +189,36 @@ class DatasetStore:
         start: dt.date | None = None,
         end: dt.date | None = None,
         batch: str | None = None,
+        day: str | None = None,
     ) -> int:
         """Write ``df`` as a new version of ``name`` and make it current.
 
         The window and outcome 'ok' are recorded only after the write committed.
+        With ``day``, a date column, :meth:`replace_days` can renew single days.
         Returns the rows written, counted from the stored files.
         """
         version = new_version()
         path = self.path(name, version)
-        write_extract(df, path, schema)
+        write_extract(df, path, schema, day)
         rows = self.spark.read.parquet(path).count()
         self.record(name, start, end, "ok", version, rows, batch)
         return rows
 
+    def replace_days(self, name: str, df: DataFrame, day: str, batch: str) -> None:
+        """Replace the days that ``df`` holds in the current version of ``name``, stored by ``day``.
+
+        Files of other days stay as they are. ``batch`` is recorded after the
+        write; a run that stops before that is repeated as a whole.
+        """
+        version = self.current_version(name)
+        stored = self.read(name)
+        if not all(f"/{day}=" in file for file in stored.inputFiles()):
+            raise ValueError(f"{name} isn't stored by {day}")
+        path = self.path(name, version)
+        days = df.select(*stored.columns).hint("rebalance", day)
+        days.write.partitionBy(day).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+        self.record(name, None, None, "ok", version, self.spark.read.parquet(path).count(), batch)
+
     def append(self, name: str, df: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> int:
         """Append to the current version of ``name``.
 

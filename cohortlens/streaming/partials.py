@@ -57,12 +57,14 @@ def write_partials(
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        names = []
-        for name, part in partial_fn(batch).items():
+        parts = partial_fn(batch)
+        if len(parts) > 1:
+            batch.persist()  # the new files are then read once for all partials
+        for name, part in parts.items():
             part.write.mode("overwrite").parquet(f"{partial_path(state_root, name)}/batch_id={batch_id}")
-            names.append(name)
+        batch.unpersist()
         if merges and compact_every > 0 and (batch_id + 1) % compact_every == 0:
-            for name in names:
+            for name in parts:
                 compact(batch.sparkSession, state_root, name, merges[name])
 
     return sink

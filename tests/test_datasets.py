@@ -173,7 +173,7 @@ def test_late_rows_merge_equals_full_recompute(spark, store, tables):
     new = log.filter(F.col("log_id") % 10 == 0)
     old = log.filter(F.col("log_id") % 10 != 0)
     name = "dau"
-    store.replace(name, activity.daily_active_users_all_tenants(tables.with_table("log_conversions", old)))
+    store.replace(name, activity.daily_active_users_all_tenants(tables.with_table("log_conversions", old)), day="date")
     full = tables.with_table("log_conversions", old.unionByName(new))
     first = refresh.apply_late_rows(store, name, full, new, batch="b1")
     version = store.current_version(name)
@@ -183,6 +183,21 @@ def test_late_rows_merge_equals_full_recompute(spark, store, tables):
     assert rows_of(first) == expected and rows_of(second) == expected
 
 
+def test_late_rows_touch_only_their_days(spark, store, tables):
+    path = os.path.join(tempfile.mkdtemp(prefix="logs-"), "by_date")
+    storage.store_logs_by_date(tables.table("log_conversions"), path)
+    log = spark.read.parquet(path)
+    day = dt.date(2026, 4, 10)
+    plan = refresh.on_days(log, [day])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(log_date" in plan
+    by_date = tables.with_table("log_conversions", log)
+    store.replace("dau", activity.daily_active_users_all_tenants(by_date), day="date")
+    before = set(store.read("dau").inputFiles())
+    refresh.apply_late_rows(store, "dau", by_date, log.filter(F.col("log_date") == F.lit(day)), batch="b1")
+    changed = before ^ set(spark.read.parquet(store.path("dau", store.current_version("dau"))).inputFiles())
+    assert changed and all("/date=2026-04-10/" in file for file in changed)
+
+
 def test_monthly_backfill_rows_equal_each_month_report(spark, store, tables):
     names = ["daily_active_users", "install_ltv_curve"]
     windows = month_windows(dt.date(2026, 4, 1), dt.date(2026, 5, 31))
