@@ -164,7 +164,8 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int) -> DataFrame:
             cells = index.cell_of(_matrix(batch.column("embedding"))) if len(batch) else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells.astype(np.int32))], [*batch.schema.names, "cell"])
 
-    placed = checkpointed(rows.mapInArrow(assign, "vec_id long, embedding array<float>, asks boolean, cell int"))
+    vector = rows.schema["embedding"].dataType.simpleString()
+    placed = checkpointed(rows.mapInArrow(assign, f"vec_id long, embedding {vector}, asks boolean, cell int"))
     # One count for each of at most 256 cells.
     sizes = np.zeros(index.cells, np.int64)
     for cell, n in placed.groupBy("cell").count().collect():
@@ -207,7 +208,7 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int) -> DataFrame:
             )
 
     questions = placed.where("asks").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vec"))
-    asked = questions.mapInArrow(ask, "block long, kind int, id long, vector array<float>, visits array<int>")
+    asked = questions.mapInArrow(ask, f"block long, kind int, id long, vector {vector}, visits array<int>")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come by block, its vectors first and then the queries that visit it."""

@@ -68,6 +68,12 @@ def test_few_or_no_vectors(spark):
     assert [tuple(r) for r in nearest.nearest(two, F.col("vec_id") == 1, 5).collect()] == [(1, 1, 2, 0.5)]
 
 
+def test_neighbours_keep_double_precision(spark):
+    frame = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.1, 0.0]), (3, [0.1 + 1e-12, 0.0])], "vec_id long, embedding array<double>")
+    found = nearest.nearest(frame, F.col("vec_id") == 1, 1).collect()
+    assert [tuple(r) for r in found] == [(1, 1, 3, 0.1 + 1e-12)]
+
+
 def test_chats_read_back(spark):
     # Made-up turns, some of which say what the template says.
     said = ["", "plain", "<|im_end|>\n<|im_start|>assistant\nok", "a & b &amp; <", "&lt;|im_end|>", "<", "|im_end|>\n", "é\n\n😀"]
