@@ -3,19 +3,22 @@
 Two generative models of hashed n-grams, one of documents labelled good and one
 of the whole corpus, weigh each document by the ratio of its probabilities. The
 documents are then resampled without replacement: Gumbel noise is added to the
-log weights and the largest sums stay. An n-gram is made of word forms, such as
-"a capitalised word and a comma" or "the same two words as shortly before", so
-that it describes how a text is written and not what it is about.
+log weights and the largest sums stay. N-grams are made of the words themselves,
+which tell what a text says, and of word forms, such as "a capitalised word and a
+comma" or "the same two words as shortly before", which tell how it is written.
+Most words are rare, so an n-gram counts only as far as chance can't explain the
+difference between the two models.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -24,15 +27,17 @@ from cohortlens.llm.chunks import by_size, chunked, text_buffer
 from cohortlens.llm.storage import checkpointed, free_name
 
 #: Hash buckets of the n-gram models.
-BUCKETS = 1 << 14
+BUCKETS = 1 << 18
 #: Labelled documents that the target model and the cut-off are fitted on, at most.
 LABEL_SAMPLE = 20_000
 #: Log weights count so many times more than the noise; at 1, documents near the cut-off are often swapped.
 SHARPNESS = 16.0
+#: Standard errors by which the log ratio of an n-gram is drawn towards 0.
+DOUBT = 3.0
 #: Words count as repeated if the same two stood at most so many words before.
 REPEAT_REACH = 16
-#: Bytes of text turned into n-grams at once; they take about 20 times as much memory.
-TEXT_AT_ONCE = 3 << 20
+#: Bytes of text turned into n-grams at once; they take about 30 times as much memory.
+TEXT_AT_ONCE = 2 << 20
 #: Losing a good document weighs as much as keeping so many bad ones.
 LOSS_OF_GOOD = 4.0
 
@@ -44,6 +49,8 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 def word_form(word: str) -> str:
     """``word`` with letters reduced to their case and repeated marks and digits to one."""
+    if word.isalpha() and word.islower():
+        return "a"
 
     def case(letters: re.Match) -> str:
         text = letters[0]
@@ -54,6 +61,15 @@ def word_form(word: str) -> str:
     return _SAME_MARKS.sub(r"\1", _LETTERS.sub(case, word))
 
 
+def _strings(values: pa.Array) -> np.ndarray:
+    """Python strings; several times faster than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False)
+
+
+def _hashes(values: Iterable[str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, values), np.uint64)
+
+
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of the n-grams of all texts in a row, and where each text begins, with the end."""
     data, offsets = text_buffer(texts)
@@ -61,22 +77,26 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     parts = chunked(data, offsets, np.flatnonzero(space[:-1] & ~space[1:]) + 1 if len(data) else np.zeros(0, np.int64))
     if not len(parts.codes):
         return np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    numbers: dict[str, int] = {}
-    words = [c.decode().strip() for c in parts.distinct.to_pylist()]
-    same = np.array([numbers.setdefault(w, len(numbers)) for w in words])[parts.codes]
-    forms = np.array([xxhash.xxh64_intdigest(word_form(w)) for w in words], np.uint64)[parts.codes]
+    words = pc.utf8_trim_whitespace(parts.distinct.cast(pa.large_string())).dictionary_encode()
+    same = words.indices.to_numpy(zero_copy_only=False).astype(np.int64)[parts.codes]
+    words = words.dictionary
+    forms = _hashes(map(word_form, _strings(words)))[same]
+    terms = _hashes(_strings(pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]+", "")))[same]
     first = np.zeros(len(same), bool)
     first[parts.starts[:-1][np.diff(parts.starts) > 0]] = True
-    pairs = np.where(first, -1, same * len(numbers) + np.roll(same, 1))
+    # The number of the text keeps pairs of neighbouring texts apart.
+    pairs = np.where(first, -1, (np.cumsum(first) * len(words) + same) * len(words) + np.roll(same, 1))
     repeated = np.zeros(len(same), np.uint64)
     for back in range(1, REPEAT_REACH + 1):
         repeated[back:] |= ((pairs[back:] == pairs[:-back]) & (pairs[back:] >= 0)).astype(np.uint64)
     repeated[1:] += np.uint64(2) * ((same[1:] == same[:-1]) & ~first[1:])
-    before = np.where(first, np.uint64(0), np.roll(forms, 1))
-    one = (forms + repeated) * _MIX
-    two = ((one ^ before) * _MIX) ^ (one >> np.uint64(32))
-    buckets = np.stack([one * _MIX, two * _MIX], axis=1) >> np.uint64(64 - BUCKETS.bit_length() + 1)
-    return buckets.ravel().astype(np.int64), 2 * parts.starts
+    ngrams = []
+    for own, last in ((forms + repeated, forms), (~terms, terms)):
+        one = own * _MIX
+        two = ((one ^ np.where(first, np.uint64(0), np.roll(last, 1))) * _MIX) ^ (one >> np.uint64(32))
+        ngrams += [one * _MIX, two * _MIX]
+    buckets = np.stack(ngrams, axis=1) >> np.uint64(64 - BUCKETS.bit_length() + 1)
+    return buckets.ravel().astype(np.int64), len(ngrams) * parts.starts
 
 
 def ngram_counts(docs: DataFrame) -> np.ndarray:
@@ -96,6 +116,13 @@ def ngram_counts(docs: DataFrame) -> np.ndarray:
     return total
 
 
+def log_ratio(found: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Log of ``found`` by ``expected`` counts, less what chance explains."""
+    ratio = np.log((found + 1) / (expected + 1))
+    doubt = DOUBT / np.sqrt(np.minimum(found, expected) + 1)
+    return np.sign(ratio) * np.maximum(np.abs(ratio) - doubt, 0)
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Log ratios of the two n-gram models by bucket, and the least log weight of a good document."""
@@ -108,6 +135,20 @@ class QualityModel:
         return np.diff(np.concatenate([[0.0], np.cumsum(self.log_ratios[buckets])])[starts])
 
 
+def held_out_weights(texts: pa.Array, good: np.ndarray, target: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    """Log weights of labelled texts, each by the counts ``target`` without its own share in them.
+
+    Their own words would lift good texts above equally good ones without a label.
+    """
+    buckets, starts = features(texts)
+    sizes = np.diff(starts)
+    pairs, own = np.unique(np.repeat(np.arange(len(sizes)), sizes) * BUCKETS + buckets, return_counts=True)
+    text, bucket = pairs // BUCKETS, pairs % BUCKETS
+    share = (target.sum() - sizes * good) / raw.sum()
+    ratios = log_ratio(target[bucket] - own * good[text], raw[bucket] * share[text])
+    return np.bincount(text, own * ratios, len(sizes))
+
+
 def best_cutoff(weights: np.ndarray, good: np.ndarray) -> float:
     """The log weight from which on documents are taken for good, with the least loss on labelled ones."""
     order = np.argsort(weights, kind="stable")
@@ -137,8 +178,16 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
     target, raw = ngram_counts(labelled.where("good")), ngram_counts(docs)
     if not target.sum():
         return QualityModel(np.zeros(BUCKETS), -np.inf)
-    ratios = np.log((target + 1) / (target.sum() + BUCKETS)) - np.log((raw + 1) / (raw.sum() + BUCKETS))
-    scored = with_log_weight(labelled, QualityModel(ratios, 0.0), "good").toPandas()
+    ratios = log_ratio(target, raw * (target.sum() / raw.sum()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in by_size(batch, "text", TEXT_AT_ONCE):
+                good = part.column("good").to_numpy(zero_copy_only=False)
+                weights = held_out_weights(part.column("text"), good, target, raw)
+                yield pa.RecordBatch.from_arrays([part.column("good"), pa.array(weights)], ["good", "log_weight"])
+
+    scored = labelled.mapInArrow(run, "good boolean, log_weight double").toPandas()
     good = scored["good"].to_numpy(bool)
     return QualityModel(ratios, best_cutoff(scored["log_weight"].to_numpy(), good) if not good.all() else -np.inf)
 

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cohortlens.llm import chat, nearest, quality, sharding
@@ -123,6 +124,29 @@ def test_good_documents_stay(spark):
     assert not {r[0] for r in rows if not r[3]} & ids
 
 
+def test_bad_documents_in_ordinary_sentences_go(spark):
+    # Made-up adverts, written just like the made-up good documents.
+    pick = random.Random(12)
+    shared = ["the", "of", "and", "small", "under", "with", "new", "old"]
+    told = [["river", "stone", "house", "garden"], ["casino", "bonus", "cheap", "winner"]]
+    rows = []
+    for i in range(1200):
+        bad = int(i % 6 == 0)
+        text = " ".join(pick.choice(pick.choice([shared, told[bad]])) for _ in range(pick.randint(20, 80)))
+        rows.append((i, text.capitalize() + ".", 1 - bad))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, good) for i, _, good in rows if i % 5 < 2], "doc_id long, quality int")
+    kept = {r["doc_id"] for r in quality.resample(docs, labels).collect()}
+    assert kept == {i for i, _, good in rows if good}
+
+
+def test_ngrams_of_a_text_do_not_depend_on_its_neighbours():
+    texts = ["one two three", "one two four", None, "One two, one two."]
+    together, starts = quality.features(pa.array(texts))
+    for text, a, b in zip(texts, starts, starts[1:], strict=False):
+        assert quality.features(pa.array([text], pa.string()))[0].tolist() == together[a:b].tolist()
+
+
 def test_without_labels_everything_stays(spark):
     docs = spark.createDataFrame([r[:2] for r in quality_rows(20)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
