@@ -38,7 +38,7 @@ DOUBT = 3.0
 REPEAT_REACH = 16
 #: Bytes of text turned into n-grams at once; they take about 30 times as much memory.
 TEXT_AT_ONCE = 2 << 20
-#: Losing a good document weighs as much as keeping so many bad ones.
+#: Losing a good document weighs as much as keeping so many bad ones, and more where bad labels outnumber good ones.
 LOSS_OF_GOOD = 4.0
 
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -150,16 +150,19 @@ def held_out_weights(texts: pa.Array, good: np.ndarray, target: np.ndarray, raw:
 
 
 def best_cutoff(weights: np.ndarray, good: np.ndarray) -> float:
-    """The log weight from which on documents are taken for good, with the least loss on labelled ones."""
+    """The log weight from which on documents are taken for good, with the least loss on labelled ones.
+
+    Losing all good ones weighs at least ``LOSS_OF_GOOD`` times as much as
+    keeping all bad ones, so at most a quarter of the good ones lie below.
+    """
     order = np.argsort(weights, kind="stable")
     weights, good = weights[order], good[order]
-    lost = np.concatenate([[0], np.cumsum(good)]) * LOSS_OF_GOOD
+    loss_of_good = LOSS_OF_GOOD * max(1.0, (~good).sum() / good.sum())
+    lost = np.concatenate([[0], np.cumsum(good)]) * loss_of_good
     kept_bad = (~good).sum() - np.concatenate([[0], np.cumsum(~good)])
     cut = int(np.argmin(lost + kept_bad))
     if cut == 0:
         return -np.inf
-    if cut == len(weights):
-        return np.inf
     # Nearer to the good ones: short bad documents have log weights just below theirs.
     return float(weights[cut] - (weights[cut] - weights[cut - 1]) / 4)
 

@@ -140,6 +140,14 @@ def test_bad_documents_in_ordinary_sentences_go(spark):
     assert kept == {i for i, _, good in rows if good}
 
 
+def test_most_good_documents_stay_among_many_bad_ones():
+    good = np.arange(1100) % 11 == 0
+    weights = np.arange(1100.0)
+    assert (weights[good] >= quality.best_cutoff(weights, good)).mean() >= 0.75
+    weights[good] += 2000
+    assert 1099 < quality.best_cutoff(weights, good) <= 2000
+
+
 def test_ngrams_of_a_text_do_not_depend_on_its_neighbours():
     texts = ["one two three", "one two four", None, "One two, one two."]
     together, starts = quality.features(pa.array(texts))
