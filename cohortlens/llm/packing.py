@@ -26,6 +26,8 @@ SENTENCE_CUT = 16
 INNER_CUT = 64
 #: Places inside a sentence where a cut may fall are so many tokens apart.
 INNER_STEP = 256
+#: Cost of each sequence at the end of a partition, in padding tokens, against many tiny ones.
+SHORT_SEQUENCE = 64
 
 
 def choose_cuts(places: list[int], costs: list[int], length: int) -> list[int]:
@@ -57,6 +59,28 @@ def choose_cuts(places: list[int], costs: list[int], length: int) -> list[int]:
     return cuts[::-1]
 
 
+def choose_last_cuts(costs: list[int], length: int) -> list[int]:
+    """Ends of the sequences that use up the last ``len(costs) - 1`` tokens, at most ``length``, at least cost.
+
+    A cut at position k costs ``costs[k]``. Lengths that are powers of two need
+    no padding; the last sequence may have any length and is then padded.
+    """
+    left = len(costs) - 1
+    total, back = [0], [0]
+    for k in range(1, left + 1):
+        cost, best = min((total[k - (1 << b)], k - (1 << b)) for b in range(min(k, length).bit_length()))
+        total.append(cost + costs[k] + SHORT_SEQUENCE)
+        back.append(best)
+    padded = min(range(left), key=lambda k: total[k] - (left - k), default=0)
+    if left and total[padded] + length - (left - padded) + costs[left] + SHORT_SEQUENCE < total[left]:
+        back[left] = padded
+    k, cuts = left, []
+    while k:
+        cuts.append(k)
+        k = back[k]
+    return cuts[::-1]
+
+
 class Packer:
     """Packs the documents of one partition, a batch at a time."""
 
@@ -88,11 +112,10 @@ class Packer:
         return self._emit(choose_cuts(self.places.tolist(), self.costs.tolist(), self.length))
 
     def finish(self) -> list:
-        """The pieces of the rest, cut into lengths that are powers of two and need no padding."""
-        left, cuts = len(self.ids), [0]
-        while cuts[-1] < left:
-            cuts.append(cuts[-1] + min(self.length, 1 << ((left - cuts[-1]).bit_length() - 1)))
-        return self._emit(cuts[1:])
+        """The pieces of the rest, in few sequences that are cut between documents or sentences where possible."""
+        costs = np.full(len(self.ids) + 1, INNER_CUT)
+        costs[self.places] = self.costs
+        return self._emit(choose_last_cuts(costs.tolist(), self.length))
 
     def _emit(self, cuts: list[int]) -> list:
         """Pieces up to the last cut, which then becomes position 0."""
@@ -132,9 +155,9 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = 4096)
     id alone. Each id lies in exactly one piece. Returns per piece ``doc_id``,
     ``start`` (ids of its document before it), ``length``, ``doc_tokens``,
     ``sequence_id``, ``offset`` (its place in the sequence) and ``ids`` (32-bit
-    little-endian). Sequences never span partitions. Each partition ends in
-    sequences whose lengths are powers of two, for batches of that shape; all
-    others are to be padded to ``length``. ``length`` is a power of two.
+    little-endian). Sequences never span partitions. Each partition may
+    end in sequences whose lengths are powers of two, for batches of that shape;
+    all others are to be padded to ``length``. ``length`` is a power of two.
     """
     if length < 1 or length & (length - 1):
         raise ValueError("length must be a power of two")

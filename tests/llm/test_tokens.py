@@ -108,6 +108,16 @@ def test_cuts_cost_least():
         assert cost(cuts, places, costs, 8) == min(cheapest(places, costs, 8, end) for end in ends)
 
 
+def test_last_cuts_avoid_tiny_sequences_and_cut_sentences():
+    inner = packing.INNER_CUT
+    assert packing.choose_last_cuts([0] + [inner] * 510 + [0], 512) == [511]
+    assert packing.choose_last_cuts([0] * 9, 512) == [8]
+    # A document ends after 64 of 320 tokens.
+    costs = [0 if k in (64, 320) else inner for k in range(321)]
+    assert packing.choose_last_cuts(costs, 4096) == [64, 320]
+    assert packing.choose_last_cuts([0], 512) == []
+
+
 def test_token_files_follow_the_ids(spark, docs, texts):
     path = new_folder(spark, "token-test")
     token_files.write_tokens(docs, path, WORDS, end_id=1)
