@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from cohortlens.llm.storage import checkpointed
 
 #: A bucket with more entries splits.
-BUCKET_ENTRIES = 1_000_000
+BUCKET_ENTRIES = 20_000
 #: Hash bits that the directory uses at most; it has up to 2 ** 12 = 4,096 slots.
 DIRECTORY_BITS = 12
 
@@ -61,11 +61,13 @@ def write_index(docs: DataFrame, path: str, bucket_entries: int = BUCKET_ENTRIES
     )
     entries = checkpointed(groups.select("key", F.sha2("content", 256).alias("text_sha256"), "keep_id", "group_size"))
     # At most 4,096 rows, one per slot of the directory.
-    slots = F.broadcast(directory(entries, bucket_entries))
+    slots = checkpointed(directory(entries, bucket_entries))
+    # With a given number of partitions, small buckets aren't joined into one task again.
+    buckets = max(1, slots.select("bucket").distinct().count())
     (
-        entries.join(slots, _slot(F.col("key")) == F.col("slot"))
+        entries.join(F.broadcast(slots), _slot(F.col("key")) == F.col("slot"))
         .drop("slot")
-        .repartition("bucket")
+        .repartition(buckets, "bucket")
         .sortWithinPartitions("bucket", "key", "text_sha256")
         .write.partitionBy("bucket")
         .parquet(path)

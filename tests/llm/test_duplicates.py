@@ -58,6 +58,14 @@ def test_exact_groups(spark, docs, texts, bucket_entries):
     assert len(sizes) == 1 or bucket_entries == 10
 
 
+def test_ordinary_tables_split_into_buckets(spark):
+    path = new_folder(spark, "index-test")
+    exact_dedup.write_index(spark.range(100_000).selectExpr("id AS doc_id", "string(id) AS text"), path)
+    index = exact_dedup.read_index(spark, path)
+    assert index.count() == 100_000
+    assert index.select("bucket").distinct().count() >= 5
+
+
 def slow_fingerprint(text: str) -> int:
     words = [w for w in re.split("[\x20\x09-\x0d]+", text) if w]
     shingles = [" ".join(words[k : k + 3]) for k in range(max(1, len(words) - 2))] if words else []
