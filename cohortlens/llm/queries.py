@@ -1,4 +1,4 @@
-"""Runnable jobs over the tables ``documents``, ``embeddings``, ``labels`` and ``conversations``.
+"""Runnable jobs over the tables ``documents``, ``embeddings``, ``pages`` and ``labels``.
 
 Each takes a session and the folder of the Parquet tables. Tokenizer files come
 from the folder that the environment variable ``TOKENIZER_DIR`` names.
@@ -11,8 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cohortlens.llm import (
+    alignment,
     encoding,
     exact_dedup,
+    main_text,
     nearest,
     packing,
     quality,
@@ -105,3 +107,19 @@ def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that quality resampling keeps, with their log weights."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return quality.resample(docs, table(spark, tables_dir, "labels")).select("doc_id", "log_weight")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, with a digest of the groups."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = alignment.align(table(spark, tables_dir, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = aligned.withColumn("groups_sha256", digest).drop("groups")
+    return alignment.weigh_links(aligned, alignment.PieceTokenizer(files[1]).size).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps"
+    )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.main_text(table(spark, tables_dir, "pages"))
