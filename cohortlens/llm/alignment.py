@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -31,6 +31,10 @@ from cohortlens.llm.storage import checkpointed, new_folder
 
 #: The character that vocabulary files write for a blank.
 BLANK = "▁"
+#: Text aligned at once, in bytes; a longer text is aligned alone.
+BATCH_BYTES = 5 << 19
+#: Words that a tokenizer takes at once.
+WORDS_AT_ONCE = 1 << 14
 #: Statistics of at most so many id pairs are broadcast, some 50 MB.
 BROADCAST_PAIRS = 1 << 20
 
@@ -102,9 +106,14 @@ class Vocabulary:
         return self.spelled.take(ids.values).joined(ids.offsets)
 
 
-def _flat(ids: list[list[int]]) -> Lists:
-    lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-    return Lists.of_lengths(np.fromiter(chain.from_iterable(ids), np.int64, int(lengths.sum())), lengths)
+def _flat(texts: list[str], encode: Callable[[list[str]], list[list[int]]]) -> Lists:
+    """The ids of each text, encoded in portions so that the libraries' own results stay small."""
+    values, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for start in range(0, len(texts), WORDS_AT_ONCE):
+        ids = encode(texts[start : start + WORDS_AT_ONCE])
+        lengths.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+        values.append(np.fromiter(chain.from_iterable(ids), np.int64, int(lengths[-1].sum())))
+    return Lists.of_lengths(np.concatenate(values), np.concatenate(lengths))
 
 
 class ByteTokenizer(Vocabulary):
@@ -127,7 +136,8 @@ class ByteTokenizer(Vocabulary):
         super().__init__(spelled)
 
     def encode(self, texts: list[str]) -> Lists:
-        return _flat([e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        encode = self.tokenizer.encode_batch_fast
+        return _flat(texts, lambda part: [e.ids for e in encode(part, add_special_tokens=False)])
 
 
 class PieceTokenizer(Vocabulary):
@@ -147,7 +157,8 @@ class PieceTokenizer(Vocabulary):
 
     def encode(self, texts: list[str]) -> Lists:
         # The model sets a blank before every text; behind it and a line feed, texts are cut as they are.
-        return _flat([ids[2:] for ids in self.model.encode(["\n" + t for t in texts], num_threads=1)])
+        encode = self.model.encode
+        return _flat(texts, lambda part: [ids[2:] for ids in encode(["\n" + t for t in part], num_threads=1)])
 
 
 @lru_cache(maxsize=2)
@@ -209,8 +220,13 @@ def _joined(texts: pa.Array, starts: np.ndarray, separator: str) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), texts), separator)
 
 
+@lru_cache(maxsize=2)
+def _decimals(size: int) -> pa.Array:
+    return pa.array(map(str, range(size)))
+
+
 def _group_texts(a: Tokens, b: Tokens, aligned: Aligned, names: pa.Array) -> pa.Array:
-    """Each string's groups as ``a1,a2|b1;a3|b2,b3``: decimal ids in order."""
+    """Each string's groups as ``a1,a2|b1;a3|b2,b3``: decimal ids (``names``) in order."""
     groups = np.arange(int(aligned.starts[-1]) + 1)
     first = _joined(names.take(pa.array(a.ids)), np.searchsorted(aligned.group_of_a, groups), ",")
     second = _joined(names.take(pa.array(b.ids)), np.searchsorted(aligned.group_of_b, groups), ",")
@@ -264,7 +280,7 @@ def align(docs: DataFrame, first_file: str, second_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = _load(first_file, second_file)
         for batch in batches:
-            for part in by_size(batch, "text"):
+            for part in by_size(batch, "text", BATCH_BYTES):
                 columns = [part.column("doc_id"), *_aligned_texts(part.column("text"), *tokenizers)]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
 
@@ -288,10 +304,9 @@ def _aligned_texts(texts: pa.Array, first: ByteTokenizer, second: PieceTokenizer
     links_before = np.concatenate([[0], np.cumsum(aligned.links.values)])[aligned.links.offsets]
     edges = (a.starts, b.starts, aligned.starts, overlaps.starts[a.starts], links_before)
     counts = [_sums(np.diff(x)[parts.codes], parts.starts) * whole_text for x in edges]
-    names = pa.array(map(str, range(max(first.size, second.size))))
     in_text = np.repeat(whole_text, np.diff(parts.starts))
     codes, text = parts.codes[in_text], np.repeat(np.arange(len(texts)), np.diff(parts.starts))[in_text]
-    lines = _group_texts(a, b, aligned, names).take(pa.array(codes))
+    lines = _group_texts(a, b, aligned, _decimals(max(first.size, second.size))).take(pa.array(codes))
     groups = _joined(lines, np.searchsorted(text, np.arange(len(texts) + 1)), ";")
     # Words count once per text before their links are written out.
     used = Csr.of(text, codes, np.ones(len(codes), np.int64), (len(texts), len(spelled)))
