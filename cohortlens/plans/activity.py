@@ -28,21 +28,18 @@ def _active_by(tables, params: ReportParams, period_col, period_name: str) -> Da
         "install_id_unique1",
         "revenues_usd",
     )
-    keys = [period_name, *ACTIVE_KEYS]
-    if params.advertiser_id is None:
-        keys = ["advertiser_id", *keys]
-    return active_users(rows, keys)
+    return active_users(rows, [*params.tenant_keys, period_name, *ACTIVE_KEYS])
 
 
 def daily_active_users(tables, params: ReportParams) -> DataFrame:
     """Daily distinct users, paying users and revenue per app, install
-    publisher and (hidden) network of one tenant. Rows may look alike when two
+    publisher and (hidden) network. Rows may look alike when two
     groups differ only in app or network."""
-    params.require_tenant()
     agg = _active_by(tables, params, day_of("log_created"), "date")
     agg = site_names(agg, tables, params.advertiser_id)
     agg = publisher_attrs(agg, tables, "install_publisher_id", {"name": "install_publisher_name"})
     return agg.select(
+        *params.tenant_keys,
         "date",
         "site_name",
         "install_publisher_id",
@@ -58,6 +55,7 @@ def _ids_report(tables, params: ReportParams, period_col) -> DataFrame:
     agg = site_names(agg, tables, params.advertiser_id)
     agg = publisher_attrs(agg, tables, "install_publisher_id", {"name": "install_publisher_name"})
     return agg.select(
+        *params.tenant_keys,
         "date",
         "site_id",
         "site_name",
@@ -73,13 +71,11 @@ def _ids_report(tables, params: ReportParams, period_col) -> DataFrame:
 def monthly_active_users(tables, params: ReportParams) -> DataFrame:
     """Monthly users, payers and revenue with all ids shown; a window that
     cuts a month gives that month's partial counts."""
-    params.require_tenant()
     return _ids_report(tables, params, month_start("log_created"))
 
 
 def active_users_daily_detail(tables, params: ReportParams) -> DataFrame:
     """The monthly measures per calendar day (grouped by date, not timestamp)."""
-    params.require_tenant()
     return _ids_report(tables, params, day_of("log_created"))
 
 
@@ -87,8 +83,8 @@ def weekly_active_users(tables, params: ReportParams) -> DataFrame:
     """Weekly events and distinct users by install publisher, device and the
     raw revenue amount (a grouping key, not a sum); app and named event are hidden
     keys, so these user counts do not add up to weekly users."""
-    params.require_tenant()
     rows = conversions(tables, params, types=("open", "event")).select(
+        *params.tenant_keys,
         week_label("log_created").alias("week"),
         "install_publisher_id",
         "device_type",
@@ -98,13 +94,15 @@ def weekly_active_users(tables, params: ReportParams) -> DataFrame:
         "events",
         "install_id_unique1",
     )
-    keys = ["week", "install_publisher_id", "device_type", "site_id", "site_event_id", "revenues_usd"]
+    ids = ["install_publisher_id", "device_type", "site_id", "site_event_id", "revenues_usd"]
+    keys = [*params.tenant_keys, "week", *ids]
     per_user = rows.groupBy(*keys, "install_id_unique1").agg(F.sum("events").alias("events"))
     agg = per_user.groupBy(*keys).agg(
         F.sum("events").alias("events"), F.count("install_id_unique1").alias("weekly_users")
     )
     agg = publisher_attrs(agg, tables, "install_publisher_id", {"name": "publisher"})
     return agg.select(
+        *params.tenant_keys,
         "week",
         "publisher",
         "device_type",

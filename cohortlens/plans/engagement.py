@@ -27,11 +27,11 @@ def reengagement_clicks(tables, params: ReportParams) -> DataFrame:
     Rows are first reduced per (day, partner id, campaign id, app id, clicked
     touch), then named; names of different ids merge in the second grouping.
     """
-    params.require_tenant()
     rows = conversions(tables, params, debug=False, test=False, types=("open", "event"), window_col=None)
     rows = in_window(paid_reengagement(rows), "reengagement_created", params.start, params.end)
     is_click = F.col("reengagement_attributable_type") == "click"
     per_touch = rows.groupBy(
+        *params.tenant_keys,
         day_of("reengagement_created").alias("Date"),
         "reengagement_publisher_id",
         "campaign_id",
@@ -42,6 +42,7 @@ def reengagement_clicks(tables, params: ReportParams) -> DataFrame:
     named = tenant_names(named, tables, "campaigns", "campaign_id", "campaign", params.advertiser_id)
     named = site_names(named, tables, params.advertiser_id, out="Apps")
     named = named.select(
+        *params.tenant_keys,
         "Date",
         F.coalesce("Partner", F.lit(ORGANIC)).alias("Partner"),
         F.coalesce("campaign", F.lit(ORGANIC)).alias("campaign"),
@@ -49,7 +50,7 @@ def reengagement_clicks(tables, params: ReportParams) -> DataFrame:
         "click_id",
         "reengagements",
     )
-    return named.groupBy("Date", "Partner", "campaign", "Apps").agg(
+    return named.groupBy(*params.tenant_keys, "Date", "Partner", "campaign", "Apps").agg(
         F.count_distinct("click_id").alias("clicks"),
         F.sum("reengagements").cast("bigint").alias("Reengagements"),
     )
@@ -58,9 +59,9 @@ def reengagement_clicks(tables, params: ReportParams) -> DataFrame:
 def engagement_by_event(tables, params: ReportParams) -> DataFrame:
     """Daily opens, event rows and installs per app, event type, named event
     and effective publisher. ``event_count`` counts rows of type 'event'."""
-    params.require_tenant()
     rows = conversions(tables, params, types=None)
     agg = rows.groupBy(
+        *params.tenant_keys,
         "site_id",
         "event_type",
         "site_event_id",
@@ -74,8 +75,9 @@ def engagement_by_event(tables, params: ReportParams) -> DataFrame:
     agg = site_names(agg, tables, params.advertiser_id)
     agg = tenant_names(agg, tables, "site_events", "site_event_id", "site_event_name", params.advertiser_id)
     agg = publisher_attrs(agg, tables, "publisher_id", {"name": "publisher_name"})
+    tenant = F.col("advertiser_id") if params.tenant_keys else F.lit(params.advertiser_id)
     return agg.select(
-        F.lit(params.advertiser_id).cast("bigint").alias("advertiser_id"),
+        tenant.cast("bigint").alias("advertiser_id"),
         "site_name",
         "event_type",
         "site_event_name",

@@ -332,6 +332,11 @@ def refresh_all_reports(spark, tables_dir):
     return _refresh(spark, tables_dir, list(REPORTS))
 
 
+def refresh_all_tenants(spark, tables_dir):
+    store = DatasetStore(spark, storage_root(spark))
+    return refresh.refresh_all_tenants(store, _t(spark, tables_dir), default_params(None))
+
+
 def monthly_backfill_all_reports(spark, tables_dir):
     store = DatasetStore(spark, storage_root(spark))
     return refresh.monthly_backfill(store, _t(spark, tables_dir), DEFAULT_TENANT, month_windows(LOG_START, LOG_END))

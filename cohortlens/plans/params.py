@@ -29,8 +29,8 @@ def parse_iso_date(value: str | dt.date) -> dt.date:
 class ReportParams:
     """Tenant and inclusive date window of a report run.
 
-    ``advertiser_id=None`` means every tenant in one run; reports that support it
-    then key their output by ``advertiser_id`` as well, all others refuse it.
+    ``advertiser_id=None`` means every tenant in one run; reports then key their
+    output by ``advertiser_id`` as well.
     """
 
     advertiser_id: int | None
@@ -56,18 +56,10 @@ class ReportParams:
     def for_tenant(self, advertiser_id: int | None) -> ReportParams:
         return replace(self, advertiser_id=advertiser_id)
 
-    def require_tenant(self) -> None:
-        """Refuse a run over all tenants, whose rows the report would mix."""
-        if self.advertiser_id is None:
-            raise ValueError("this report covers one tenant at a time; give an advertiser id")
-
-    # Timestamp bounds as zone-less literals, so filters compare like with like and
-    # reach the Parquet scan as pushed predicates.
-    def lower(self) -> Column:
-        return ts_literal(self.start)
-
-    def upper(self, days_after_end: int = 1) -> Column:
-        return ts_literal(self.end + dt.timedelta(days=days_after_end))
+    @property
+    def tenant_keys(self) -> list[str]:
+        """The tenant column where rows of several tenants must be kept apart."""
+        return ["advertiser_id"] if self.advertiser_id is None else []
 
 
 def ts_literal(day: dt.date) -> Column:

@@ -13,16 +13,19 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.expressions import day_of
-from cohortlens.functions.filters import in_window, of_types, valid_traffic
+from cohortlens.functions.filters import between_ts, for_tenant, in_window, of_types, valid_traffic
 from cohortlens.operators.aggregates import active_users
 from cohortlens.plans.activity import ACTIVE_KEYS, DAILY_COLUMNS, finish_daily_all_tenants
 from cohortlens.plans.params import ReportParams, date_literal
-from cohortlens.plans.registry import REPORT_SCHEMAS, REPORTS, run_report
+from cohortlens.plans.registry import CONVERSION_COLUMNS, CONVERSION_TIMES, REPORT_SCHEMAS, REPORTS, run_report
 from cohortlens.sources.datasets import DatasetStore
 
 log = logging.getLogger(__name__)
@@ -76,6 +79,36 @@ def refresh_report(
     return store.read(name)
 
 
+def log_slice(log: DataFrame, reports: list[str], params: ReportParams) -> DataFrame:
+    """The rows and columns of the conversion log that ``reports`` read, for the tenant and window of ``params``."""
+    wanted = {CONVERSION_TIMES[r] for r in reports}
+    times = [between_ts(col, params.start, params.end + dt.timedelta(days=days)) for col, days in sorted(wanted)]
+    rows = for_tenant(log, params.advertiser_id).filter(reduce(lambda a, b: a | b, times))
+    if {col for col, _ in wanted} == {"log_created"}:
+        # The same bound on the stored date prunes whole days.
+        rows = in_window(rows, "log_created", params.start, params.end, max(days for _, days in wanted))
+    columns = {"advertiser_id"}.union(*[CONVERSION_COLUMNS[r] for r in reports])
+    return valid_traffic(rows, debug=False, test=False).select(*[c for c in log.columns if c in columns])
+
+
+@contextmanager
+def shared_scan(store: DatasetStore, tables, reports: list[str], params: ReportParams) -> Iterator:
+    """Tables whose conversion log is read once for several ``reports``: a stored slice of it serves them all.
+
+    A report that needs every tenant's conversions reads the log itself.
+    """
+    sharing = [r for r in reports if params.advertiser_id is None or r != "assisted_installs"]
+    if len(sharing) < 2:
+        yield lambda report: tables
+        return
+    log, delete = store.keep_slice(log_slice(tables.table("log_conversions"), sharing, params))
+    narrowed = tables.with_table("log_conversions", log)
+    try:
+        yield lambda report: narrowed if report in sharing else tables
+    finally:
+        delete()
+
+
 def refresh_module(
     store: DatasetStore,
     tables,
@@ -87,28 +120,58 @@ def refresh_module(
     """Refresh ``reports`` in order for the tenant of ``params``; one row per
     report with the row count of its stored dataset after the run.
 
-    Each report reads the logs with its own tenant and time filters, so a window
-    never costs a pass over the whole history.
+    The conversion log is read once, for the tenant, window and columns that the
+    reports need; they share what was read.
 
     A failing report keeps its previous dataset and window (its count is that of
     the previous dataset, NULL if none) and does not stop the others.
     """
     names = dataset_names or {r: r for r in reports}
     store = store.for_tenant(params.advertiser_id)
-    results: list[tuple[str, int | None]] = []
-    for report in reports:
-        target = names[report]
-        try:
-            if not force and _unchanged(store, target, params):
-                rows = store.read(target).count()
-            else:
-                df = run_report(report, tables, params)
-                rows = store.replace(target, df, REPORT_SCHEMAS[report], params.start, params.end)
-        except Exception:
-            log.exception("refresh of %s failed; keeping its previous dataset", target)
-            rows = store.read(target).count() if store.exists(target) else None
-        results.append((report, rows))
-    return store.spark.createDataFrame(results, ROWS_SCHEMA)
+    stale = [r for r in reports if force or not _unchanged(store, names[r], params)]
+    with shared_scan(store, tables, stale, params) as tables_of:
+        for report in stale:
+            try:
+                df = run_report(report, tables_of(report), params)
+                store.replace(names[report], df, REPORT_SCHEMAS[report], params.start, params.end)
+            except Exception:
+                log.exception("refresh of %s failed; keeping its previous dataset", names[report])
+    rows = dict(store.latest().filter("version IS NOT NULL").select("report_name", "rows_written").collect())
+    return store.spark.createDataFrame([(r, rows.get(names[r])) for r in reports], ROWS_SCHEMA)
+
+
+def refresh_all_tenants(
+    store: DatasetStore, tables, params: ReportParams, reports: list[str] | None = None, force: bool = True
+) -> DataFrame:
+    """Refresh ``reports`` (default: all) for every tenant that has an app; one row per tenant and report.
+
+    Each report runs once for all tenants, over one shared slice of the log,
+    and its rows are stored apart per tenant, with a window each. Without
+    ``force``, tenants whose stored window is the same keep what they have. A
+    failing report keeps its previous datasets and doesn't stop the others.
+    """
+    names, everyone = list(reports or REPORTS), params.for_tenant(None)
+    # One row per tenant.
+    tenants = sorted(r[0] for r in tables.table("sites").select("advertiser_id").distinct().collect())
+    same = (F.col("range_start") == date_literal(params.start)) & (F.col("range_end") == date_literal(params.end))
+    stored = store.latest(all_tenants=True).filter(same & (F.col("outcome") == "ok") & F.col("version").isNotNull())
+    fresh = set() if force else {tuple(r) for r in stored.select("report_name", "advertiser_id").collect()}
+    stale = {name: [t for t in tenants if (name, t) not in fresh] for name in names}
+    due = [name for name in names if stale[name]]
+    with shared_scan(store, tables, due, everyone) as tables_of:
+        for name in due:
+            try:
+                df = run_report(name, tables_of(name), everyone)
+                store.replace_by_tenant(name, df, REPORT_SCHEMAS[name], stale[name], params.start, params.end)
+            except Exception:
+                log.exception("refresh of %s failed; keeping its previous datasets", name)
+    written = store.latest(all_tenants=True).filter("version IS NOT NULL")
+    every = store.spark.createDataFrame([(t, n) for t in tenants for n in names], "advertiser_id bigint, report string")
+    return every.join(
+        written.select("advertiser_id", F.col("report_name").alias("report"), "rows_written"),
+        ["advertiser_id", "report"],
+        "left",
+    )
 
 
 def monthly_backfill(

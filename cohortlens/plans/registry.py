@@ -98,6 +98,48 @@ REPORT_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+_ACTIVE = "advertiser_id log_status debug_mode test_profile_id log_type log_created site_id install_publisher_id"
+
+# Columns of the conversion log that each report reads.
+CONVERSION_COLUMNS: dict[str, set[str]] = {
+    name: set(cols.split())
+    for name, cols in {
+        "assisted_installs": "log_id is_reengagement log_status debug_mode log_created",
+        "acquisition_funnel": "advertiser_id log_status log_created install_publisher_id campaign_id site_id "
+        "installs opens events",
+        "reengagement_clicks": "advertiser_id log_status log_type reengagement_publisher_id reengagement_created "
+        "reengagement_attributable_type reengagement_attributable_id_unique1 reengagement_id log_id campaign_id site_id",
+        "engagement_by_event": f"{_ACTIVE} event_type site_event_id reengagement_publisher_id opens installs",
+        "lifetime_value": "advertiser_id log_status log_type install_created log_created site_id package_name "
+        "reengagement_publisher_id install_publisher_id install_interval_day installs events revenues_usd costs",
+        "lifetime_value_geo": "advertiser_id log_status log_type install_created country_code region_code "
+        "postal_code installs events revenues_usd costs opens",
+        "retention_24h": f"{_ACTIVE} install_created package_name campaign_id install_id_unique1",
+        "cohort_revenue": "advertiser_id log_status debug_mode test_profile_id install_created log_created site_id "
+        "install_publisher_id revenues_usd events",
+        "daily_active_users": f"{_ACTIVE} install_ad_network_id install_id_unique1 revenues_usd",
+        "device_funnel": "advertiser_id log_status debug_mode test_profile_id log_created reengagement_publisher_id "
+        "install_publisher_id device_type device_carrier costs installs events opens revenues_usd",
+        "install_ltv_curve": f"{_ACTIVE} install_id_unique1 install_interval_day installs revenues_usd events",
+        "monthly_active_users": f"{_ACTIVE} install_ad_network_id install_id_unique1 revenues_usd",
+        "active_users_daily_detail": f"{_ACTIVE} install_ad_network_id install_id_unique1 revenues_usd",
+        "reengagement_value_curve": "advertiser_id log_status debug_mode test_profile_id log_type log_created "
+        "is_reengagement log_id site_id package_name reengagement_publisher_id reengagement_ad_network_id "
+        "reengagement_id reengagement_interval_day reengagement_attributable_type revenues_usd",
+        "weekly_active_users": f"{_ACTIVE} device_type site_event_id revenues_usd events install_id_unique1",
+    }.items()
+}
+
+# Rows of the conversion log that each report reads: the time that must lie in its
+# window, and how many days after the window's end still count.
+CONVERSION_TIMES: dict[str, tuple[str, int]] = {name: ("log_created", 1) for name in REPORTS} | {
+    "reengagement_clicks": ("reengagement_created", 1),
+    "lifetime_value": ("install_created", 1),
+    "lifetime_value_geo": ("install_created", 1),
+    "retention_24h": ("install_created", 1),
+    "cohort_revenue": ("install_created", 1),
+    "install_ltv_curve": ("log_created", 30),
+}
 
 # Named, ordered groups of reports refreshed together.
 MODULES: dict[str, list[str]] = {

@@ -194,7 +194,7 @@ def test_late_rows_touch_only_their_days(spark, store, tables):
     store.replace("dau", activity.daily_active_users_all_tenants(by_date), day="date")
     before = set(store.read("dau").inputFiles())
     refresh.apply_late_rows(store, "dau", by_date, log.filter(F.col("log_date") == F.lit(day)), batch="b1")
-    changed = before ^ set(spark.read.parquet(store.path("dau", store.current_version("dau"))).inputFiles())
+    changed = before ^ set(store.read("dau").inputFiles())
     assert changed and all("/date=2026-04-10/" in file for file in changed)
 
 
@@ -286,14 +286,129 @@ def test_text_timestamps_ignore_the_session_zone(spark):
     assert found == ["2026-03-08 02:30:00", "2026-03-08 02:30:00.250000", "None"]
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["reengagement_clicks", "engagement_by_event", "daily_active_users", "monthly_active_users",
-     "active_users_daily_detail", "device_funnel", "weekly_active_users"],
-)
-def test_reports_of_one_tenant_refuse_all(tables, name):
-    with pytest.raises(ValueError, match="one tenant"):
-        run_report(name, tables, P.for_tenant(None))
+@pytest.mark.parametrize("name", list(REPORTS))
+def test_reports_of_all_tenants_hold_each_tenants_own(all_tenants, name):
+    store, tables = all_tenants
+    for tenant in (117, 103):
+        params = P.for_tenant(tenant)
+        expected = run_report(name, tables, params)
+        if name == "assisted_installs":
+            expected = expected.filter(F.col("advertiser_id") == tenant)
+        own = store.for_tenant(tenant).read(name)
+        assert own.columns == REPORT_SCHEMAS[name].names
+        assert rows_of(own) == rows_of(expected)
+
+
+@pytest.fixture(scope="module")
+def all_tenants(spark, tables):
+    store = DatasetStore(spark, tempfile.mkdtemp(prefix="store-"))
+    done = refresh.refresh_all_tenants(store, tables, P.for_tenant(None)).collect()
+    apps = tables.table("sites").select("advertiser_id").distinct().count()
+    assert len(done) == apps * len(REPORTS) and all(r["rows_written"] is not None for r in done)
+    return store, tables
+
+
+def test_refresh_of_all_tenants_reuses_and_isolates(spark, store, tables, monkeypatch):
+    name, other = "daily_active_users", "acquisition_funnel"
+    refresh.refresh_report(store, tables, name, P)
+    version = store.current_version(name)
+
+    def broken(t, p):
+        raise RuntimeError("made-up failure for the test")
+
+    monkeypatch.setitem(registry.REPORTS, other, broken)
+    done = refresh.refresh_all_tenants(store, tables, P, [name, other], force=False).collect()
+    rows = {(r["advertiser_id"], r["report"]): r["rows_written"] for r in done}
+    assert store.current_version(name) == version  # this tenant's window was stored already
+    assert rows[117, name] == store.read(name).count()
+    assert rows[103, name] == run_report(name, tables, P.for_tenant(103)).count()
+    assert rows[117, other] is None and not store.exists(other)
+
+
+def test_module_reads_one_bounded_slice_of_the_log(stored_by_date, store, monkeypatch):
+    scans = []
+    keep = DatasetStore.keep_slice
+
+    def watched(self, df):
+        scans.append(df._jdf.queryExecution().executedPlan().toString())
+        sliced, delete = keep(self, df)
+        span = sliced.agg(F.min("log_created"), F.max("log_created")).first()
+        assert span[0].date() >= P.start and span[1].date() <= P.end
+        assert "device_carrier" not in sliced.columns
+        return sliced, delete
+
+    monkeypatch.setattr(DatasetStore, "keep_slice", watched)
+    read = []
+
+    def spied(name, tables, params):
+        read.append(tables.table("log_conversions").inputFiles())
+        return run_report(name, tables, params)
+
+    monkeypatch.setattr(refresh, "run_report", spied)
+    refresh.refresh_module(store, stored_by_date, registry.MODULES["UA"], P)
+    assert len(scans) == 1 and "PartitionFilters: [isnotnull(log_date" in scans[0]
+    assert read[0] == read[1] and all("/slices/" in file for file in read[0])
+    assert not os.path.exists(read[0][0].removeprefix("file://"))
+
+
+def stops_before_record(monkeypatch):
+    def stopped(self, rows):
+        raise RuntimeError("made-up stop for the test")
+
+    monkeypatch.setattr(DatasetStore, "_record", stopped)
+
+
+def test_stopped_append_changes_nothing(spark, store, tables, monkeypatch):
+    name, first, second = "daily_active_users", P.with_window("2026-04-01", "2026-04-15"), P.with_window("2026-04-16", "2026-04-30")
+    before = rows_of(refresh.refresh_report(store, tables, name, first))
+    more = run_report(name, tables, second)
+    with monkeypatch.context() as patched:
+        stops_before_record(patched)
+        with pytest.raises(RuntimeError):
+            store.append(name, more, second.start, second.end)
+    assert rows_of(refresh.refresh_report(store, tables, name, first)) == before
+    for _ in range(2):  # the repeated load is known by its name
+        store.append(name, more, second.start, second.end, batch="second half")
+        assert rows_of(store.read(name)) == rows_of(run_report(name, tables, P))
+
+
+def test_stopped_renewal_of_days_changes_nothing(spark, store, monkeypatch):
+    day = F.to_date(F.concat(F.lit("2026-04-0"), F.col("id") + 1)).alias("date")
+    store.replace("numbers", spark.range(4).select("id", day), day="date")
+    before = rows_of(store.read("numbers"))
+    newer = spark.range(1, 3).select((F.col("id") + 10).alias("id"), day)
+    with monkeypatch.context() as patched:
+        stops_before_record(patched)
+        with pytest.raises(RuntimeError):
+            store.replace_days("numbers", newer, "date", "b")
+    assert rows_of(store.read("numbers")) == before
+    reader = store.read("numbers")
+    store.replace_days("numbers", newer, "date", "b")
+    assert rows_of(reader) == before  # a reader keeps the rows it began with
+    assert sorted(r["id"] for r in store.read("numbers").collect()) == [0, 3, 11, 12]
+    store.append("numbers", spark.range(8, 9).select("id", day))
+    assert sorted(r["id"] for r in store.read("numbers").collect()) == [0, 3, 8, 11, 12]
+
+
+def test_expired_versions_leave_the_disk(spark):
+    now = [dt.datetime(2026, 7, 1)]
+    store = DatasetStore(spark, tempfile.mkdtemp(prefix="store-"), clock=lambda: now[0])
+    day = F.when(F.col("id") < 5, F.lit("2026-04-01")).otherwise(F.lit("2026-04-02")).cast("date").alias("date")
+    store.replace("log", spark.range(10).select("id", day), day="date")
+    first = store.read("log").inputFiles()
+    now[0] = dt.datetime(2026, 7, 2)
+    store.replace_days("log", spark.range(3).select("id", day), "date", "b")
+    now[0] = dt.datetime(2026, 7, 9)
+    assert not any(r["due"] for r in store.expire(dt.timedelta(days=7, seconds=1)).collect())
+    # Versions of other runs are named, but left alone.
+    other = DatasetStore(spark, store.root, clock=lambda: now[0])
+    assert [(r["number"], r["due"], r["deleted"]) for r in sorted(other.expire(dt.timedelta(days=7)).collect(), key=lambda r: r["number"])] == [(1, True, False), (2, False, False)]
+    done = {r["number"]: r["deleted"] for r in store.expire(dt.timedelta(days=7)).collect()}
+    assert done == {1: True, 2: False}
+    left = [os.path.exists(file.removeprefix("file://")) for file in first]
+    assert left == ["date=2026-04-02" in file for file in first]  # the second version still needs this day
+    assert sorted(r["id"] for r in store.read("log").collect()) == [0, 1, 2, 5, 6, 7, 8, 9]
+    assert not any(r["deleted"] for r in store.expire(dt.timedelta(days=7)).collect())
 
 
 def test_command_line_refreshes_a_module(spark, tables, capsys):
