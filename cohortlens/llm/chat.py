@@ -44,9 +44,29 @@ def text_part(text: Column) -> Column:
     )
 
 
-def _written(part: Column) -> Column:
-    placeholder = F.concat(F.lit("<|"), part["kind"], F.lit("|>"))
-    return F.when(part["kind"] == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(placeholder)
+def _written(parts: Column) -> Column:
+    """Placeholders and escaped texts in order.
+
+    Neighbouring texts are joined before they are escaped, so that no control
+    string can be put together from their pieces.
+    """
+    plain = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+
+    def add(so_far: Column, part: Column) -> Column:
+        placeholder = F.concat(F.lit("<|"), part["kind"], F.lit("|>"))
+        text = F.concat(so_far["open"], F.coalesce(part["text"], F.lit("")))
+        closed = F.concat(so_far["done"], escape(so_far["open"]), placeholder)
+        return F.when(
+            part["kind"] == "text", F.struct(so_far["done"].alias("done"), text.alias("open"))
+        ).otherwise(F.struct(closed.alias("done"), F.lit("").alias("open")))
+
+    return F.aggregate(parts, plain, add, lambda end: F.concat(end["done"], escape(end["open"])))
+
+
+def _known(part: Column) -> Column:
+    """``part``, if its kind is one of those above; the job fails at any other."""
+    unknown = F.raise_error(F.concat(F.lit("unknown kind of content part: "), part["kind"]))
+    return F.when(part["kind"].isin("text", *TOKENS_PER_UNIT), part).otherwise(unknown.cast("void"))
 
 
 def _attachment(turn: Column, part: Column) -> Column:
@@ -67,12 +87,12 @@ def format_chats(turns: DataFrame) -> DataFrame:
     ``length``, in characters: what assistants say) and ``attachments`` in
     order (``place`` of the turn from 1, ``kind``, ``reference``, ``tokens``).
     Turns follow ``turn``; equal ones follow role and text, and repeated rows
-    are all kept. Null roles and parts are empty.
+    are all kept. Null roles and parts are empty. A part of another kind fails the job.
     """
     role = F.coalesce(F.col("role"), F.lit(""))
-    parts = F.filter(F.coalesce(F.col("parts"), F.array()), lambda p: p["kind"].isNotNull())
+    parts = F.transform(F.filter(F.coalesce(F.col("parts"), F.array()), lambda p: p["kind"].isNotNull()), _known)
     header = F.concat(F.lit(TURN_START), escape(role, _ROLE_ESCAPES), F.lit("\n"))
-    said = F.array_join(F.transform(parts, _written), "")
+    said = _written(parts)
     rows = turns.select("conv_id", "turn", role.alias("role"), parts.alias("parts"), header.alias("header"), said.alias("said"))
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "said")
     length = F.length("header") + F.length("said") + F.lit(len(TURN_END))
