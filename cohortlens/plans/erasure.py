@@ -34,7 +34,8 @@ def erase_users(store: DatasetStore, tables, requests: DataFrame, request: str)
     way the remaining rows become its new version in ``store``, unchanged and
     with their repeats. ``request`` names the erasure: run again under the same
     name, it goes on with the logs that weren't finished and removes nothing
-    from the others. Earlier versions are for a retention job to delete.
+    from the others. Once all logs are done the lists of ids are emptied too. Earlier
+    versions stay until :meth:`~cohortlens.sources.datasets.DatasetStore.expire` deletes them.
 
     Returns per log ``table_name``, ``rows_before``, ``rows_removed`` and ``rows_after``.
     """
@@ -67,6 +68,9 @@ def erase_users(store: DatasetStore, tables, requests: DataFrame, request: str)
             kept = logs[name].join(ids, F.col(ERASED_BY[name]) == F.col("id"), "left_anti")
             after = store.replace(name, kept, batch=request)
         counts.append((name, before, before - after, after))
+    for name, ids in gone.items():
+        if not ids.isEmpty():
+            store.replace(f"erasures/{request}/{name}", ids.limit(0))
     return store.spark.createDataFrame(
         counts, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint"
     )

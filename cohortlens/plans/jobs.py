@@ -280,6 +280,10 @@ def user_growth_weekly(spark, tables_dir):
     return users.user_growth_weekly(_t(spark, tables_dir))
 
 
+def rolling_active_users(spark, tables_dir):
+    return users.rolling_active_users(_t(spark, tables_dir))
+
+
 def touch_to_install_latency(spark, tables_dir):
     return credit.touch_to_install_latency(_t(spark, tables_dir))
 

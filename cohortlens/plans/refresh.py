@@ -24,6 +24,7 @@ from cohortlens.functions.expressions import day_of
 from cohortlens.functions.filters import between_ts, for_tenant, in_window, of_types, valid_traffic
 from cohortlens.operators.aggregates import active_users
 from cohortlens.plans.activity import ACTIVE_KEYS, DAILY_COLUMNS, finish_daily_all_tenants
+from cohortlens.plans.cohorts import ltv_activity, ltv_anchors, ltv_curve_from
 from cohortlens.plans.params import ReportParams, date_literal
 from cohortlens.plans.registry import CONVERSION_COLUMNS, CONVERSION_TIMES, REPORT_SCHEMAS, REPORTS, run_report
 from cohortlens.sources.datasets import DatasetStore
@@ -242,3 +243,45 @@ def apply_late_rows(store: DatasetStore, name: str, tables, new_rows: DataFrame,
             renewed = finish_daily_all_tenants(active_users(rows, ["advertiser_id", "date", *ACTIVE_KEYS]), tables)
             store.replace_days(name, renewed, "date", batch)
     return store.read(name).select(*DAILY_COLUMNS)
+
+
+COHORT = ["advertiser_id", "site_id", "install_publisher_id", "date"]
+
+
+def _by_cohort(rows: DataFrame, cohorts: DataFrame, how: str) -> DataFrame:
+    """``rows`` whose cohort is among ``cohorts`` (``left_semi``) or isn't (``left_anti``); NULL is a value like others."""
+    same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(cohorts[c]) for c in COHORT])
+    return rows.join(cohorts, same, how)
+
+
+def apply_late_ltv_rows(
+    store: DatasetStore, name: str, tables, new_rows: DataFrame, params: ReportParams, batch: str
+) -> DataFrame:
+    """Bring stored install LTV curves of all tenants up to date with a load of late rows.
+
+    ``tables`` must already include the new rows in its conversion log, and the
+    dataset be stored by ``date``. A late row reaches the cohorts of every
+    install of its user, whether it is an install itself or activity. Only
+    those cohorts are recomputed, from the rows of their own users; all others keep
+    their stored rows. A load already applied (same ``batch``) is a no-op.
+    """
+    if store.batch(name) != batch:
+        everyone, log = params.for_tenant(None), tables.table("log_conversions")
+        user = ["advertiser_id", "install_id_unique1"]
+        anchors = ltv_anchors(log, everyone)
+        late_users = ltv_activity(new_rows, everyone).select(*user).distinct()
+        # Read three times below; at most one row per cohort.
+        reached, delete = store.keep_slice(anchors.join(late_users, user, "left_semi").select(*COHORT).distinct())
+        try:
+            # One row per calendar day.
+            days = [r["date"] for r in reached.select("date").distinct().collect()]
+            if days:
+                renewed = _by_cohort(anchors, reached, "left_semi")
+                activity = ltv_activity(log.join(renewed.select(*user).distinct(), user, "left_semi"), everyone)
+                curves = ltv_curve_from(renewed, activity, tables, everyone)
+                stored = store.read(name)
+                kept = _by_cohort(stored.filter(F.col("date").isin(days)), reached, "left_anti")
+                store.replace_days(name, kept.unionByName(curves.select(*kept.columns)), "date", batch)
+        finally:
+            delete()
+    return store.read(name).select(*REPORT_SCHEMAS["install_ltv_curve"].names)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.expressions import to_double, week_label
+from cohortlens.functions.expressions import day_of, to_double, week_label
 from cohortlens.functions.filters import of_types, valid_traffic
+from cohortlens.operators.sets import stack_measures
 
 USER = ["advertiser_id", "site_id", "install_id_unique1"]
 SESSION_GAP_MINUTES = 30
@@ -44,6 +45,59 @@ def user_sessions(tables, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     )
 
 
+def _changes(active_days: DataFrame, measure: str, days: int) -> DataFrame:
+    """When users of an app begin and cease to have been active within ``days`` days: 1 and -1 per ``date``.
+
+    Days of a user that lie closer together than that make up one stretch, so
+    a user counts once however often they come.
+    """
+    in_order = Window.partitionBy(*USER).orderBy("date")
+    gap = F.datediff("date", F.lag("date").over(in_order))
+    until = F.datediff(F.lead("date").over(in_order), "date")
+    edges = active_days.select(
+        "advertiser_id",
+        "site_id",
+        F.array_compact(
+            F.array(
+                F.when(gap.isNull() | (gap > days), F.struct("date", F.lit(1).alias("change"))),
+                F.when(until.isNull() | (until > days), F.struct(F.date_add("date", days).alias("date"), F.lit(-1).alias("change"))),
+            )
+        ).alias("edges"),
+    )
+    edge = edges.select("advertiser_id", "site_id", F.explode("edges").alias("edge"))
+    return edge.select("advertiser_id", "site_id", "edge.date", F.col("edge.change").alias(measure))
+
+
+def rolling_active_users(tables, days: int = 28) -> DataFrame:
+    """Per app and day: exact users, and paying users, active on any of the last ``days`` days.
+
+    The log is first reduced to the days of each user. Every user adds
+    one where a stretch of activity begins and takes it away ``days`` days after it ends, so no
+    row is copied to the windows that it lies in. Days without activity of their own
+    have a row as long as someone counts.
+    """
+    paid = F.coalesce(F.max(F.col("revenues_usd") > 0), F.lit(False)).alias("paid")
+    active_days = _active_rows(tables).groupBy(*USER, day_of("log_created").alias("date")).agg(paid)
+    app = ["advertiser_id", "site_id"]
+    users, payers = _changes(active_days, "users", days), _changes(active_days.filter("paid"), "paying_users", days)
+    changes = stack_measures(users, payers, [*app, "date"]).groupBy(*app, "date").agg(
+        F.sum("users").alias("users"), F.sum("paying_users").alias("paying_users")
+    )
+    in_order = Window.partitionBy(*app).orderBy("date")
+    # The last activity of anyone ends the table: the latest change lies ``days`` days behind it.
+    latest = changes.agg(F.date_sub(F.max("date"), days).alias("latest"))
+    levels = changes.select(
+        *app,
+        "date",
+        F.lead("date").over(in_order).alias("next"),
+        F.sum("users").over(in_order).alias("users"),
+        F.sum("paying_users").over(in_order).alias("paying_users"),
+    )
+    levels = levels.crossJoin(F.broadcast(latest)).filter((F.col("users") > 0) & (F.col("date") <= F.col("latest")))
+    until = F.least(F.date_sub("next", 1), F.col("latest"))
+    return levels.select(*app, F.explode(F.sequence("date", until)).alias("date"), "users", "paying_users")
+
+
 def user_growth_weekly(tables) -> DataFrame:
     """Per app and week: users that are new, stayed, came back or were lost.
 
@@ -121,3 +175,21 @@ SELECT advertiser_id, site_id, week, COUNT(*) FILTER (WHERE here AND first = wee
 FROM per_user GROUP BY 1, 2, 3
 HAVING COUNT(*) FILTER (WHERE here OR was) > 0
 """
+
+
+ROLLING_ACTIVE_USERS_SQL = """
+WITH active AS (
+  SELECT advertiser_id, site_id, install_id_unique1, CAST(log_created AS DATE) AS day,
+         COALESCE(MAX(revenues_usd > 0), FALSE) AS paid
+  FROM log_conversions
+  WHERE log_status = 'approved' AND debug_mode = 0 AND test_profile_id = 0
+    AND log_type IN ('install', 'open', 'event') AND install_id_unique1 IS NOT NULL
+  GROUP BY 1, 2, 3, 4
+), days AS (
+  SELECT CAST(UNNEST(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY)) AS DATE) AS date FROM active
+)
+SELECT advertiser_id, site_id, date, COUNT(DISTINCT install_id_unique1) AS users,
+       COUNT(DISTINCT install_id_unique1) FILTER (WHERE paid) AS paying_users
+FROM days JOIN active ON day BETWEEN date - 27 AND date
+GROUP BY 1, 2, 3
+"""

@@ -198,6 +198,26 @@ def test_late_rows_touch_only_their_days(spark, store, tables):
     assert changed and all("/date=2026-04-10/" in file for file in changed)
 
 
+def test_late_rows_renew_only_the_ltv_cohorts_they_reach(spark, store, tables):
+    log, everyone, name = tables.table("log_conversions"), P.for_tenant(None), "curves"
+    late = F.col("log_id") % 50 == 0
+    early = tables.with_table("log_conversions", log.filter(~late))
+    store.replace(name, run_report("install_ltv_curve", early, everyone), day="date")
+    for batch in ("b1", "b1", "b2"):
+        done = refresh.apply_late_ltv_rows(store, name, tables, log.filter(late), everyone, batch)
+        assert rows_of(done) == rows_of(run_report("install_ltv_curve", tables, everyone))
+    # A cohort that no late row reaches isn't computed again, even from a changed log.
+    one = run_report("install_ltv_curve", tables, everyone).select("site_id", "install_publisher_id", "date").first()
+    user = log.filter("log_type = 'install' AND log_status = 'approved' AND install_id_unique1 IS NOT NULL").filter(
+        F.to_date("log_created") == one["date"]
+    )
+    changed = tables.with_table("log_conversions", log.withColumn("events", F.col("events") + 1))
+    after = refresh.apply_late_ltv_rows(store, name, changed, user.limit(1), everyone, "b3")
+    before = {tuple(r) for r in run_report("install_ltv_curve", tables, everyone).collect()}
+    renewed = {r[:7] for r in map(tuple, after.collect()) if r not in before}
+    assert 0 < len(renewed) <= 3
+
+
 def test_monthly_backfill_rows_equal_each_month_report(spark, store, tables):
     names = ["daily_active_users", "install_ltv_curve"]
     windows = month_windows(dt.date(2026, 4, 1), dt.date(2026, 5, 31))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +39,27 @@ def test_erasure_removes_users_and_what_refers_to_them(spark, store, sf0001):
         assert [r["rows_removed"] for r in erase_users(store, tables, requests, request).collect()] == [0] * 4
 
 
+def test_no_file_holds_an_erased_user_after_the_grace_period(spark, sf0001):
+    now = [dt.datetime(2026, 7, 1)]
+    store = DatasetStore(spark, tempfile.mkdtemp(prefix="store-"), clock=lambda: now[0])
+    tables = TableSet(spark, sf0001)
+    log = tables.table("log_conversions")
+    store.replace("log_conversions", log)
+    requests = log.select("install_id_unique1").na.drop().distinct().orderBy("install_id_unique1").limit(20)
+    erased = [r[0] for r in requests.collect()]
+    erase_users(store, tables, requests, "first")
+    now[0] += dt.timedelta(days=30)
+    store.expire(dt.timedelta(days=30))
+    files = glob.glob(f"{store.root}/datasets/**/*.parquet", recursive=True)
+    assert files and erased
+    for file in files:
+        held = pq.read_table(file)
+        for column in {"install_id_unique1", "id"} & set(held.column_names):
+            if "log_attrib" not in file and "attribution_touches" not in file:
+                assert not set(held[column].to_pylist()) & set(erased), file
+    assert store.read("log_conversions").count() > 0
+
+
 def test_interrupted_erasure_goes_on(spark, store, sf0001, monkeypatch):
     tables = TableSet(spark, sf0001)
     requests = tables.table("log_conversions").filter("test_profile_id > 0").select("install_id_unique1")
