@@ -8,6 +8,7 @@ import re
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from cohortlens.llm import exact_dedup, simhash
 from cohortlens.llm.components import connected_components
@@ -40,22 +41,46 @@ def lowered(text: str | None) -> str:
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
-@pytest.mark.parametrize("bucket_entries", [1_000_000, 10])
-def test_exact_groups(spark, docs, texts, bucket_entries):
+def one_of_seven(content):
+    """A hash with many collisions, all of them among its last bits."""
+    return F.pmod(F.xxhash64(content), F.lit(7))
+
+
+@pytest.mark.parametrize(
+    ("bucket_entries", "hash_text"), [(1_000_000, F.xxhash64), (10, F.xxhash64), (1, F.xxhash64), (2, one_of_seven)]
+)
+def test_exact_groups(spark, docs, texts, bucket_entries, hash_text):
     path = new_folder(spark, "index-test")
-    exact_dedup.write_index(docs, path, bucket_entries)
+    exact_dedup.write_index(docs, path, bucket_entries, hash_text)
     index = exact_dedup.read_index(spark, path)
     groups: dict[str, list[int]] = {}
     for i, t in texts.items():
         groups.setdefault(lowered(t), []).append(i)
-    expected = {
+    expected = [
         (i, max(g), len(g), i == max(g), hashlib.sha256(t.encode()).hexdigest()) for t, g in groups.items() for i in g
-    }
-    assert {tuple(r) for r in exact_dedup.look_up(docs, index).collect()} == expected
-    sizes = [r["count"] for r in index.groupBy("bucket").count().collect()]
-    assert sum(sizes) == len(groups)
+    ]
+    assert sorted(map(tuple, exact_dedup.look_up(docs, index, hash_text).collect())) == sorted(expected)
+    sizes = [r["n"] for r in index.groupBy("bucket").agg(F.count_distinct("key").alias("n")).collect()]
+    assert index.count() == len(groups)
     assert max(sizes) <= bucket_entries
-    assert len(sizes) == 1 or bucket_entries == 10
+    # A bucket has one owner.
+    places = index.select("bucket", F.input_file_name().alias("file")).distinct()
+    assert places.count() == len(sizes)
+    assert bucket_entries < 1_000_000 or len(sizes) <= 2
+
+
+def test_the_directory_grows_as_deep_as_it_must(spark):
+    # Hashes that differ only behind their first 40 bits.
+    keys = spark.range(64).select((F.col("id") * (1 << 18)).alias("key"))
+    bits = exact_dedup._depth(keys, 4)
+    assert bits == 64 - 20
+    assert exact_dedup.directory(keys, bits, 4).select("bucket").distinct().count() == 16
+
+
+def test_an_index_of_no_texts(spark, docs):
+    path = new_folder(spark, "index-test")
+    exact_dedup.write_index(docs.limit(0), path)
+    assert exact_dedup.look_up(docs.limit(0), exact_dedup.read_index(spark, path)).count() == 0
 
 
 def test_ordinary_tables_split_into_buckets(spark):
@@ -115,9 +140,9 @@ def test_links_connect_all_near_prints(spark, max_bits):
 
 
 def test_components_of_chains_and_stars(spark):
-    links = [(k, k + 1) for k in range(100, 140)] + [(7, k) for k in range(200, 260)] + [(9, 9), (3, 2), (2, 3)]
+    links = [(k, k + 1) for k in range(100, 140)] + [(7, k) for k in range(200, 460)] + [(9, 9), (3, 2), (2, 3)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert found == {**{k: 100 for k in range(101, 141)}, **{k: 7 for k in range(200, 260)}, 3: 2}
+    assert found == {**{k: 100 for k in range(101, 141)}, **{k: 7 for k in range(200, 460)}, 3: 2}
 
 
 def test_no_documents(spark):
