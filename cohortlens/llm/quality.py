@@ -24,14 +24,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cohortlens.llm.chunks import by_size, chunked, text_buffer
-from cohortlens.llm.storage import checkpointed, free_name
+from cohortlens.llm.storage import checkpointed, free_name, stored
 
 #: Hash buckets of the n-gram models.
 BUCKETS = 1 << 18
 #: Labelled documents that the target model and the cut-off are fitted on, at most.
 LABEL_SAMPLE = 20_000
-#: Log weights count so many times more than the noise; at 1, documents near the cut-off are often swapped.
-SHARPNESS = 16.0
 #: Standard errors by which the log ratio of an n-gram is drawn towards 0.
 DOUBT = 3.0
 #: Words count as repeated if the same two stood at most so many words before.
@@ -233,27 +231,22 @@ def _gumbel(seed: int) -> Column:
     return -F.log(-F.log(uniform))
 
 
-def resample(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
-    """The good documents among ``docs``, with all their columns and ``log_weight``.
+def resample(docs: DataFrame, labels: DataFrame, seed: int = 0, columns: list[str] | None = None) -> DataFrame:
+    """The good documents among ``docs``, with ``columns`` (``doc_id`` among them; default: all) and ``log_weight``.
 
     As many documents stay as have a log weight above the model's cut-off:
-    those whose sharpened log weight and noise add up to most. Rows tied with
-    the last all stay, repeated rows among them. Without labels everything
-    stays. If ``docs`` has a column ``log_weight``, the new one gets
+    those whose log weight and noise add up to most. Another ``seed`` draws
+    others near the cut-off. Every text is weighed once, and the result stored.
+    Rows tied with the last all stay, repeated rows among them. Without labels
+    everything stays. If ``columns`` has a ``log_weight``, the new one gets
     underscores behind its name.
     """
-    model = fit(docs, labels)
-    # 2 ** 20 steps to one unit keep ties to repeated rows; log weights stay far below 2 ** 38.
-    priority = F.floor((F.col("log_weight") * SHARPNESS + _gumbel(seed)) * F.lit(2.0**20))
-    drawn = checkpointed(
-        with_log_weight(docs.select("doc_id", "text"), model, "doc_id").select(
-            priority.alias("priority"), (F.col("log_weight") >= model.cutoff).alias("good")
-        )
-    )
-    wanted = drawn.where("good").count()
-    name = free_name("log_weight", docs.columns)
-    weighted = with_log_weight(docs, model, *docs.columns, name=name)
+    columns = columns or docs.columns
+    model, name = fit(docs, labels), free_name("log_weight", columns)
+    weighed = stored(with_log_weight(docs, model, *columns, name=name))
+    wanted = weighed.where(F.col(name) >= model.cutoff).count()
     if not wanted:
-        return weighted.where(F.lit(False))
-    least = kth_largest(drawn.select("priority"), wanted)
-    return weighted.where(F.floor((F.col(name) * SHARPNESS + _gumbel(seed)) * F.lit(2.0**20)) >= least)
+        return weighed.where(F.lit(False))
+    # 2 ** 20 steps to one unit keep ties to repeated rows; log weights stay far below 2 ** 42.
+    priority = F.floor((F.col(name) + _gumbel(seed)) * F.lit(2.0**20))
+    return weighed.where(priority >= kth_largest(weighed.select(priority.alias("priority")), wanted))

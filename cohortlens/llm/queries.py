@@ -105,8 +105,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that quality resampling keeps, with their log weights."""
-    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    return quality.resample(docs, table(spark, tables_dir, "labels")).select("doc_id", "log_weight")
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    return quality.resample(docs, labels, columns=["doc_id"])
 
 
 def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,6 +32,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` as read back from compressed files in the shared folder; later steps read only the columns they need."""
+    path = new_folder(df.sparkSession, "stored")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def free_name(name: str, taken: list[str]) -> str:
     """``name``, with underscores behind it until no column of ``taken`` has it in any case."""
     used = {c.lower() for c in taken}

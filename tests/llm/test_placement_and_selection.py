@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import zlib
 from collections import Counter
@@ -179,6 +180,46 @@ def test_bad_documents_in_ordinary_sentences_go(spark):
     assert kept == {i for i, _, good in rows if good}
 
 
+def test_seeds_draw_different_documents_near_the_cutoff(spark):
+    # Made-up texts with 0 to 12 bad words among 12; the more, the more often they are labelled bad.
+    pick = random.Random(4)
+    told = [["river", "stone", "house", "garden"], ["casino", "bonus", "cheap", "winner"]]
+    rows = []
+    for i in range(1950):
+        bad = i % 13
+        words = [pick.choice(told[k < bad]) for k in range(12)]
+        pick.shuffle(words)
+        rows.append((i, " ".join(words), bad, int(pick.random() >= bad / 12)))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[3]) for r in rows if r[0] % 2], "doc_id long, quality int")
+    drawn = [{r["doc_id"] for r in quality.resample(docs, labels, seed, ["doc_id"]).collect()} for seed in (1, 1, 2)]
+    assert drawn[0] == drawn[1] != drawn[2]
+    for kept in drawn:
+        assert {r[0] for r in rows if r[2] == 0} <= kept
+        # Noise may lift a bad text now and then.
+        assert len({r[0] for r in rows if r[2] == 12} & kept) <= 15
+
+
+def test_log_weights_equal_those_of_plain_counts(spark):
+    rows = quality_rows(60)
+    docs = spark.createDataFrame([r[:2] for r in rows] + [(900, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[3]) for r in rows if r[0] % 2], "doc_id long, quality int")
+    model = quality.fit(docs, labels)
+    got = {r["doc_id"]: r["log_weight"] for r in quality.with_log_weight(docs, model, "doc_id").collect()}
+    ngrams = {r[0]: quality.features(pa.array([r[1]]))[0].tolist() for r in rows}
+    raw = Counter(b for found in ngrams.values() for b in found)
+    target = Counter(b for r in rows if r[0] % 2 and r[3] for b in ngrams[r[0]])
+    share = sum(target.values()) / sum(raw.values())
+    for i, found in ngrams.items():
+        weight = 0.0
+        for b in found:
+            ratio = math.log((target[b] + 1) / (raw[b] * share + 1))
+            doubt = quality.DOUBT / math.sqrt(min(target[b], raw[b] * share) + 1)
+            weight += math.copysign(max(abs(ratio) - doubt, 0), ratio)
+        assert got[i] == pytest.approx(weight, abs=1e-6)
+    assert got[900] == 0
+
+
 def test_most_good_documents_stay_among_many_bad_ones():
     good = np.arange(1100) % 11 == 0
     weights = np.arange(1100.0)
