@@ -180,8 +180,8 @@ def reengagement_touch_latency(tables, params: ReportParams) -> DataFrame:
     came within a minute (a sign of injected clicks), an hour, a day or later,
     how many precede their touch (bad data) and the mean latency in hours.
 
-    Touches are first reduced to one row per touch id (repeated deliveries are
-    copies), so the join moves one row per referenced touch.
+    Only touches behind these anchors are grouped, to one row per touch id
+    (repeated deliveries are copies).
     """
     anchors = of_types(
         valid_traffic(for_tenant(tables.table("log_conversions"), params.advertiser_id)).filter(
@@ -192,8 +192,10 @@ def reengagement_touch_latency(tables, params: ReportParams) -> DataFrame:
     anchors = in_window(anchors, "log_created", params.start, params.end).select(
         "reengagement_publisher_id", "reengagement_attributable_id_unique1", "log_created"
     )
+    wanted = anchors.select(F.col("reengagement_attributable_id_unique1").alias("log_id"))
     touches = (
         tables.table("log_attributables")
+        .join(wanted, "log_id", "left_semi")
         .groupBy(F.col("log_id").alias("touch_id"))
         .agg(F.min("log_created").alias("touched_at"))
     )

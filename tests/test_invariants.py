@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortlens import TableSet
 from cohortlens.functions.expressions import day_of, week_label
 from cohortlens.functions.filters import of_types, valid_traffic
-from cohortlens.plans import acquisition, activity, cohorts, jobs, quality
+from cohortlens.plans import acquisition, activity, cohorts, engagement, jobs, quality
 from tests.oracle import normalise
 
 P = jobs.default_params()
@@ -135,3 +135,10 @@ def test_large_lookups_fall_back_to_shuffle_joins(spark, tables):
     assert "ResolvedHint (strategy=broadcast)" not in logical
     missing = normalise(tuple(r) for r in quality.lookup_miss_counts(tiny_bound).collect())
     assert missing == normalise(tuple(r) for r in quality.lookup_miss_counts(tables).collect())
+
+
+@pytest.mark.parametrize("report", [acquisition.installs_without_attribution, engagement.reengagement_touch_latency])
+def test_whole_logs_are_reduced_before_they_are_grouped(tables, report):
+    plan = report(tables, P)._jdf.queryExecution().optimizedPlan().toString()
+    semi_join = plan.index("LeftSemi")
+    assert "Aggregate" not in plan[semi_join:] and "Aggregate" in plan[:semi_join]
