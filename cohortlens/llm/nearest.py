@@ -4,8 +4,9 @@ Both halves of a vector are quantised by codebooks of their own; a pair of
 centroids names a cell. A query visits cells in the order of their centroids'
 summed inner product with it, taken from a heap, until they hold enough
 vectors, and ranks the vectors found by their exact inner products. How many
-are enough is measured against brute force on a sample. Cells are stored in
-blocks of bounded size, which queries pass through in batches.
+are enough is measured on the true neighbours, in the whole table, of a few
+sample queries. Cells multiply with the table and are stored in blocks of
+bounded size; a query goes to the blocks that hold cells it visits.
 """
 
 from __future__ import annotations
@@ -20,13 +21,14 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cohortlens.llm.storage import checkpointed
 
-#: Vectors that codebooks and the search depth are fitted on, at most.
+#: Vectors that the codebooks are fitted on, at most.
 SAMPLE = 10_000
-#: Queries of the sample that measure recall.
+#: Queries of the sample that set the search depth.
 TRIALS = 200
-CENTROIDS = 16
-#: Share of the true neighbours that the search finds on the sample.
-RECALL = 0.96
+#: Centroids per half, at most; the sample holds about 40 vectors for each.
+MOST_CENTROIDS = 256
+#: Share of the true neighbours of the sample queries that the search finds.
+RECALL = 0.94
 BLOCK_VECTORS = 4_096
 _QUERIES_AT_ONCE = 256
 
@@ -53,13 +55,17 @@ def _nearest_center(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return np.argmin((centers**2).sum(axis=1) - 2 * points @ centers.T, axis=1)
 
 
+def centroids_for(rows: int) -> int:
+    """Centroids per half for a table of ``rows`` vectors: more and finer cells the larger it is."""
+    return int(np.clip(round(2 * np.cbrt(rows)), 8, MOST_CENTROIDS))
+
+
 @dataclass(frozen=True)
 class MultiIndex:
-    """Codebooks of the two halves, and the share of all vectors that a search looks at."""
+    """Codebooks of the two halves of a vector."""
 
     first: np.ndarray
     second: np.ndarray
-    share: float = 1.0
 
     @property
     def cells(self) -> int:
@@ -71,7 +77,7 @@ class MultiIndex:
         return a * len(self.second) + b
 
     def visits(self, query: np.ndarray, sizes: np.ndarray, enough: float) -> list[int]:
-        """Cells in descending order of summed inner products, until they hold ``enough`` vectors."""
+        """Filled cells in descending order of summed inner products, until they hold ``enough`` vectors."""
         half = self.first.shape[1]
         a, b = self.first @ query[:half], self.second @ query[half:]
         rows, columns = np.argsort(-a, kind="stable").tolist(), np.argsort(-b, kind="stable").tolist()
@@ -79,8 +85,10 @@ class MultiIndex:
         heap, found, held = [(-a[rows[0]] - b[columns[0]], 0, 0)], [], 0
         while heap and held < enough:
             _, i, j = heappop(heap)
-            found.append(rows[i] * len(b) + columns[j])
-            held += sizes[found[-1]]
+            cell = rows[i] * len(b) + columns[j]
+            if sizes[cell]:
+                found.append(cell)
+                held += sizes[cell]
             # (i, j + 1) follows (i, j); (i + 1, 0) follows (i, 0): every pair comes up once.
             if j + 1 < len(columns):
                 heappush(heap, (-a[rows[i]] - b[columns[j + 1]], i, j + 1))
@@ -89,22 +97,45 @@ class MultiIndex:
         return found
 
 
-def fit(sample: np.ndarray, neighbours: int) -> MultiIndex:
-    """Codebooks for ``sample`` (vectors in rows) and the share of it that yields the wanted recall."""
+def fit(sample: np.ndarray, centroids: int) -> MultiIndex:
+    """Codebooks of ``centroids`` entries for each half of ``sample`` (vectors in rows)."""
     half = sample.shape[1] // 2
-    index = MultiIndex(_centroids(sample[:, :half], CENTROIDS), _centroids(sample[:, half:], CENTROIDS))
-    cells = index.cell_of(sample)
-    sizes = np.bincount(cells, minlength=index.cells)
-    looked_at = []
-    for k in np.linspace(0, len(sample) - 1, min(TRIALS, len(sample))).astype(int):
-        scores = sample @ sample[k]
-        scores[k] = -np.inf
-        best = np.argsort(-scores)[: min(neighbours, len(sample) - 1)]
-        order = index.visits(sample[k], sizes, np.inf)
+    return MultiIndex(_centroids(sample[:, :half], centroids), _centroids(sample[:, half:], centroids))
+
+
+def search_depth(index: MultiIndex, sizes: np.ndarray, placed: DataFrame, ids: np.ndarray, queries: np.ndarray, neighbours: int) -> float:
+    """Vectors that a search must look at to find :data:`RECALL` of the true neighbours.
+
+    The neighbours of ``queries`` are sought among all rows of ``placed`` (with
+    ``vec_id``, ``embedding`` and ``cell``): each task keeps the best of its
+    rows, and at most ``len(queries) * neighbours`` rows come back.
+    """
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, cells = np.full((len(queries), neighbours), -np.inf), np.zeros((len(queries), neighbours), np.int32)
+        for batch in batches:
+            if not len(batch):
+                continue
+            found = queries @ _matrix(batch.column("embedding")).T
+            found[ids[:, None] == batch.column("vec_id").to_numpy()] = -np.inf
+            scores = np.hstack([scores, found])
+            cells = np.hstack([cells, np.broadcast_to(batch.column("cell").to_numpy(), found.shape)])
+            top = np.argpartition(-scores, neighbours - 1, axis=1)[:, :neighbours]
+            scores, cells = np.take_along_axis(scores, top, 1), np.take_along_axis(cells, top, 1)
+        query, place = np.nonzero(np.isfinite(scores))
+        columns = [pa.array(query.astype(np.int32)), pa.array(scores[query, place]), pa.array(cells[query, place])]
+        yield pa.RecordBatch.from_arrays(columns, ["query", "score", "cell"])
+
+    found = placed.select("vec_id", "embedding", "cell").mapInArrow(best, "query int, score double, cell int")
+    first = Window.partitionBy("query").orderBy(F.desc("score"), "cell")
+    found = found.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= neighbours)
+    looked_at, half = [], index.first.shape[1]
+    for query, group in found.select("query", "cell").toPandas().groupby("query"):
+        order = np.argsort(-np.add.outer(index.first @ queries[query][:half], index.second @ queries[query][half:]).ravel())
         before = np.empty(index.cells)
         before[order] = np.cumsum(sizes[order])
-        looked_at += before[cells[best]].tolist()
-    return MultiIndex(index.first, index.second, float(np.quantile(looked_at, RECALL)) / len(sample) if looked_at else 1.0)
+        looked_at += before[group["cell"]].tolist()
+    return float(np.quantile(looked_at, RECALL, method="higher")) if looked_at else float(sizes.sum())
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -156,8 +187,9 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int) -> DataFrame:
     if lengths is None:
         return vectors.sparkSession.createDataFrame([], schema)
     rows = rows.where(F.size("embedding") == lengths["length"])
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toPandas()
-    index = fit(np.array(sample["embedding"].tolist(), np.float64), neighbours)
+    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vec_id", "embedding").toPandas()
+    drawn = np.array(sample["embedding"].tolist(), np.float64)
+    index = fit(drawn, centroids_for(lengths["count"]))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,19 +198,19 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int) -> DataFrame:
 
     vector = rows.schema["embedding"].dataType.simpleString()
     placed = checkpointed(rows.mapInArrow(assign, f"vec_id long, embedding {vector}, asks boolean, cell int"))
-    # One count for each of at most 256 cells.
+    # One count for each of at most MOST_CENTROIDS ** 2 cells.
+    counts = placed.groupBy("cell").count().toPandas()
     sizes = np.zeros(index.cells, np.int64)
-    for cell, n in placed.groupBy("cell").count().collect():
-        sizes[cell] = n
-    enough = index.share * sizes.sum()
+    sizes[counts["cell"]] = counts["count"]
+    enough = search_depth(index, sizes, placed, sample["vec_id"].to_numpy()[:TRIALS], drawn[:TRIALS], neighbours)
     # Cells in order fill blocks; one that is larger than a block is spread over several.
-    starts = np.cumsum(sizes) - sizes
-    first_block = starts // BLOCK_VECTORS
+    first_block = (np.cumsum(sizes) - sizes) // BLOCK_VECTORS
     blocks = np.maximum(1, -(-sizes // BLOCK_VECTORS))
+    counts["first"], counts["spread"] = first_block[counts["cell"]], blocks[counts["cell"]]
 
-    spread = F.element_at(F.lit(blocks.tolist()), F.col("cell") + 1)
-    stored = placed.select(
-        (F.element_at(F.lit(first_block.tolist()), F.col("cell") + 1) + F.pmod(F.xxhash64("vec_id"), spread)).alias("block"),
+    blocks_of_cells = vectors.sparkSession.createDataFrame(counts[["cell", "first", "spread"]], "cell int, first long, spread long")
+    stored = placed.join(F.broadcast(blocks_of_cells), "cell").select(
+        (F.col("first") + F.pmod(F.xxhash64("vec_id"), "spread")).alias("block"),
         F.lit(0).alias("kind"),
         F.col("vec_id").alias("id"),
         F.col("embedding").alias("vector"),
@@ -190,11 +222,15 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int) -> DataFrame:
             out: dict[str, list] = {"block": [], "row": [], "visits": []}
             for k, query in enumerate(_matrix(batch.column("vec")) if len(batch) else []):
                 visits = np.array(index.visits(query, sizes, enough), np.int32)
-                last = first_block[visits] + blocks[visits]
-                touched = np.unique(np.concatenate([np.arange(a, b) for a, b in zip(first_block[visits], last)]))
+                # Every block of every visited cell, in order of blocks.
+                spread = blocks[visits]
+                nth = np.arange(spread.sum()) - np.repeat(np.cumsum(spread) - spread, spread)
+                at, cells = np.repeat(first_block[visits], spread) + nth, np.repeat(visits, spread)
+                order = np.argsort(at, kind="stable")
+                touched, begins = np.unique(at[order], return_index=True)
                 out["block"] += touched.tolist()
                 out["row"] += [k] * len(touched)
-                out["visits"] += [visits] * len(touched)
+                out["visits"] += np.split(cells[order], begins[1:])
             at = pa.array(out["row"], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [

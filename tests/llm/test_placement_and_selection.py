@@ -72,6 +72,28 @@ def test_few_or_no_vectors(spark):
     assert [tuple(r) for r in nearest.nearest(two, F.col("vec_id") == 1, 5).collect()] == [(1, 1, 2, 0.5)]
 
 
+def test_larger_tables_are_searched_in_smaller_shares(spark):
+    pick = np.random.default_rng(3)
+    shares = []
+    for n in (300, 6000):
+        vectors = pick.normal(size=(n, 8))
+        index = nearest.fit(vectors, nearest.centroids_for(n))
+        cells = index.cell_of(vectors)
+        sizes = np.bincount(cells, minlength=index.cells)
+        assert sorted(index.visits(vectors[0], sizes, np.inf)) == np.flatnonzero(sizes).tolist()
+        rows = [(k, v.tolist(), int(c)) for k, (v, c) in enumerate(zip(vectors, cells))]
+        placed = spark.createDataFrame(rows, "vec_id long, embedding array<double>, cell int")
+        depth = nearest.search_depth(index, sizes, placed, np.arange(100), vectors[:100], 5)
+        found = 0
+        for k in range(100):
+            scores = vectors @ vectors[k]
+            scores[k] = -np.inf
+            found += len({*np.argsort(-scores)[:5]} & {*np.flatnonzero(np.isin(cells, index.visits(vectors[k], sizes, depth)))})
+        assert found >= nearest.RECALL * 500
+        shares.append(depth / n)
+    assert shares[1] < 0.7 * shares[0]
+
+
 def test_neighbours_keep_double_precision(spark):
     frame = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.1, 0.0]), (3, [0.1 + 1e-12, 0.0])], "vec_id long, embedding array<double>")
     found = nearest.nearest(frame, F.col("vec_id") == 1, 1).collect()
