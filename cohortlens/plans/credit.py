@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.expressions import to_double
-from cohortlens.functions.filters import valid_traffic
+from cohortlens.functions.filters import of_types, valid_traffic
 from cohortlens.operators.aggregates import count_where
 
 REVENUE_DAYS = 30
+WINDOW_HOURS = 24
 
 
 def _installs(tables, *columns: str) -> DataFrame:
@@ -102,6 +103,43 @@ def multi_touch_credit(tables, revenue_days: int = REVENUE_DAYS) -> DataFrame:
     return stacked.groupBy("publisher_id").agg(*[F.sum(m).alias(m) for m in measures])
 
 
+def reattribute_installs(tables, window_hours: int = WINDOW_HOURS) -> DataFrame:
+    """How installs and their cost move between publishers if the last ad touch gets the credit.
+
+    The latest touch at most ``window_hours`` before an install wins, among
+    equally late ones that with the smallest id; clicks and impressions count
+    alike. An install without such a touch goes to publisher 0 (organic).
+    Repeated rows count once.
+    """
+    installs = of_types(valid_traffic(tables.table("log_conversions")), ("install",)).filter(F.col("is_reengagement") == 0)
+    installs = installs.select(
+        F.col("log_id").alias("conversion_id"), "advertiser_id", "install_publisher_id", "costs", F.col("log_created").alias("installed")
+    ).dropDuplicates(["conversion_id"])
+    credited = tables.table("log_attributions").filter(F.col("conversion_type") == "install")
+    touched = tables.table("attribution_touches").filter(F.col("touch_id").isNotNull())
+    touches = tables.table("log_attributables").select(F.col("log_id").alias("touch_id"), "publisher_id", F.col("log_created").alias("at"))
+    # Repeats of a touch lose nothing here: the winner among them is the same.
+    candidates = (
+        credited.select("attribution_id", "conversion_id")
+        .join(touched.select("attribution_id", "touch_id"), "attribution_id")
+        .join(touches, "touch_id")
+        .select("conversion_id", "at", "publisher_id", "touch_id")
+    )
+    earliest = F.col("installed") - F.expr(f"INTERVAL {int(window_hours)} HOURS")
+    winner = F.max(F.struct("at", -F.col("touch_id"), "publisher_id"))["publisher_id"]
+    won = (
+        installs.join(candidates, "conversion_id")
+        .filter(F.col("at").between(earliest, F.col("installed")))
+        .groupBy("conversion_id")
+        .agg(winner.alias("new_publisher_id"))
+    )
+    return (
+        installs.join(won, "conversion_id", "left")
+        .groupBy("advertiser_id", "install_publisher_id", F.coalesce("new_publisher_id", F.lit(0)).alias("new_publisher_id"))
+        .agg(F.count(F.lit(1)).alias("installs"), to_double(F.sum("costs")).alias("costs"))
+    )
+
+
 # DuckDB reference SQL, used by tests.
 _INSTALLS = """
   SELECT DISTINCT * FROM log_conversions WHERE log_status = 'approved' AND debug_mode = 0 AND is_reengagement = 0
@@ -141,3 +179,20 @@ SELECT publisher_id, CAST(SUM(ci) AS BIGINT) AS credited_installs, SUM(cr) AS cr
        SUM(si) AS shared_installs, SUM(sr) AS shared_revenue
 FROM both_sides GROUP BY 1
 """
+
+REATTRIBUTE_INSTALLS_SQL = """
+WITH i AS (
+  SELECT DISTINCT log_id, advertiser_id, install_publisher_id, costs, log_created FROM log_conversions
+  WHERE log_type = 'install' AND log_status = 'approved' AND debug_mode = 0 AND test_profile_id = 0 AND is_reengagement = 0
+), won AS (
+  SELECT i.log_id, t.publisher_id
+  FROM i JOIN log_attributions a ON a.conversion_id = i.log_id AND a.conversion_type = 'install'
+  JOIN attribution_touches x USING (attribution_id)
+  JOIN log_attributables t ON t.log_id = x.touch_id
+  WHERE t.log_created <= i.log_created AND t.log_created >= i.log_created - INTERVAL 24 HOUR
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY i.log_id ORDER BY t.log_created DESC, t.log_id) = 1
+)
+SELECT advertiser_id, install_publisher_id, COALESCE(won.publisher_id, 0) AS new_publisher_id, COUNT(*) AS installs,
+       CAST(SUM(costs) AS DOUBLE) AS costs
+FROM i LEFT JOIN won USING (log_id) GROUP BY 1, 2, 3
+"""

@@ -19,6 +19,7 @@ from cohortlens.plans import (
     cohorts,
     credit,
     engagement,
+    forecast,
     prediction,
     quality,
     refresh,
@@ -292,6 +293,19 @@ def multi_touch_credit(spark, tables_dir):
     return credit.multi_touch_credit(_t(spark, tables_dir))
 
 
+def onboarding_funnel(spark, tables_dir):
+    return users.onboarding_funnel(_t(spark, tables_dir))
+
+
+def reattribute_installs(spark, tables_dir):
+    return credit.reattribute_installs(_t(spark, tables_dir))
+
+
+def forecast_daily_revenue(spark, tables_dir):
+    """Forecast June from the months before."""
+    return forecast.forecast_daily_revenue(_t(spark, tables_dir), dt.date(2026, 6, 1), days=30)
+
+
 def predict_install_revenue(spark, tables_dir):
     """Learn from the installs of March, score those of May."""
     march, may = (dt.date(2026, 3, 1), dt.date(2026, 4, 1)), (dt.date(2026, 5, 1), dt.date(2026, 6, 1))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.expressions import day_of, to_double, week_label
 from cohortlens.functions.filters import of_types, valid_traffic
+from cohortlens.operators.aggregates import count_where
 from cohortlens.operators.sets import stack_measures
 
 USER = ["advertiser_id", "site_id", "install_id_unique1"]
@@ -125,6 +126,43 @@ def user_growth_weekly(tables) -> DataFrame:
     return counts.join(F.broadcast(last), F.col("week") <= F.col("last")).drop("last")
 
 
+#: Steps that a new user takes after the install, in order: column and event type.
+ONBOARDING = {"tutorials": "tutorial_complete", "registrations": "registration", "purchases": "purchase"}
+
+
+def onboarding_funnel(tables) -> DataFrame:
+    """Per app: users who installed it, and how many of them took each step of :data:`ONBOARDING` in order.
+
+    A step counts only at or after the one before it; other rows may lie between.
+    Each day of a user is first reduced to how far it leads from every
+    step, and the days are then followed in order. So a device with a
+    large part of all rows is spread over tasks by day.
+    """
+    rows = valid_traffic(tables.table("log_conversions")).filter(F.col("install_id_unique1").isNotNull())
+    last = len(ONBOARDING) + 1
+    is_step = [F.col("log_type") == "install"]
+    is_step += [(F.col("log_type") == "event") & (F.col("event_type") == event) for event in ONBOARDING.values()]
+    step = F.coalesce(*[F.when(found, k) for k, found in enumerate(is_step)])
+    rows = rows.select(*USER, "log_created", step.alias("step")).filter(F.col("step").isNotNull())
+    rows = rows.withColumn("day", day_of("log_created"))
+    # Rows of the same time count as in order.
+    so_far = Window.partitionBy(*USER, "day").orderBy("log_created", "step").rowsBetween(Window.unboundedPreceding, 0)
+    reached = []
+    for start in range(last):
+        ready = F.lit(True)
+        for k in range(start, last):
+            rows = rows.withColumn(f"from_{start}_to_{k}", F.max(ready & (F.col("step") == k)).over(so_far))
+            ready = F.col(f"from_{start}_to_{k}")
+        taken = [F.max(f"from_{start}_to_{k}").cast("int") for k in range(start, last)]
+        reached.append(sum(taken, F.lit(start)))
+    days = rows.groupBy(*USER, "day").agg(F.array(*reached, F.lit(last)).alias("reached"))
+    in_order = F.array_sort(F.collect_list(F.struct("day", "reached")))
+    steps = F.aggregate(in_order, F.lit(0), lambda taken, day: F.element_at(day["reached"], taken + 1))
+    users = days.groupBy(*USER).agg(steps.alias("steps")).filter(F.col("steps") > 0)
+    counts = [count_where(F.col("steps") > k).alias(name) for k, name in enumerate(["installs", *ONBOARDING])]
+    return users.groupBy("advertiser_id", "site_id").agg(*counts)
+
+
 # DuckDB reference SQL, used by tests.
 _ACTIVE = """
   SELECT DISTINCT * FROM log_conversions
@@ -193,3 +231,19 @@ SELECT advertiser_id, site_id, date, COUNT(DISTINCT install_id_unique1) AS users
 FROM days JOIN active ON day BETWEEN date - 27 AND date
 GROUP BY 1, 2, 3
 """
+
+ONBOARDING_FUNNEL_SQL = """
+WITH r AS (
+  SELECT advertiser_id AS a, site_id AS s, install_id_unique1 AS u, log_created AS t, log_type, event_type
+  FROM log_conversions
+  WHERE log_status = 'approved' AND debug_mode = 0 AND test_profile_id = 0 AND install_id_unique1 IS NOT NULL
+), i AS (SELECT a, s, u, MIN(t) AS t FROM r WHERE log_type = 'install' GROUP BY ALL),
+e AS (SELECT * FROM r WHERE log_type = 'event'),
+t AS (SELECT a, s, u, MIN(e.t) AS t FROM e JOIN i USING (a, s, u) WHERE event_type = 'tutorial_complete' AND e.t >= i.t GROUP BY ALL),
+g AS (SELECT a, s, u, MIN(e.t) AS t FROM e JOIN t USING (a, s, u) WHERE event_type = 'registration' AND e.t >= t.t GROUP BY ALL),
+p AS (SELECT a, s, u, MIN(e.t) AS t FROM e JOIN g USING (a, s, u) WHERE event_type = 'purchase' AND e.t >= g.t GROUP BY ALL)
+SELECT a AS advertiser_id, s AS site_id, COUNT(*) AS installs, COUNT(t.t) AS tutorials, COUNT(g.t) AS registrations,
+       COUNT(p.t) AS purchases
+FROM i LEFT JOIN t USING (a, s, u) LEFT JOIN g USING (a, s, u) LEFT JOIN p USING (a, s, u)
+GROUP BY 1, 2
+"""
