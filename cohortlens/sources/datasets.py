@@ -77,6 +77,12 @@ def storage_root(spark: SparkSession, name: str = "cohortlens") -> str:
     return f"{base}/{name}-{dt.datetime.now(dt.UTC).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
 
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder of any storage that Spark writes to; callers pass only folders that they wrote."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def new_version() -> str:
     return f"{dt.datetime.now(dt.UTC).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
 
@@ -376,8 +382,7 @@ class DatasetStore:
         )
 
     def _delete(self, part: str) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/datasets/{part}")
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        delete_folder(self.spark, f"{self.root}/datasets/{part}")
 
     # intermediate results -------------------------------------------------------
     def keep_slice(self, df: DataFrame) -> tuple[DataFrame, Callable[[], None]]:

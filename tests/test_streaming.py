@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortlens import TableSet
 from cohortlens.plans import activity, cohorts, jobs
 from cohortlens.streaming import reports as streams
-from cohortlens.streaming.partials import write_partials
+from cohortlens.streaming.partials import read_partials, write_partials
 from tests.oracle import normalise
 
 P = jobs.default_params()
@@ -105,3 +105,23 @@ def test_replayed_batch_is_not_counted_twice(spark, tables):
     sink(log, 0)  # the same batch again, as after a restart
     assert rows_of(streams.dau_result(spark, state, tables)) == once
     assert once == rows_of(activity.daily_active_users_all_tenants(tables))
+
+
+def test_compaction_leaves_larger_segments_alone_and_removes_old_files(spark):
+    state = tempfile.mkdtemp(prefix="segments-")
+    add_up = {"n": lambda df: df.groupBy("k").agg(F.sum("n").alias("n"))}
+    sink = write_partials(state, lambda df: {"n": df}, add_up, compact_every=1)
+    written = {}
+    for batch in range(22):
+        sink(spark.range(3).select((F.col("id") + batch % 2).alias("k"), F.lit(1 << batch).alias("n")), batch)
+        folders = {f for f in os.listdir(f"{state}/n_compacted")}
+        for folder in folders & written.keys():
+            assert os.stat(f"{state}/n_compacted/{folder}").st_mtime_ns == written[folder]
+        written = {f: os.stat(f"{state}/n_compacted/{f}").st_mtime_ns for f in folders}
+        # The batch of this compaction, and what it replaced.
+        assert len([f for f in os.listdir(f"{state}/n") if f.startswith("batch_id")]) <= 2
+    # 22 batches are 16 + 4 + 1 + 1; one replaced folder may wait for the next compaction.
+    assert {"upto=15", "upto=19", "upto=20", "upto=21"} <= written.keys() and len(written) <= 7
+    found = dict(map(tuple, add_up["n"](read_partials(spark, state, "n")).collect()))
+    even, odd = sum(1 << b for b in range(0, 22, 2)), sum(1 << b for b in range(1, 22, 2))
+    assert found == {0: even, 1: even + odd, 2: even + odd, 3: odd}
