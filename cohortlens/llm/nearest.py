@@ -25,8 +25,10 @@ from cohortlens.llm.storage import checkpointed
 SAMPLE = 10_000
 #: Queries of the sample that set the search depth.
 TRIALS = 200
-#: Centroids per half, at most; the sample holds about 40 vectors for each.
-MOST_CENTROIDS = 256
+#: Vectors in a cell on average: with fewer, choosing cells costs more than scoring what they hold.
+CELL_VECTORS = 100
+#: Centroids per half, at least and at most; the sample holds about 40 vectors for each.
+FEWEST_CENTROIDS, MOST_CENTROIDS = 16, 256
 #: Share of the true neighbours of the sample queries that the search finds.
 RECALL = 0.94
 BLOCK_VECTORS = 4_096
@@ -57,7 +59,7 @@ def _nearest_center(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
 
 def centroids_for(rows: int) -> int:
     """Centroids per half for a table of ``rows`` vectors: more and finer cells the larger it is."""
-    return int(np.clip(round(2 * np.cbrt(rows)), 8, MOST_CENTROIDS))
+    return int(np.clip(round(np.sqrt(rows / CELL_VECTORS)), FEWEST_CENTROIDS, MOST_CENTROIDS))
 
 
 @dataclass(frozen=True)

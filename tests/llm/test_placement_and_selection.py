@@ -72,12 +72,13 @@ def test_few_or_no_vectors(spark):
     assert [tuple(r) for r in nearest.nearest(two, F.col("vec_id") == 1, 5).collect()] == [(1, 1, 2, 0.5)]
 
 
-def test_larger_tables_are_searched_in_smaller_shares(spark):
-    pick = np.random.default_rng(3)
+def test_finer_cells_are_searched_in_smaller_shares(spark):
+    assert [nearest.centroids_for(n) for n in (1, 1_000_000, 10**12)] == [16, 100, 256]
+    n = 5000
+    vectors = np.random.default_rng(3).normal(size=(n, 8))
     shares = []
-    for n in (300, 6000):
-        vectors = pick.normal(size=(n, 8))
-        index = nearest.fit(vectors, nearest.centroids_for(n))
+    for centroids in (4, 32):
+        index = nearest.fit(vectors, centroids)
         cells = index.cell_of(vectors)
         sizes = np.bincount(cells, minlength=index.cells)
         assert sorted(index.visits(vectors[0], sizes, np.inf)) == np.flatnonzero(sizes).tolist()
