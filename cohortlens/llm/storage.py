@@ -10,14 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder of the session (``spark.checkpoint.dir``).
 
-    A session without one, as in tests, gets a folder under its warehouse.
+    A session without one, as in tests, gets a folder under its warehouse, unless
+    that is a folder of one machine and the session runs on several.
     """
     context = spark.sparkContext
     configured = context.getConf().get("spark.checkpoint.dir")
     if configured:
         return configured.rstrip("/")
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith(("file:", "/")) and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(f"{warehouse}/checkpoints")
     return context.getCheckpointDir().rstrip("/")
 
 
