@@ -23,26 +23,42 @@ def user_sessions(tables, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Sessions of every user of an app over the whole log.
 
     A session goes on until the user does nothing for more than ``gap_minutes``;
-    repeated deliveries of a log row count once. The rows are dealt by user
-    once, and dropping repeats, ordering and summing all happen there.
+    repeated deliveries of a log row count once. The rows are dealt by user and
+    sorted once; every later step follows that order and holds only a few rows at
+    a time. Copies lie next to each other, and what a session adds up to is the
+    running total at its end less that at the end of the one before.
     """
     rows = _active_rows(tables).select(*USER, "log_id", "log_created", "events", "revenues_usd")
-    rows = rows.repartition(*USER).dropDuplicates([*USER, "log_id"])
-    in_order = Window.partitionBy(*USER).orderBy("log_created")
-    previous = F.lag("log_created").over(in_order)
-    begins = F.coalesce(F.col("log_created") > previous + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES"), F.lit(False))
-    rows = rows.withColumn("begins", begins.cast("int"))
-    rows = rows.withColumn("session", F.sum("begins").over(in_order))
-    return (
-        rows.groupBy(*USER, "session")
-        .agg(
-            F.min("log_created").alias("session_start"),
-            F.max("log_created").alias("session_end"),
-            F.count(F.lit(1)).alias("row_count"),
-            F.coalesce(F.sum("events"), F.lit(0)).alias("events"),
-            F.coalesce(to_double(F.sum("revenues_usd")), F.lit(0.0)).alias("revenue"),
-        )
-        .drop("session")
+    in_order = Window.partitionBy(*USER).orderBy("log_created", "log_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    repeated = (F.row_number().over(in_order) > 1) & F.lag("log_id").over(in_order).eqNullSafe(F.col("log_id"))
+    rows = rows.withColumn("repeated", repeated).filter(~F.col("repeated"))
+
+    created, gap = F.col("log_created"), F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    previous, following = F.lag("log_created").over(in_order), F.lead("log_created").over(in_order)
+    begins = previous.isNull() | (created > previous + gap)
+    ends = F.lead(F.lit(1)).over(in_order).isNull() | F.coalesce(following > created + gap, F.lit(False))
+    totals = {
+        "row_count": F.row_number().over(in_order).cast("bigint"),
+        "events": F.coalesce(F.sum("events").over(so_far), F.lit(0)),
+        "revenue": F.coalesce(F.sum("revenues_usd").over(so_far), F.lit(0)),
+    }
+    rows = rows.withColumn("begun", F.when(begins, created)).select(
+        *USER,
+        "log_id",
+        "log_created",
+        F.max("begun").over(so_far).alias("session_start"),
+        ends.alias("ends"),
+        *[total.alias(name) for name, total in totals.items()],
+    )
+    own = {name: F.col(name) - F.coalesce(F.lag(name).over(in_order), F.lit(0)) for name in totals}
+    return rows.filter("ends").select(
+        *USER,
+        "session_start",
+        F.col("log_created").alias("session_end"),
+        own["row_count"].alias("row_count"),
+        own["events"].alias("events"),
+        to_double(own["revenue"]).alias("revenue"),
     )
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.functions import expressions as X
-from cohortlens.plans import acquisition, activity, cohorts, engagement, jobs, quality
+from cohortlens.plans import acquisition, activity, cohorts, engagement, jobs, quality, users
 from tests.builders import conversion, make_tables, touch, ts
 
 P = jobs.default_params()
@@ -337,3 +337,17 @@ def test_restated_numbers_list_only_what_changed(spark):
     assert {k: r["change"] for k, r in out.items()} == {43: "changed", 44: "added"}
     assert (out[43]["revenues_before"], out[43]["revenues_after"], out[43]["users_after"]) == (3.0, 5.0, 1)
     assert (out[44]["users_before"], out[44]["users_after"]) == (None, 1)
+
+
+def test_sessions_are_built_in_one_sort_without_grouping(spark):
+    times = ["12:00:00", "12:30:00", "12:30:00", "13:00:01", "13:00:01"]
+    rows = [
+        conversion(log_id=i, log_created=ts(f"2026-04-10 {t}"), events=i, revenues_usd=i)
+        for i, t in zip([5, 4, 4, 3, 2], times, strict=True)
+    ]
+    sessions = users.user_sessions(make_tables(spark, log_conversions=rows))
+    plan = sessions._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+    found = sorted((r["session_start"], r["session_end"], r["row_count"], r["events"], r["revenue"]) for r in sessions.collect())
+    noon, half, one = (ts(f"2026-04-10 {t}") for t in (times[0], times[1], times[3]))
+    assert found == [(noon, half, 2, 9, 9.0), (one, one, 2, 5, 5.0)]
