@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.expressions import day_of
+from cohortlens.sources.tables import DEFAULT_BROADCAST_ROWS
 
 
 def files_per_day(spark: SparkSession) -> int:
@@ -46,12 +47,22 @@ def read_logs_by_date(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def dedup_conversion_logs(df: DataFrame) -> DataFrame:
+def dedup_conversion_logs(df: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """One row per ``log_id``: repeated deliveries of a log row are identical, so
-    any copy stands for all. Rows without a log_id are kept as they are."""
-    with_id = df.filter(F.col("log_id").isNotNull()).dropDuplicates(["log_id"])
-    without_id = df.filter(F.col("log_id").isNull())
-    return with_id.unionByName(without_id)
+    any copy stands for all. Rows without a log_id are kept as they are.
+
+    Few rows come twice. Their ids are found first, so that only their rows are
+    grouped and all others stay where they lie. With more than ``broadcast_rows``
+    such ids, all rows are grouped.
+    """
+    repeated = df.filter(F.col("log_id").isNotNull()).groupBy("log_id").count().filter("count > 1").select("log_id")
+    if repeated.limit(broadcast_rows + 1).count() > broadcast_rows:
+        with_id = df.filter(F.col("log_id").isNotNull()).dropDuplicates(["log_id"])
+        return with_id.unionByName(df.filter(F.col("log_id").isNull()))
+    repeated = F.broadcast(repeated)
+    once = df.join(repeated, "log_id", "left_anti")
+    copies = df.join(repeated, "log_id", "left_semi").dropDuplicates(["log_id"])
+    return once.unionByName(copies).select(*df.columns)
 
 
 def write_dedup(df: DataFrame, path: str) -> None:

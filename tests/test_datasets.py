@@ -168,6 +168,16 @@ def test_dedup_leaves_one_row_per_log_id(spark, tables):
     assert out.schema == log.schema
 
 
+def test_dedup_groups_only_rows_that_come_twice(spark):
+    ids = [1, 2, 2, 3, None, None]
+    log = spark.createDataFrame([(i, f"app.{i}") for i in ids], "log_id bigint, package_name string")
+    out = storage.dedup_conversion_logs(log)
+    assert "LeftAnti" in out._jdf.queryExecution().executedPlan().toString()
+    expected = rows_of(spark.createDataFrame([(i, f"app.{i}") for i in [1, 2, 3, None, None]], log.schema))
+    assert rows_of(out) == expected
+    assert rows_of(storage.dedup_conversion_logs(log, broadcast_rows=0)) == expected
+
+
 def test_late_rows_merge_equals_full_recompute(spark, store, tables):
     log = tables.table("log_conversions")
     new = log.filter(F.col("log_id") % 10 == 0)
