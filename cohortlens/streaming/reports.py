@@ -16,11 +16,25 @@ from cohortlens.operators.aggregates import count_user_partials, merge_user_part
 from cohortlens.plans import acquisition, cohorts
 from cohortlens.plans.activity import ACTIVE_KEYS, finish_daily_all_tenants
 from cohortlens.plans.params import ReportParams
+from cohortlens.plans.refresh import log_slice
+from cohortlens.plans.registry import CONVERSION_COLUMNS
 from cohortlens.streaming.partials import compact, read_log_stream, read_partials, start_partials_query
 
 DAU_KEYS = ["advertiser_id", "date", *ACTIVE_KEYS]
 
 
+def report_stream(spark, source: str, schema, report: str, params: ReportParams | None, files_per_trigger: int | None):
+    """A conversion log as a stream of the rows and columns that ``report`` needs.
+
+    A micro-batch reaches its sink as finished rows, so what isn't left out here
+    is read from every new file. Without ``params`` all tenants and times count.
+    """
+    stream = read_log_stream(spark, source, schema, files_per_trigger or FILES_PER_TRIGGER)
+    if params is not None:
+        return log_slice(stream, [report], params)
+    return valid_traffic(stream).select(*[c for c in stream.columns if c in CONVERSION_COLUMNS[report]])
+
+
 # Daily active users of every tenant ---------------------------------------------
 def dau_partials(batch: DataFrame) -> dict[str, DataFrame]:
     rows = of_types(valid_traffic(batch), ("install", "open", "event")).select(
@@ -109,7 +123,7 @@ def run_install_ltv_curve(
     spark, source, schema, params, state_root, checkpoint, available_now: bool = True,
     files_per_trigger: int | None = None,
 ):
-    stream = read_log_stream(spark, source, schema, files_per_trigger or FILES_PER_TRIGGER)
+    stream = report_stream(spark, source, schema, "install_ltv_curve", params, files_per_trigger)
     return start_partials_query(
         stream, ltv_partials_fn(params), state_root, checkpoint, available_now,
         merges=state_merges(params), compact_every=COMPACT_EVERY,

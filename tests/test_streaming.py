@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlens import TableSet
 from cohortlens.plans import activity, cohorts, jobs
+from cohortlens.plans.registry import CONVERSION_COLUMNS
 from cohortlens.streaming import reports as streams
 from cohortlens.streaming.partials import read_partials, write_partials
 from tests.oracle import normalise
@@ -125,3 +126,17 @@ def test_compaction_leaves_larger_segments_alone_and_removes_old_files(spark):
     found = dict(map(tuple, add_up["n"](read_partials(spark, state, "n")).collect()))
     even, odd = sum(1 << b for b in range(0, 22, 2)), sum(1 << b for b in range(1, 22, 2))
     assert found == {0: even, 1: even + odd, 2: even + odd, 3: odd}
+
+
+def _streamed_columns(monkeypatch, start, schema):
+    """Columns of the stream that ``start`` would run."""
+    found = []
+    monkeypatch.setattr(streams, "start_partials_query", lambda stream, *args, **kwargs: found.extend(stream.columns))
+    start(tempfile.mkdtemp(prefix="narrow-"), schema)
+    return set(found)
+
+
+def test_ltv_stream_reads_only_the_columns_of_its_report(spark, tables, monkeypatch):
+    schema = tables.table("log_conversions").schema
+    found = _streamed_columns(monkeypatch, lambda s, sch: streams.run_install_ltv_curve(spark, s, sch, P, s, s), schema)
+    assert found == CONVERSION_COLUMNS["install_ltv_curve"]
