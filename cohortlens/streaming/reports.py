@@ -59,7 +59,7 @@ def run_daily_active_users(
     spark, source: str, schema, state_root: str, checkpoint: str, available_now: bool = True,
     files_per_trigger: int | None = None,
 ):
-    stream = read_log_stream(spark, source, schema, files_per_trigger or FILES_PER_TRIGGER)
+    stream = report_stream(spark, source, schema, "daily_active_users", None, files_per_trigger)
     return start_partials_query(
         stream, dau_partials, state_root, checkpoint, available_now, merges=state_merges(), compact_every=COMPACT_EVERY
     )

@@ -140,3 +140,9 @@ def test_ltv_stream_reads_only_the_columns_of_its_report(spark, tables, monkeypa
     schema = tables.table("log_conversions").schema
     found = _streamed_columns(monkeypatch, lambda s, sch: streams.run_install_ltv_curve(spark, s, sch, P, s, s), schema)
     assert found == CONVERSION_COLUMNS["install_ltv_curve"]
+
+
+def test_daily_active_users_stream_reads_only_the_columns_of_its_report(spark, tables, monkeypatch):
+    schema = tables.table("log_conversions").schema
+    found = _streamed_columns(monkeypatch, lambda s, sch: streams.run_daily_active_users(spark, s, sch, s, s), schema)
+    assert found == CONVERSION_COLUMNS["daily_active_users"]
