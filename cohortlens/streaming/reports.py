@@ -147,7 +147,7 @@ def run_retention_24h(
     spark, source, schema, params, state_root, checkpoint, available_now: bool = True,
     files_per_trigger: int | None = None,
 ):
-    stream = read_log_stream(spark, source, schema, files_per_trigger or FILES_PER_TRIGGER)
+    stream = report_stream(spark, source, schema, "retention_24h", params, files_per_trigger)
     return start_partials_query(
         stream, retention_partials_fn(params), state_root, checkpoint, available_now,
         merges=state_merges(params), compact_every=COMPACT_EVERY,

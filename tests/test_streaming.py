@@ -146,3 +146,9 @@ def test_daily_active_users_stream_reads_only_the_columns_of_its_report(spark, t
     schema = tables.table("log_conversions").schema
     found = _streamed_columns(monkeypatch, lambda s, sch: streams.run_daily_active_users(spark, s, sch, s, s), schema)
     assert found == CONVERSION_COLUMNS["daily_active_users"]
+
+
+def test_retention_24h_stream_reads_only_the_columns_of_its_report(spark, tables, monkeypatch):
+    schema = tables.table("log_conversions").schema
+    found = _streamed_columns(monkeypatch, lambda s, sch: streams.run_retention_24h(spark, s, sch, P, s, s), schema)
+    assert found == CONVERSION_COLUMNS["retention_24h"]
