@@ -14,11 +14,13 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from cohortlens.functions.expressions import day_of
 from cohortlens.functions.filters import between_ts, for_tenant, in_window, of_types, valid_traffic
@@ -33,6 +35,9 @@ log = logging.getLogger(__name__)
 
 ROWS_SCHEMA = "report string, rows_written bigint"
 
+#: Reports that a refresh of all tenants computes at the same time.
+REPORTS_AT_ONCE = 4
+
 
 def stale_report_ranges(
     ranges: DataFrame, start: dt.date, end: dt.date, force: bool = False, reports: list[str] | None = None
@@ -147,7 +152,9 @@ def refresh_all_tenants(
     """Refresh ``reports`` (default: all) for every tenant that has an app; one row per tenant and report.
 
     Each report runs once for all tenants, over one shared slice of the log,
-    and its rows are stored apart per tenant, with a window each. Without
+    and its rows are stored apart per tenant, with a window each. A few reports
+    run side by side: while one is planned or ends in a few tasks, others use the
+    free cores. Without
     ``force``, tenants whose stored window is the same keep what they have. A
     failing report keeps its previous datasets and doesn't stop the others.
     """
@@ -160,12 +167,18 @@ def refresh_all_tenants(
     stale = {name: [t for t in tenants if (name, t) not in fresh] for name in names}
     due = [name for name in names if stale[name]]
     with shared_scan(store, tables, due, everyone) as tables_of:
-        for name in due:
+
+        def renew(name: str) -> None:
             try:
                 df = run_report(name, tables_of(name), everyone)
                 store.replace_by_tenant(name, df, REPORT_SCHEMAS[name], stale[name], params.start, params.end)
             except Exception:
                 log.exception("refresh of %s failed; keeping its previous datasets", name)
+
+        with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
+            runs = [pool.submit(inheritable_thread_target(store.spark)(renew), name) for name in due]
+        for run in runs:
+            run.result()
     written = store.latest(all_tenants=True).filter("version IS NOT NULL")
     every = store.spark.createDataFrame([(t, n) for t in tenants for n in names], "advertiser_id bigint, report string")
     return every.join(

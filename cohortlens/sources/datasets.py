@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import re
+import threading
 import uuid
 from collections.abc import Callable
 from functools import reduce
@@ -119,7 +120,8 @@ def joined_window(
 class DatasetStore:
     """Versioned datasets of one tenant (``None``: of all together) plus the registry under a storage root.
 
-    A dataset has one writer at a time. ``clock`` gives the time that records carry.
+    A dataset has one writer at a time; threads that share a store may write different ones at once.
+    ``clock`` gives the time that records carry.
     """
 
     def __init__(
@@ -135,11 +137,13 @@ class DatasetStore:
         self.clock = clock
         # Folders below {root}/datasets that this store wrote itself; it deletes no others.
         self._written: set[str] = set()
+        # Spark's appends to one folder must not overlap.
+        self._recording = threading.Lock()
 
     def for_tenant(self, advertiser_id: int | None) -> DatasetStore:
         """The datasets of another tenant under the same root."""
         other = DatasetStore(self.spark, self.root, advertiser_id, self.clock)
-        other._written = self._written
+        other._written, other._recording = self._written, self._recording
         return other
 
     # registry -----------------------------------------------------------------
@@ -164,7 +168,9 @@ class DatasetStore:
     def _record(self, rows: list[dict]) -> None:
         """Append records, all of them or none."""
         filled = [tuple(({"refreshed_at": self.clock()} | row).get(c) for c in REGISTRY_SCHEMA.names) for row in rows]
-        self.spark.createDataFrame(filled, REGISTRY_SCHEMA).coalesce(1).write.mode("append").parquet(registry_path(self.root))
+        records = self.spark.createDataFrame(filled, REGISTRY_SCHEMA).coalesce(1)
+        with self._recording:
+            records.write.mode("append").parquet(registry_path(self.root))
 
     def seed(self, ranges: DataFrame) -> None:
         """Import stored windows (``report_name, range_start, range_end, refreshed_at, outcome``)."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -355,6 +356,22 @@ def test_refresh_of_all_tenants_reuses_and_isolates(spark, store, tables, monkey
     assert rows[117, other] is None and not store.exists(other)
 
 
+def test_refresh_of_all_tenants_runs_reports_side_by_side(store, tables, monkeypatch):
+    names, both = ["daily_active_users", "acquisition_funnel"], threading.Barrier(2, timeout=60)
+
+    def meeting(report):
+        def run(t, p):
+            both.wait()
+            return report(t, p)
+
+        return run
+
+    for name in names:
+        monkeypatch.setitem(registry.REPORTS, name, meeting(registry.REPORTS[name]))
+    done = refresh.refresh_all_tenants(store, tables, P, names).collect()
+    assert done and all(r["rows_written"] is not None for r in done)
+
+
 def test_module_reads_one_bounded_slice_of_the_log(stored_by_date, store, monkeypatch):
     scans = []
     keep = DatasetStore.keep_slice
